@@ -23,6 +23,7 @@ from transitlens.operators import vehicles as V
 from transitlens.sources import feed as FEED
 from transitlens.sources import grid as GS
 from transitlens.sources import snapshots as SN
+from transitlens.session import work_dir
 
 
 # -- shared inputs ---------------------------------------------------------
@@ -265,3 +266,63 @@ def fleet_grid_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return GS.archive_rows(tables.grid_demand_files(spark, tables_dir))
+
+
+# -- jobs that write tables ------------------------------------------------
+# Each writes under a fresh folder in the session's shared folder and returns
+# what it wrote, read back.
+
+def run_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.plans.transform import Target, run_transform as transform
+    out = work_dir(spark, "transform-output")
+    snapshots = f"{tables_dir.rstrip('/')}/vehicle_snapshots.parquet"
+    return transform(spark, snapshots, Target(path=out), mode="append")
+
+
+def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.sinks.files import land_snapshots as land, read_landed
+    out = work_dir(spark, "landed-snapshots")
+    snaps = spark.read.parquet(f"{tables_dir.rstrip('/')}/vehicle_snapshots.parquet")
+    land(snaps, out)
+    land(snaps, out)
+    return read_landed(spark, out)
+
+
+def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.schemas import SCORED
+    from transitlens.sinks.files import read_partitioned, write_partitioned as write
+    out = work_dir(spark, "scored-by-date")
+    write(scored_reports(spark, tables_dir), out, mode="append")
+    return read_partitioned(spark, out, SCORED)
+
+
+def publish_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.schemas import SCORED
+    from transitlens.sinks.files import publish_dataset as publish, read_partitioned
+    from transitlens.sinks.files import write_partitioned as write
+    source = work_dir(spark, "publish-source")
+    target = work_dir(spark, "publish-target")
+    write(scored_reports(spark, tables_dir), source, mode="overwrite")
+    publish(spark, source, target, SCORED)
+    publish(spark, source, target, SCORED)
+    return read_partitioned(spark, target, SCORED)
+
+
+def backfill_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.plans.backfill import backfill_reports as backfill
+    target = work_dir(spark, "backfill-reports")
+    quarantine = work_dir(spark, "backfill-quarantine")
+    return backfill(spark, tables.landed_documents(spark, tables_dir), target, quarantine)
+
+
+def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.plans.merge import merge_reports as merge
+    target = work_dir(spark, "merged-reports")
+    rejects = work_dir(spark, "merge-rejects")
+    return merge(spark, tables.vehicle_snapshots(spark, tables_dir), target, rejects)
+
+
+def vehicle_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from transitlens.plans.merge import merge_registry
+    target = work_dir(spark, "vehicle-registry")
+    return merge_registry(spark, flat_reports(spark, tables_dir), target)
