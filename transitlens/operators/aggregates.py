@@ -237,3 +237,164 @@ def speed_degradation_fit(scored: DataFrame) -> DataFrame:
                 F.var_pop(x).alias("_vx"))
     flat = F.col("_vx").isNull() | (F.col("_vx") == 0)
     return g.select(*[F.when(~flat, F.col(c)).alias(c) for c in ("slope", "intercept", "r2")], "n")
+
+
+# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+
+def _on_scored(select: str) -> str:
+    from transitlens.operators.scoring import SCORE_REPORTS_SQL
+    return f"WITH scored AS ({SCORE_REPORTS_SQL})\n{select}"
+
+
+def _exact_avg_sql(s: str, n: str) -> str:
+    return f"CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / 100e0 END"
+
+
+_CENTS_SQL = "sum(CAST(round(speed_kmh * 100) AS BIGINT))"
+
+TRAFFIC_BOTTLENECKS_SQL = _on_scored(f"""
+SELECT cluster_lat, cluster_lon, {_exact_avg_sql("s", "n")} AS avg_speed_kmh, vehicle_count
+FROM (SELECT cluster_lat, cluster_lon, {_CENTS_SQL} AS s, count(speed_kmh) AS n,
+             count(vehicle_id) AS vehicle_count
+      FROM scored GROUP BY cluster_lat, cluster_lon)
+""")
+
+FLEET_DENSITY_HOURLY_SQL = _on_scored("""
+SELECT hour_of_day, count(vehicle_id) AS total_active_vehicles FROM scored GROUP BY hour_of_day
+""")
+
+RECORD_COUNTS_SQL = _on_scored("""
+SELECT 'reports' AS table_name, count(*) AS row_count FROM scored
+UNION ALL SELECT 'ev_viability_hubs', count(*) FROM scored
+UNION ALL SELECT 'traffic_bottlenecks', count(*)
+          FROM (SELECT DISTINCT cluster_lat, cluster_lon FROM scored)
+UNION ALL SELECT 'fleet_density_hourly', count(*) FROM (SELECT DISTINCT hour_of_day FROM scored)
+""")
+
+CHARGING_SITES_SQL = _on_scored("""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY best_viability DESC, peak_density DESC,
+                                          cluster_lat, cluster_lon) AS INTEGER) AS rank,
+         cluster_lat, cluster_lon, best_viability, peak_density, report_count
+  FROM (SELECT cluster_lat, cluster_lon, max(ev_viability_prob) AS best_viability,
+               max(density) AS peak_density, count(*) AS report_count
+        FROM scored
+        WHERE cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL
+          AND cluster_lat <> 0 AND cluster_lon <> 0
+        GROUP BY cluster_lat, cluster_lon))
+WHERE rank <= 10
+""")
+
+SPEED_DENSITY_CURVE_SQL = _on_scored(f"""
+SELECT density, report_count, {_exact_avg_sql("s", "n")} AS avg_speed_kmh
+FROM (SELECT density, count(*) AS report_count, {_CENTS_SQL} AS s, count(speed_kmh) AS n
+      FROM scored GROUP BY density)
+""")
+
+DENSITY_ROLLUP_SQL = _on_scored(f"""
+SELECT CASE grouping(cluster_lat, cluster_lon, hour_of_day)
+         WHEN 0 THEN 'cell_hour' WHEN 1 THEN 'cell' WHEN 6 THEN 'hour' ELSE 'all' END AS level,
+       cluster_lat, cluster_lon, hour_of_day, count(*) AS reports,
+       count(vehicle_id) AS vehicle_count, count(speed_kmh) AS speed_count,
+       CAST({_CENTS_SQL} AS BIGINT) AS speed_sum_cents
+FROM scored
+GROUP BY GROUPING SETS ((cluster_lat, cluster_lon, hour_of_day), (cluster_lat, cluster_lon),
+                        (hour_of_day), ())
+""")
+
+
+def _on_grid(select: str) -> str:
+    from transitlens.operators.scoring import DENSITY_GRID_SQL
+    return f"WITH grid AS ({DENSITY_GRID_SQL})\n{select}"
+
+
+PEAK_HOUR_PER_CELL_SQL = _on_grid("""
+SELECT cluster_lat, cluster_lon, hour_of_day AS peak_hour, density AS peak_density, hours
+FROM (SELECT *, row_number() OVER (PARTITION BY cluster_lat, cluster_lon
+                                   ORDER BY density DESC, hour_of_day ASC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY cluster_lat, cluster_lon) AS hours
+      FROM grid)
+WHERE rn = 1
+""")
+
+HOURLY_TOP_CELLS_SQL = _on_grid("""
+SELECT hour_of_day, rank, cluster_lat, cluster_lon, density, report_count
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY hour_of_day
+                                        ORDER BY density DESC, report_count DESC,
+                                                 cluster_lat, cluster_lon) AS INTEGER) AS rank
+      FROM grid
+      WHERE hour_of_day IS NOT NULL AND cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL)
+WHERE rank <= 5
+""")
+
+SLOWEST_CELLS_SQL = _on_scored(f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY avg_speed_kmh, speed_reports DESC,
+                                          cluster_lat, cluster_lon) AS INTEGER) AS rank,
+         cluster_lat, cluster_lon, avg_speed_kmh, speed_reports
+  FROM (SELECT cluster_lat, cluster_lon, {_exact_avg_sql("s", "n")} AS avg_speed_kmh,
+               n AS speed_reports
+        FROM (SELECT cluster_lat, cluster_lon, {_CENTS_SQL} AS s, count(speed_kmh) AS n
+              FROM scored
+              WHERE cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL
+                AND cluster_lat <> 0 AND cluster_lon <> 0
+              GROUP BY cluster_lat, cluster_lon)
+        WHERE n >= 50))
+WHERE rank <= 10
+""")
+
+STATUS_PIVOT_HOURLY_SQL = _on_scored("""
+SELECT hour_of_day,
+       count(*) FILTER (WHERE current_status = 'IN_TRANSIT_TO') AS in_transit_to,
+       count(*) FILTER (WHERE current_status = 'STOPPED_AT') AS stopped_at,
+       count(*) FILTER (WHERE current_status = 'INCOMING_AT') AS incoming_at,
+       count(*) FILTER (WHERE current_status IS NULL OR current_status NOT IN
+                        ('IN_TRANSIT_TO', 'STOPPED_AT', 'INCOMING_AT')) AS other_status
+FROM scored GROUP BY hour_of_day
+""")
+
+DISTINCT_VEHICLES_GRID_SQL = _on_scored("""
+SELECT cluster_lat, cluster_lon, hour_of_day, count(DISTINCT vehicle_id) AS distinct_vehicles,
+       count(*) AS reports
+FROM scored GROUP BY cluster_lat, cluster_lon, hour_of_day
+""")
+
+DENSITY_BY_DATE_HOUR_SQL = _on_scored("""
+SELECT cluster_lat, cluster_lon, date_trunc('hour', vehicle_datetime) AS hour_start,
+       count(*) AS reports, count(vehicle_id) AS density
+FROM scored WHERE vehicle_datetime IS NOT NULL GROUP BY 1, 2, 3
+""")
+
+QUALITY_SUMMARY_SQL = _on_scored("""
+SELECT CAST(feed_datetime AS DATE) AS feed_date, count(*) AS reports,
+       count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS null_position,
+       count(*) FILTER (WHERE latitude = 0 OR longitude = 0) AS zero_coordinates,
+       count(*) FILTER (WHERE speed_kmh IS NULL OR speed_kmh < 0) AS bad_speed,
+       count(*) FILTER (WHERE bearing IS NULL) AS null_bearing,
+       count(*) FILTER (WHERE vehicle_id IS NULL) AS null_vehicle_id,
+       count(*) FILTER (WHERE vehicle_timestamp IS NULL) AS null_vehicle_time,
+       avg(trust_score) AS mean_trust
+FROM scored GROUP BY 1
+""")
+
+TRUST_DISTRIBUTION_SQL = _on_scored("""
+SELECT trust_score, count(*) AS reports,
+       count(*) / (SELECT count(*) FROM scored) AS share
+FROM scored GROUP BY trust_score
+""")
+
+ROUTE_HOURLY_SPEED_SQL = _on_scored(f"""
+SELECT route_id, hour_of_day, reports, {_exact_avg_sql("s", "n")} AS avg_speed_kmh,
+       distinct_vehicles
+FROM (SELECT route_id, hour_of_day, count(*) AS reports, {_CENTS_SQL} AS s,
+             count(speed_kmh) AS n, count(DISTINCT vehicle_id) AS distinct_vehicles
+      FROM scored GROUP BY route_id, hour_of_day)
+""")
+
+SPEED_DEGRADATION_FIT_SQL = _on_scored("""
+SELECT CASE WHEN var_pop(density) > 0 THEN regr_slope(speed_kmh, density) END AS slope,
+       CASE WHEN var_pop(density) > 0 THEN regr_intercept(speed_kmh, density) END AS intercept,
+       CASE WHEN var_pop(density) > 0 THEN regr_r2(speed_kmh, density) END AS r2,
+       count(*) AS n
+FROM scored WHERE speed_kmh IS NOT NULL
+""")

@@ -126,3 +126,95 @@ def feed_summary(snapshots: DataFrame) -> DataFrame:
         F.col("repeated_header").cast("bigint"), F.col("reports").cast("bigint"),
         F.coalesce("distinct_vehicles", F.lit(0)).alias("distinct_vehicles"),
         "first_feed", "last_feed")
+
+
+# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+
+_POLL_SQL = ("try_strptime(regexp_extract(file_name, '([0-9]{8}_[0-9]{6})', 1), "
+             "'%Y%m%d_%H%M%S')")
+
+FEED_LATENCY_SQL = f"""
+SELECT file_name, poll_time, ft AS feed_timestamp,
+       CAST(floor(epoch_us(landed_at - poll_time) / 1e6) AS BIGINT) AS landing_delay_s,
+       epoch(poll_time)::BIGINT - ft AS header_age_s,
+       CAST(len(entity) AS INTEGER) AS entity_count,
+       CASE WHEN ft IS NULL THEN 0 ELSE coalesce(len(list_filter(
+         list_transform(entity, lambda e: TRY_CAST(e.vehicle.timestamp AS BIGINT)),
+         lambda t: t < ft - 300)), 0) END AS stale_reports,
+       ft - list_min(list_transform(entity, lambda e: TRY_CAST(e.vehicle.timestamp AS BIGINT)))
+         AS max_report_age_s
+FROM (SELECT *, {_POLL_SQL} AS poll_time, TRY_CAST(header.timestamp AS BIGINT) AS ft
+      FROM vehicle_snapshots)
+"""
+
+LATE_LANDINGS_SQL = f"""
+SELECT file_name, poll_time, landed_at,
+       CAST(floor(epoch_us(landed_at - poll_time) / 1e6) AS BIGINT) AS delay_s
+FROM (SELECT *, {_POLL_SQL} AS poll_time FROM vehicle_snapshots)
+WHERE epoch_us(landed_at - poll_time) > CAST(3600 AS BIGINT) * 1000000
+"""
+
+FEED_STALLS_SQL = f"""
+WITH s AS (
+  SELECT split_part(file_name, '/', 2) AS folder, file_name, {_POLL_SQL} AS poll_time,
+         TRY_CAST(header.timestamp AS BIGINT) AS ft
+  FROM vehicle_snapshots WHERE TRY_CAST(header.timestamp AS BIGINT) IS NOT NULL),
+m AS (SELECT *, CASE WHEN lag(ft) OVER w = ft THEN 0 ELSE 1 END AS start
+      FROM s WINDOW w AS (PARTITION BY folder ORDER BY poll_time, file_name)),
+r AS (SELECT *, sum(start) OVER (PARTITION BY folder ORDER BY poll_time, file_name
+                                 ROWS UNBOUNDED PRECEDING) AS run FROM m)
+SELECT folder, min(ft) AS feed_timestamp, min(poll_time) AS first_poll,
+       max(poll_time) AS last_poll, count(*) AS polls
+FROM r GROUP BY folder, run HAVING count(*) >= 2
+"""
+
+FIELD_PRESENCE_SQL = """
+WITH e AS (SELECT unnest(entity) AS e FROM vehicle_snapshots),
+c AS (
+  SELECT count(*) AS total,
+         count(e.id) AS p0, count(e.vehicle.trip.tripId) AS p1,
+         count(e.vehicle.trip.routeId) AS p2, count(e.vehicle.trip.startTime) AS p3,
+         count(e.vehicle.trip.startDate) AS p4, count(e.vehicle.position.latitude) AS p5,
+         count(e.vehicle.position.longitude) AS p6, count(e.vehicle.position.bearing) AS p7,
+         count(e.vehicle.position.speed) AS p8, count(e.vehicle.vehicle.id) AS p9,
+         count(e.vehicle.vehicle.label) AS p10, count(e.vehicle.currentStatus) AS p11,
+         count(e.vehicle.timestamp) AS p12
+  FROM e)
+SELECT path, total, non_null, CASE WHEN total > 0 THEN non_null / total END AS fill_ratio
+FROM (
+  SELECT 'id' AS path, total, p0 AS non_null FROM c
+  UNION ALL SELECT 'vehicle.trip.tripId', total, p1 FROM c
+  UNION ALL SELECT 'vehicle.trip.routeId', total, p2 FROM c
+  UNION ALL SELECT 'vehicle.trip.startTime', total, p3 FROM c
+  UNION ALL SELECT 'vehicle.trip.startDate', total, p4 FROM c
+  UNION ALL SELECT 'vehicle.position.latitude', total, p5 FROM c
+  UNION ALL SELECT 'vehicle.position.longitude', total, p6 FROM c
+  UNION ALL SELECT 'vehicle.position.bearing', total, p7 FROM c
+  UNION ALL SELECT 'vehicle.position.speed', total, p8 FROM c
+  UNION ALL SELECT 'vehicle.vehicle.id', total, p9 FROM c
+  UNION ALL SELECT 'vehicle.vehicle.label', total, p10 FROM c
+  UNION ALL SELECT 'vehicle.currentStatus', total, p11 FROM c
+  UNION ALL SELECT 'vehicle.timestamp', total, p12 FROM c)
+"""
+
+FEED_SUMMARY_SQL = """
+WITH s AS (SELECT split_part(file_name, '/', 2) AS folder,
+                  TRY_CAST(header.timestamp AS BIGINT) AS ft, entity
+           FROM vehicle_snapshots),
+n AS (SELECT folder, ft, count(*) AS n FROM s GROUP BY 1, 2),
+v AS (SELECT folder, count(DISTINCT vid) AS distinct_vehicles
+      FROM (SELECT folder, unnest(entity).vehicle.vehicle.id AS vid FROM s) GROUP BY 1),
+f AS (SELECT folder, count(*) AS snapshots,
+             count(*) FILTER (WHERE coalesce(len(entity), 0) = 0) AS empty_snapshots,
+             sum(coalesce(len(entity), 0)) AS reports,
+             min(ft) AS first_feed, max(ft) AS last_feed
+      FROM s GROUP BY 1),
+r AS (SELECT folder, coalesce(sum(n) FILTER (WHERE ft IS NOT NULL AND n > 1), 0)
+               AS repeated_header
+      FROM n GROUP BY 1)
+SELECT f.folder, f.snapshots, f.empty_snapshots, CAST(r.repeated_header AS BIGINT)
+         AS repeated_header,
+       CAST(f.reports AS BIGINT) AS reports, coalesce(v.distinct_vehicles, 0) AS distinct_vehicles,
+       f.first_feed, f.last_feed
+FROM f JOIN r USING (folder) LEFT JOIN v USING (folder)
+"""

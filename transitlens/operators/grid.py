@@ -85,3 +85,57 @@ def fleet_grid_hourly(reports: DataFrame, hourly_grid: DataFrame) -> DataFrame:
     g = hourly_grid.select(F.col("hour_start").alias("g_hour"), "mean_mw")
     return fleet.join(g, fleet["hour_start"] == g["g_hour"], "left").select(
         "hour_start", "reports", "vehicles", "mean_mw")
+
+
+# -- reference statements (DuckDB) over the grid_demand_files table ----------
+
+_GRID_READINGS_SQL = """
+docs AS (
+  SELECT file_name,
+         try_strptime(regexp_extract(file_name, '([0-9]{8}_[0-9]{6})', 1), '%Y%m%d_%H%M%S')
+           AS captured_at,
+         body
+  FROM grid_demand_files
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    AND CAST(json_extract(body, '$.ok') AS VARCHAR) = 'true'),
+pts AS (
+  SELECT file_name, captured_at,
+         unnest(from_json(json_extract(body, '$.points'),
+                          '[{"time": "VARCHAR", "area": "VARCHAR", "mw": "VARCHAR"}]')) AS p
+  FROM docs),
+readings AS (
+  SELECT file_name, captured_at, try_strptime(p.time, '%d-%b-%Y %H:%M:%S') AS reading_time,
+         p.area AS area, TRY_CAST(p.mw AS DOUBLE) AS mw
+  FROM pts),
+series AS (
+  SELECT reading_time, area,
+         max(mw) FILTER (WHERE rn = 1) AS mw, count(DISTINCT file_name) AS captures
+  FROM (SELECT *, row_number() OVER (PARTITION BY reading_time, area
+                                     ORDER BY captured_at DESC NULLS LAST,
+                                              file_name DESC) AS rn
+        FROM readings WHERE mw IS NOT NULL AND reading_time IS NOT NULL)
+  GROUP BY reading_time, area),
+hourly AS (
+  SELECT date_trunc('hour', reading_time) AS hour_start, avg(mw) AS mean_mw,
+         count(*) AS readings
+  FROM series WHERE area = 'ALL' GROUP BY 1)"""
+
+GRID_DEMAND_SERIES_SQL = f"WITH {_GRID_READINGS_SQL.strip()}\nSELECT * FROM series"
+
+GRID_DEMAND_HOURLY_SQL = f"WITH {_GRID_READINGS_SQL.strip()}\nSELECT * FROM hourly"
+
+
+def _fleet_grid_sql() -> str:
+    from transitlens.operators.reports import FLATTEN_REPORTS_SQL
+    return f"""WITH {_GRID_READINGS_SQL.strip()},
+flat AS ({FLATTEN_REPORTS_SQL}),
+fleet AS (
+  SELECT date_trunc('hour', vehicle_datetime) AS hour_start, count(*) AS reports,
+         count(DISTINCT vehicle_id) AS vehicles
+  FROM flat WHERE vehicle_id IS NOT NULL AND vehicle_datetime IS NOT NULL GROUP BY 1)
+SELECT fleet.hour_start, reports, vehicles, mean_mw
+FROM fleet LEFT JOIN hourly ON fleet.hour_start = hourly.hour_start
+"""
+
+
+FLEET_GRID_HOURLY_SQL = _fleet_grid_sql()

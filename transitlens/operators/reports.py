@@ -94,3 +94,32 @@ def flatten_reports(snapshots: DataFrame, keep: Sequence[str] = (),
 def report_columns(df: DataFrame) -> DataFrame:
     """Project exactly the 16 report columns, in order."""
     return df.select(*REPORT_COLUMNS)
+
+
+def _half_up_sql(expr: str, digits: int) -> str:
+    """DuckDB text of rounding half away from zero on the shortest decimal text."""
+    return (f"CAST(round(TRY_CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,18)), {digits}) "
+            f"AS DOUBLE)")
+
+
+# Reference statement of flatten_reports over the vehicle_snapshots table (DuckDB).
+FLATTEN_REPORTS_SQL = f"""
+SELECT TRY_CAST(hts AS BIGINT) AS feed_timestamp,
+       e.id AS entity_id,
+       e.vehicle.trip.tripId AS trip_id,
+       e.vehicle.trip.routeId AS route_id,
+       e.vehicle.trip.startTime AS start_time_raw,
+       e.vehicle.trip.startDate AS start_date,
+       e.vehicle.position.latitude AS latitude,
+       e.vehicle.position.longitude AS longitude,
+       e.vehicle.position.bearing AS bearing,
+       e.vehicle.vehicle.id AS vehicle_id,
+       e.vehicle.vehicle.label AS vehicle_label,
+       e.vehicle.currentStatus AS current_status,
+       TRY_CAST(e.vehicle.timestamp AS BIGINT) AS vehicle_timestamp,
+       make_timestamp(TRY_CAST(e.vehicle.timestamp AS BIGINT) * 1000000) AS vehicle_datetime,
+       make_timestamp(TRY_CAST(hts AS BIGINT) * 1000000) AS feed_datetime,
+       {_half_up_sql("e.vehicle.position.speed * 3.6", 2)} AS speed_kmh
+FROM (SELECT file_name, landed_at, header.timestamp AS hts, unnest(entity) AS e
+      FROM vehicle_snapshots)
+"""

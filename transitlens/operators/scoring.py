@@ -105,3 +105,47 @@ def score_reports(reports: DataFrame, p: ScoreParams = DEFAULT) -> DataFrame:
     binned = add_bins(reports, p)
     scored = attach_density(binned, density_grid(binned), p)
     return scored.select(*SCORED_COLUMNS[:-1], ev_viability(p).alias("ev_viability_prob"))
+
+
+# Reference statement of score_reports (DuckDB), built on flatten_reports.
+def _scored_sql() -> str:
+    from transitlens.operators.reports import FLATTEN_REPORTS_SQL, _half_up_sql
+    return f"""
+WITH flat AS ({FLATTEN_REPORTS_SQL}),
+binned AS (
+  SELECT *,
+    1e0 - CASE WHEN latitude = 0 OR longitude = 0 THEN 0.3e0 ELSE 0e0 END
+        - CASE WHEN speed_kmh IS NULL OR speed_kmh < 0 THEN 0.2e0 ELSE 0e0 END
+        - CASE WHEN bearing IS NULL THEN 0.1e0 ELSE 0e0 END AS trust_score,
+    CAST(hour(vehicle_datetime) AS INTEGER) AS hour_of_day,
+    {_half_up_sql("latitude", 3)} AS cluster_lat,
+    {_half_up_sql("longitude", 3)} AS cluster_lon
+  FROM flat),
+dens AS (
+  SELECT *, count(vehicle_id) OVER (PARTITION BY cluster_lat, cluster_lon, hour_of_day)
+            AS density
+  FROM binned),
+norm AS (
+  SELECT *, CASE WHEN (SELECT max(density) FROM dens) > 0
+                 THEN density / (SELECT max(density) FROM dens) ELSE 0e0 END
+            AS normalized_density
+  FROM dens)
+SELECT feed_timestamp, entity_id, trip_id, route_id, start_time_raw, start_date, latitude,
+       longitude, bearing, vehicle_id, vehicle_label, current_status, vehicle_timestamp,
+       vehicle_datetime, feed_datetime, speed_kmh, trust_score, hour_of_day, cluster_lat,
+       cluster_lon, density, normalized_density,
+       CASE WHEN normalized_density * 0.7e0 + trust_score * 0.3e0 > 1e0 THEN 1e0
+            ELSE normalized_density * 0.7e0 + trust_score * 0.3e0 END AS ev_viability_prob
+FROM norm
+"""
+
+
+SCORE_REPORTS_SQL = _scored_sql()
+
+# Reference statement of density_grid (DuckDB).
+DENSITY_GRID_SQL = f"""
+WITH scored AS ({SCORE_REPORTS_SQL})
+SELECT cluster_lat, cluster_lon, hour_of_day, count(*) AS report_count,
+       count(vehicle_id) AS density, max(normalized_density) AS normalized_density
+FROM scored GROUP BY cluster_lat, cluster_lon, hour_of_day
+"""

@@ -271,3 +271,166 @@ def stuck_trackers(reports: DataFrame, min_snapshots: int = 3) -> DataFrame:
         F.max("feed_timestamp").alias("last_feed"))
     return g.where(F.col("snapshots") >= min_snapshots).select(
         "*", (F.col("last_feed") - F.col("vehicle_timestamp")).alias("max_age_s"))
+
+
+# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+
+def _on_flat(select: str) -> str:
+    from transitlens.operators.reports import FLATTEN_REPORTS_SQL
+    return f"WITH flat AS ({FLATTEN_REPORTS_SQL})\n{select}"
+
+
+_REPORT_LIST = ", ".join(REPORT_COLUMNS)
+
+_DEDUPED = f"""
+deduped AS (
+  SELECT {_REPORT_LIST} FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY vehicle_id, vehicle_timestamp
+      ORDER BY feed_timestamp ASC NULLS LAST, entity_id ASC NULLS LAST,
+               latitude ASC NULLS LAST, longitude ASC NULLS LAST,
+               speed_kmh ASC NULLS LAST) AS rn
+    FROM flat WHERE vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL)
+  WHERE rn = 1)"""
+
+DEDUPE_REPORTS_SQL = _on_flat(f", {_DEDUPED.strip()}\nSELECT * FROM deduped")
+
+VEHICLE_LATEST_POSITION_SQL = _on_flat("""
+SELECT vehicle_id, vehicle_timestamp, vehicle_datetime, latitude, longitude, bearing, speed_kmh,
+       route_id, trip_id, current_status
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY vehicle_id
+        ORDER BY vehicle_timestamp DESC, feed_timestamp DESC NULLS LAST,
+                 entity_id ASC NULLS LAST) AS rn
+      FROM flat WHERE vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL)
+WHERE rn = 1
+""")
+
+_PAIRS = f"""{_DEDUPED},
+pts AS (SELECT vehicle_id, vehicle_timestamp AS ts, latitude AS lat, longitude AS lon
+        FROM deduped WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+          AND latitude <> 0 AND longitude <> 0),
+pairs AS (
+  SELECT vehicle_id, from_ts, to_ts, to_ts - from_ts AS dt_s, distance_m,
+         distance_m / (to_ts - from_ts) * 3.6 AS implied_speed_kmh,
+         from_lat, from_lon, to_lat, to_lon
+  FROM (SELECT *, 2 * 6371000.0 * asin(least(1.0, sqrt(
+                 pow(sin((radians(to_lat) - radians(from_lat)) / 2), 2)
+                 + cos(radians(from_lat)) * cos(radians(to_lat))
+                   * pow(sin((radians(to_lon) - radians(from_lon)) / 2), 2)))) AS distance_m
+        FROM (SELECT vehicle_id, lag(ts) OVER w AS from_ts, ts AS to_ts,
+                     lag(lat) OVER w AS from_lat, lag(lon) OVER w AS from_lon,
+                     lat AS to_lat, lon AS to_lon
+              FROM pts WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts))
+        WHERE from_ts IS NOT NULL))"""
+
+VEHICLE_TRACKS_SQL = _on_flat(f""", {_PAIRS.strip()}
+SELECT vehicle_id, from_ts, to_ts, dt_s, distance_m, implied_speed_kmh FROM pairs""")
+
+GPS_JUMPS_SQL = _on_flat(f""", {_PAIRS.strip()}
+SELECT * FROM pairs WHERE implied_speed_kmh > 200""")
+
+VEHICLE_DAILY_DISTANCE_SQL = _on_flat(f""", {_PAIRS.strip()}
+SELECT vehicle_id, CAST(make_timestamp(to_ts * 1000000) AS DATE) AS activity_date,
+       coalesce(sum(distance_m / 1000) FILTER (WHERE implied_speed_kmh <= 200), 0.0)
+         AS distance_km,
+       count(*) FILTER (WHERE implied_speed_kmh <= 200) AS segments,
+       count(*) FILTER (WHERE implied_speed_kmh > 200) AS excluded_jumps
+FROM pairs GROUP BY 1, 2""")
+
+_DWELLS = f"""{_DEDUPED},
+pts AS (SELECT vehicle_id, vehicle_timestamp AS ts, coalesce(speed_kmh = 0, false) AS still,
+               CAST(round(TRY_CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38,18)), 3) AS DOUBLE)
+                 AS cluster_lat,
+               CAST(round(TRY_CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38,18)), 3) AS DOUBLE)
+                 AS cluster_lon
+        FROM deduped WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+          AND latitude <> 0 AND longitude <> 0),
+marked AS (
+  SELECT *, CASE WHEN still AND NOT coalesce(
+              lag(still) OVER w AND lag(cluster_lat) OVER w = cluster_lat
+              AND lag(cluster_lon) OVER w = cluster_lon AND ts - lag(ts) OVER w <= 1800,
+              false) THEN 1 ELSE 0 END AS start
+  FROM pts WINDOW w AS (PARTITION BY vehicle_id ORDER BY ts)),
+runs AS (SELECT *, sum(start) OVER (PARTITION BY vehicle_id ORDER BY ts
+                                    ROWS UNBOUNDED PRECEDING) AS run
+         FROM marked),
+dwells AS (
+  SELECT vehicle_id, min(cluster_lat) AS cluster_lat, min(cluster_lon) AS cluster_lon,
+         min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS points,
+         max(ts) - min(ts) AS duration_s
+  FROM runs WHERE still GROUP BY vehicle_id, run HAVING count(*) >= 2)"""
+
+DWELL_SESSIONS_SQL = _on_flat(f""", {_DWELLS.strip()}
+SELECT * FROM dwells""")
+
+DWELL_BY_CELL_SQL = _on_flat(f""", {_DWELLS.strip()}
+SELECT cluster_lat, cluster_lon, count(*) AS dwells, count(DISTINCT vehicle_id) AS vehicles,
+       sum(duration_s) AS total_dwell_s, max(duration_s) AS max_dwell_s
+FROM dwells GROUP BY cluster_lat, cluster_lon""")
+
+SPEED_OUTLIERS_SQL = _on_flat("""
+SELECT * FROM (
+  SELECT vehicle_id, count(*) FILTER (WHERE speed_kmh < 0) AS negative,
+         count(*) FILTER (WHERE speed_kmh > 150) AS too_fast,
+         max(speed_kmh) AS max_speed_kmh, count(*) AS reports
+  FROM flat WHERE speed_kmh IS NOT NULL GROUP BY vehicle_id)
+WHERE negative + too_fast > 0
+""")
+
+VEHICLE_DAILY_ACTIVITY_SQL = _on_flat("""
+SELECT vehicle_id, CAST(vehicle_datetime AS DATE) AS activity_date, count(*) AS reports,
+       count(DISTINCT vehicle_timestamp) AS distinct_fixes,
+       min(vehicle_datetime) AS first_seen, max(vehicle_datetime) AS last_seen,
+       count(DISTINCT hour(vehicle_datetime)) AS active_hours,
+       count(DISTINCT route_id) AS routes
+FROM flat WHERE vehicle_id IS NOT NULL AND vehicle_datetime IS NOT NULL GROUP BY 1, 2
+""")
+
+DAILY_FLEET_SIZE_SQL = _on_flat("""
+SELECT CAST(vehicle_datetime AS DATE) AS activity_date, count(DISTINCT vehicle_id) AS vehicles,
+       count(*) AS reports
+FROM flat WHERE vehicle_datetime IS NOT NULL GROUP BY 1
+""")
+
+ROUTE_DAILY_SERVICE_SQL = _on_flat("""
+SELECT route_id, start_date, count(DISTINCT vehicle_id) AS vehicles,
+       count(DISTINCT trip_id) AS trips, count(*) AS reports
+FROM flat WHERE route_id IS NOT NULL AND start_date IS NOT NULL GROUP BY 1, 2
+""")
+
+TRIP_SUMMARY_SQL = _on_flat("""
+SELECT trip_id, start_date,
+       CASE WHEN regexp_full_match(start_date, '[0-9]{8}') AND s IS NOT NULL
+            THEN try_strptime(start_date, '%Y%m%d')
+                 + to_seconds(CAST(substr(s, 1, 2) AS INTEGER) * 3600
+                              + CAST(substr(s, 4, 2) AS INTEGER) * 60
+                              + CAST(substr(s, 7, 2) AS INTEGER)) END AS scheduled_start,
+       route_id, vehicles, reports, first_seen, last_seen
+FROM (SELECT trip_id, start_date,
+             min(CASE WHEN regexp_full_match(start_time_raw,
+                                             '([0-3][0-9]|4[0-7]):[0-5][0-9]:[0-5][0-9]')
+                      THEN start_time_raw END) AS s,
+             min(route_id) AS route_id, count(DISTINCT vehicle_id) AS vehicles,
+             count(*) AS reports, min(vehicle_datetime) AS first_seen,
+             max(vehicle_datetime) AS last_seen
+      FROM flat WHERE trip_id IS NOT NULL AND start_date IS NOT NULL GROUP BY 1, 2)
+""")
+
+STUCK_TRACKERS_SQL = _on_flat("""
+SELECT vehicle_id, vehicle_timestamp, count(DISTINCT feed_timestamp) AS snapshots,
+       min(feed_timestamp) AS first_feed, max(feed_timestamp) AS last_feed,
+       max(feed_timestamp) - vehicle_timestamp AS max_age_s
+FROM flat
+WHERE vehicle_id IS NOT NULL AND vehicle_timestamp IS NOT NULL AND feed_timestamp IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT feed_timestamp) >= 3
+""")
+
+DUPLICATE_IN_SNAPSHOT_SQL = """
+SELECT file_name, vehicle_id, count(*) AS copies, list_sort(list_distinct(list(entity_id)))
+         AS entity_ids
+FROM (SELECT file_name, e.id AS entity_id, e.vehicle.vehicle.id AS vehicle_id
+      FROM (SELECT file_name, unnest(entity) AS e FROM vehicle_snapshots))
+WHERE vehicle_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""

@@ -17,3 +17,14 @@ def archive_rows(files: DataFrame) -> DataFrame:
     return files.select(
         "file_name", file_stamp_time("file_name").alias("captured_at"), "landed_at",
         ok.alias("is_json"), F.when(ok, F.col("body")).alias("payload"))
+
+
+# Reference statement of the archive rows over grid_demand_files (DuckDB).
+ARCHIVE_GRID_DEMAND_SQL = """
+SELECT file_name,
+       try_strptime(regexp_extract(file_name, '([0-9]{8}_[0-9]{6})', 1), '%Y%m%d_%H%M%S')
+         AS captured_at,
+       landed_at, coalesce(json_valid(body), false) AS is_json,
+       CASE WHEN json_valid(body) THEN body END AS payload
+FROM grid_demand_files
+"""
