@@ -102,9 +102,10 @@ def _half_up_sql(expr: str, digits: int) -> str:
             f"AS DOUBLE)")
 
 
-# Reference statement of flatten_reports over the vehicle_snapshots table (DuckDB).
-FLATTEN_REPORTS_SQL = f"""
-SELECT TRY_CAST(hts AS BIGINT) AS feed_timestamp,
+def _flatten_sql(source_columns: bool) -> str:
+    extra = "file_name, landed_at, pos, " if source_columns else ""
+    return f"""
+SELECT {extra}TRY_CAST(hts AS BIGINT) AS feed_timestamp,
        e.id AS entity_id,
        e.vehicle.trip.tripId AS trip_id,
        e.vehicle.trip.routeId AS route_id,
@@ -120,6 +121,14 @@ SELECT TRY_CAST(hts AS BIGINT) AS feed_timestamp,
        make_timestamp(TRY_CAST(e.vehicle.timestamp AS BIGINT) * 1000000) AS vehicle_datetime,
        make_timestamp(TRY_CAST(hts AS BIGINT) * 1000000) AS feed_datetime,
        {_half_up_sql("e.vehicle.position.speed * 3.6", 2)} AS speed_kmh
-FROM (SELECT file_name, landed_at, header.timestamp AS hts, unnest(entity) AS e
+FROM (SELECT file_name, landed_at, header.timestamp AS hts, unnest(entity) AS e,
+             generate_subscripts(entity, 1) AS pos
       FROM vehicle_snapshots)
 """
+
+
+# Reference statement of flatten_reports over the vehicle_snapshots table (DuckDB).
+FLATTEN_REPORTS_SQL = _flatten_sql(False)
+
+# The same rows with their snapshot file, landing time and place in feed order.
+FLATTEN_REPORTS_WITH_SOURCE_SQL = _flatten_sql(True)

@@ -123,3 +123,39 @@ def merge_registry(spark: SparkSession, reports: DataFrame, target: str) -> Data
     merged = materialize(merged)
     merged.write.mode("overwrite").parquet(target)
     return registry_view(spark.read.schema(merged.schema).parquet(target))
+
+
+# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+
+def _merge_sql() -> str:
+    from transitlens.operators.reports import FLATTEN_REPORTS_WITH_SOURCE_SQL
+    cols = ", ".join(MERGED_COLUMNS)
+    return f"""
+WITH flat AS ({FLATTEN_REPORTS_WITH_SOURCE_SQL})
+SELECT {cols} FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_timestamp, entity_id
+                               ORDER BY landed_at DESC, file_name DESC, pos ASC) AS rn
+  FROM flat WHERE feed_timestamp IS NOT NULL AND entity_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+
+MERGE_REPORTS_SQL = _merge_sql()
+
+
+def _registry_sql() -> str:
+    from transitlens.operators.reports import FLATTEN_REPORTS_SQL
+    return f"""
+WITH flat AS ({FLATTEN_REPORTS_SQL})
+SELECT vehicle_id, min(vehicle_datetime) AS first_seen, max(vehicle_datetime) AS last_seen,
+       first(vehicle_label ORDER BY vehicle_timestamp DESC NULLS LAST,
+             feed_timestamp DESC NULLS LAST, vehicle_label)
+         FILTER (WHERE vehicle_label IS NOT NULL) AS latest_label,
+       coalesce(list_sort(list_distinct(list(vehicle_label)
+                FILTER (WHERE vehicle_label IS NOT NULL))), []) AS labels,
+       count(DISTINCT route_id) AS routes, count(*) AS reports
+FROM flat WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id
+"""
+
+
+VEHICLE_REGISTRY_SQL = _registry_sql()

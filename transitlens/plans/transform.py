@@ -90,3 +90,18 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
         log.info("%s: %d rows written", name, n)
         counts.append((name, n))
     return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def _transform_counts_sql() -> str:
+    from transitlens.operators.scoring import SCORE_REPORTS_SQL
+    return f"""
+WITH scored AS ({SCORE_REPORTS_SQL})
+SELECT 'ev_viability_hubs' AS table_name, count(*) AS row_count FROM scored
+UNION ALL SELECT 'traffic_bottlenecks', count(*)
+          FROM (SELECT DISTINCT cluster_lat, cluster_lon FROM scored)
+UNION ALL SELECT 'fleet_density_hourly', count(*) FROM (SELECT DISTINCT hour_of_day FROM scored)
+"""
+
+
+# Reference statement of the rows one transform run writes per table (DuckDB).
+RUN_TRANSFORM_SQL = _transform_counts_sql()

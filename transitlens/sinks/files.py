@@ -115,3 +115,14 @@ def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[
     merged = materialize(merged)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.schema(merged.schema).parquet(target)
+
+
+# Reference statement of the landed documents read back (DuckDB).
+LAND_SNAPSHOTS_SQL = """
+SELECT feed_timestamp, file_name AS source_file, CAST(len(entity) AS INTEGER) AS entity_count
+FROM (SELECT *, TRY_CAST(header.timestamp AS BIGINT) AS feed_timestamp,
+             row_number() OVER (PARTITION BY TRY_CAST(header.timestamp AS BIGINT)
+                                ORDER BY landed_at DESC, file_name DESC) AS rn
+      FROM vehicle_snapshots WHERE TRY_CAST(header.timestamp AS BIGINT) IS NOT NULL)
+WHERE rn = 1
+"""
