@@ -55,6 +55,21 @@ def traffic_bottlenecks(scored: DataFrame) -> DataFrame:
     return g.select(*CELL, finish_avg_speed(), "vehicle_count")
 
 
+def bottlenecks_from_grid(grid: DataFrame) -> DataFrame:
+    """traffic_bottlenecks rolled up from a cell-hour grid that carries the
+    exact speed aggregates (see ``exact_avg_speed``)."""
+    a = "avg_speed_kmh"
+    g = grid.groupBy(*CELL).agg(
+        F.sum(f"_{a}_cents").alias(f"_{a}_cents"), F.sum(f"_{a}_n").alias(f"_{a}_n"),
+        F.sum(f"_{a}_odd").alias(f"_{a}_odd"), F.sum("density").alias("vehicle_count"))
+    return g.select(*CELL, finish_avg_speed(), "vehicle_count")
+
+
+def hourly_from_grid(grid: DataFrame) -> DataFrame:
+    """fleet_density_hourly rolled up from a cell-hour grid."""
+    return grid.groupBy("hour_of_day").agg(F.sum("density").alias("total_active_vehicles"))
+
+
 def fleet_density_hourly(scored: DataFrame) -> DataFrame:
     """Per hour of day (dates pooled): reports with a vehicle id."""
     return scored.groupBy("hour_of_day").agg(F.count("vehicle_id").alias("total_active_vehicles"))

@@ -78,17 +78,21 @@ def ev_viability(p: ScoreParams = DEFAULT) -> Column:
     return F.when(raw > 1.0, F.lit(1.0)).otherwise(raw)
 
 
-def density_grid(binned: DataFrame) -> DataFrame:
+def density_grid(binned: DataFrame, extra_aggregates: tuple = ()) -> DataFrame:
     """One row per cell-hour (nulls are groups of their own): report_count,
-    density (reports with a vehicle id) and normalized_density."""
+    density (reports with a vehicle id) and normalized_density, plus any
+    ``extra_aggregates`` computed in the same pass."""
     grid = binned.groupBy(*CELL_HOUR).agg(
         F.count(F.lit(1)).alias("report_count"),
         F.count("vehicle_id").alias("density"),
+        *extra_aggregates,
     )
+    extra = [c for c in grid.columns if c not in CELL_HOUR + ["report_count", "density"]]
     peak = grid.agg(F.max("density").alias("max_density"))
     return (grid.crossJoin(F.broadcast(peak))
             .select(*CELL_HOUR, "report_count", "density",
-                    normalized(F.col("density"), F.col("max_density")).alias("normalized_density")))
+                    normalized(F.col("density"), F.col("max_density")).alias("normalized_density"),
+                    *extra))
 
 
 def attach_density(binned: DataFrame, grid: DataFrame, p: ScoreParams = DEFAULT) -> DataFrame:

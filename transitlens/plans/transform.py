@@ -19,7 +19,7 @@ from transitlens.operators import aggregates as A
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
 from transitlens.schemas import SCORED_COLUMNS, SNAPSHOT_DOCUMENT, SNAPSHOT_TABLE
-from transitlens.session import work_dir
+from transitlens.session import materialize, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -66,23 +66,28 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
                   params: S.ScoreParams = S.DEFAULT) -> DataFrame:
     """Flatten, score and aggregate every snapshot, write the three result
     tables with ``mode`` ('append' or 'overwrite'), and return one row per
-    table with the number of rows this run wrote to it."""
+    table with the number of rows this run wrote to it.
+
+    Passes over the reports: one to stage them, one to build the cell-hour
+    grid (which also carries exact speed sums), one to write the scored
+    reports.  Bottlenecks and hourly density are roll-ups of the grid.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
     snapshots = read_snapshots_input(spark, input_path, input_format)
     staging = work_dir(spark, "transform-reports")
-    S.add_bins(R.flatten_reports(snapshots), params).write.parquet(staging)
-    binned = spark.read.parquet(staging)
-    n_reports = binned.count()
+    n_reports = _write_parquet_counted(S.add_bins(R.flatten_reports(snapshots), params),
+                                       "reports", staging)
     log.info("reports: %d", n_reports)
+    binned = spark.read.parquet(staging)
 
-    grid = S.density_grid(binned)
+    grid = materialize(S.density_grid(binned, A.exact_avg_speed()))
     scored = S.attach_density(binned, grid, params).select(
         *SCORED_COLUMNS[:-1], S.ev_viability(params).alias("ev_viability_prob"))
     results = {
         "ev_viability_hubs": scored,
-        "traffic_bottlenecks": A.traffic_bottlenecks(binned),
-        "fleet_density_hourly": A.fleet_density_hourly(binned),
+        "traffic_bottlenecks": A.bottlenecks_from_grid(grid),
+        "fleet_density_hourly": A.hourly_from_grid(grid),
     }
     counts = []
     for name in RESULT_TABLES:
@@ -92,6 +97,12 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
+def _write_parquet_counted(df: DataFrame, name: str, path: str) -> int:
+    obs = Observation(name)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return int(obs.get["rows"])
+
+
 def _transform_counts_sql() -> str:
     from transitlens.operators.scoring import SCORE_REPORTS_SQL
     return f"""
