@@ -326,3 +326,65 @@ def vehicle_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     from transitlens.plans.merge import merge_registry
     target = work_dir(spark, "vehicle-registry")
     return merge_registry(spark, flat_reports(spark, tables_dir), target)
+
+
+# -- single steps of the scoring chain -------------------------------------
+# Each step's own output over the whole snapshot table, for inspection.
+
+def explode_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.explode_entities(tables.vehicle_snapshots(spark, tables_dir), keep=["file_name"])
+
+
+def optional_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports from landed documents, whose feed variants omit or rename
+    optional fields; absent fields come out as typed nulls."""
+    docs = tables.landed_documents(spark, tables_dir).select("file_name", "body")
+    return R.flatten_reports(SN.parse_snapshot_documents(docs), keep=["file_name"])
+
+
+def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flat_reports(spark, tables_dir).select(
+        "entity_id", "feed_timestamp", "feed_datetime", "vehicle_timestamp", "vehicle_datetime")
+
+
+def speed_kmh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flat_reports(spark, tables_dir).select(
+        "entity_id", "vehicle_id", "vehicle_timestamp", "speed_kmh")
+
+
+def trust_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return binned_reports(spark, tables_dir).select(
+        "entity_id", "latitude", "longitude", "speed_kmh", "bearing", "trust_score")
+
+
+def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return binned_reports(spark, tables_dir).select("entity_id", "vehicle_datetime",
+                                                    "hour_of_day")
+
+
+def geo_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return binned_reports(spark, tables_dir).select("entity_id", "latitude", "longitude",
+                                                    "cluster_lat", "cluster_lon")
+
+
+def cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_reports(spark, tables_dir).select(
+        "entity_id", "vehicle_id", "cluster_lat", "cluster_lon", "hour_of_day", "density")
+
+
+def max_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    return density_grid(spark, tables_dir).agg(F.max("density").alias("max_density"))
+
+
+def normalized_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return density_grid(spark, tables_dir).select(*S.CELL_HOUR, "density", "normalized_density")
+
+
+def ev_viability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_reports(spark, tables_dir).select(
+        "entity_id", "trust_score", "normalized_density", "ev_viability_prob")
+
+
+def viability_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scored_reports(spark, tables_dir)

@@ -153,3 +153,24 @@ SELECT cluster_lat, cluster_lon, hour_of_day, count(*) AS report_count,
        count(vehicle_id) AS density, max(normalized_density) AS normalized_density
 FROM scored GROUP BY cluster_lat, cluster_lon, hour_of_day
 """
+
+
+def _step_sql(columns: str) -> str:
+    return f"WITH scored AS ({SCORE_REPORTS_SQL})\nSELECT {columns} FROM scored"
+
+
+# Reference statements of the single scoring steps (DuckDB).
+EPOCH_TO_TIMESTAMP_SQL = _step_sql(
+    "entity_id, feed_timestamp, feed_datetime, vehicle_timestamp, vehicle_datetime")
+SPEED_KMH_SQL = _step_sql("entity_id, vehicle_id, vehicle_timestamp, speed_kmh")
+TRUST_SCORE_SQL = _step_sql("entity_id, latitude, longitude, speed_kmh, bearing, trust_score")
+HOUR_OF_DAY_SQL = _step_sql("entity_id, vehicle_datetime, hour_of_day")
+GEO_BIN_SQL = _step_sql("entity_id, latitude, longitude, cluster_lat, cluster_lon")
+CELL_DENSITY_SQL = _step_sql(
+    "entity_id, vehicle_id, cluster_lat, cluster_lon, hour_of_day, density")
+MAX_DENSITY_SQL = _step_sql("max(density) AS max_density")
+NORMALIZED_DENSITY_SQL = (
+    f"WITH scored AS ({SCORE_REPORTS_SQL})\n"
+    "SELECT DISTINCT cluster_lat, cluster_lon, hour_of_day, density, normalized_density "
+    "FROM scored")
+EV_VIABILITY_SQL = _step_sql("entity_id, trust_score, normalized_density, ev_viability_prob")
