@@ -14,3 +14,8 @@ from transitlens.functions.columns import (
     utc_date,
     utc_hour_start,
 )
+
+__all__ = [
+    "cell", "cents", "epoch_to_timestamp", "exact_mean_2dp", "file_stamp_time", "folder_of",
+    "haversine_m", "hour_of_day", "integer_text", "speed_kmh", "utc_date", "utc_hour_start",
+]

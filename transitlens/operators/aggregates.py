@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.functions.columns import cents, exact_mean_2dp, utc_date
+from transitlens.functions.columns import cents, exact_mean_2dp, utc_date, utc_hour_start
 from transitlens.operators.scoring import CELL_HOUR
 
 CELL = ["cluster_lat", "cluster_lon"]
@@ -202,7 +202,7 @@ def distinct_vehicles_grid(scored: DataFrame) -> DataFrame:
 
 def density_by_date_hour(scored: DataFrame) -> DataFrame:
     """Reports and density per cell and calendar hour (UTC)."""
-    hour_start = F.date_trunc("hour", F.col("vehicle_datetime"))
+    hour_start = utc_hour_start("vehicle_timestamp")
     return (scored.where(F.col("vehicle_datetime").isNotNull())
             .groupBy(*CELL, hour_start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("reports"), F.count("vehicle_id").alias("density")))

@@ -16,7 +16,7 @@ from transitlens.functions.columns import utc_date
 from transitlens.operators.reports import flatten_reports
 from transitlens.schemas import REPORT_COLUMNS
 from transitlens.session import materialize
-from transitlens.sinks.files import path_exists
+from transitlens.sinks.files import MAX_RECORDS_PER_FILE, path_exists
 
 REPORT_KEY = ["feed_timestamp", "entity_id"]
 MERGED_COLUMNS = REPORT_COLUMNS + ["file_name", "landed_at"]
@@ -53,8 +53,8 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
     else:
         merged = updates
     merged = materialize(merged)
-    (merged.repartition("feed_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("feed_date").parquet(target))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("feed_date").parquet(target))
     return read_merged(spark, target)
 
 

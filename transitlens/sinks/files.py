@@ -14,6 +14,11 @@ from transitlens.session import materialize
 
 DOCUMENT_COLUMN = "document"
 
+# Partitioned writes are not shuffled by partition value: a busy service date
+# would otherwise land in a single task.  Each task writes its own files per
+# value it holds, capped at this many rows per file.
+MAX_RECORDS_PER_FILE = 5_000_000
+
 
 def latest_snapshot_per_key(snapshots: DataFrame) -> DataFrame:
     """One snapshot per integer header timestamp: the latest landed, then the
@@ -65,7 +70,8 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append",
     null partition); ``mode`` is 'append' or 'overwrite' of the whole folder."""
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
-    df.repartition(partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
+    (df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(partition_col).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -78,8 +84,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 def replace_partitions(df: DataFrame, path: str, partition_col: str = "start_date") -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing exactly the
     partitions it holds and leaving all others untouched."""
-    (df.repartition(partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(partition_col).parquet(path))
 
 

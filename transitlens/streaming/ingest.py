@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitlens.functions.columns import folder_of
 from transitlens.sources.feed import decode_documents
 from transitlens.sources.grid import archive_rows
-from transitlens.streaming.jobs import _start
+from transitlens.streaming.jobs import start_query
 from transitlens.tables import FEED_MESSAGES, GRID_DEMAND_FILES
 
 
@@ -60,7 +60,7 @@ def ingest_transit_feed(spark: SparkSession, landing: str, docs: str, quarantine
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, docs, quarantine, status, batch_id)
 
-    return _start(stream.writeStream.foreachBatch(write), trigger, checkpoint)
+    return start_query(stream.writeStream.foreachBatch(write), trigger, checkpoint)
 
 
 def read_status(spark: SparkSession, status: str) -> DataFrame:
@@ -73,5 +73,5 @@ def archive_grid_demand(spark: SparkSession, landing: str, archive: str, checkpo
     """Append every newly landed grid-demand document (file_name, landed_at,
     body) to the archive table, uninterpreted, exactly once."""
     stream = spark.readStream.schema(GRID_DEMAND_FILES).parquet(landing)
-    return _start(archive_rows(stream).writeStream.format("parquet").option("path", archive)
+    return start_query(archive_rows(stream).writeStream.format("parquet").option("path", archive)
                   .outputMode("append"), trigger, checkpoint)

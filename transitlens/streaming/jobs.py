@@ -50,7 +50,7 @@ def snapshot_stream(spark: SparkSession, landing: str, file_format: str = "parqu
     raise ValueError(f"unknown file format {file_format!r}")
 
 
-def _start(writer, trigger: str, checkpoint: str) -> StreamingQuery:
+def start_query(writer, trigger: str, checkpoint: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger == "once":
         writer = writer.trigger(availableNow=True)
@@ -71,7 +71,7 @@ def stream_reports(stream: DataFrame, output: str, checkpoint: str,
     """Flatten each newly landed snapshot exactly once into a Parquet reports
     table tagged with file_name."""
     reports = flatten_reports(stream, keep=["file_name"])
-    return _start(reports.writeStream.format("parquet").option("path", output)
+    return start_query(reports.writeStream.format("parquet").option("path", output)
                   .outputMode("append"), trigger, checkpoint)
 
 
@@ -88,7 +88,7 @@ def stream_density(reports_stream: DataFrame, output: str, checkpoint: str,
         F.count(F.lit(1)).alias("report_count"), F.count("vehicle_id").alias("vehicle_count"),
         F.count("speed_kmh").alias("speed_count"),
         F.sum(cents("speed_kmh")).alias("speed_sum_cents"))
-    return _start(agg.writeStream.outputMode("complete")
+    return start_query(agg.writeStream.outputMode("complete")
                   .foreachBatch(_replace_each_trigger(output)), trigger, checkpoint)
 
 
@@ -101,7 +101,7 @@ def stream_fleet_windowed(reports_stream: DataFrame, output: str, checkpoint: st
         F.count(F.lit(1)).alias("reports"), F.count("vehicle_id").alias("vehicle_count"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "reports", "vehicle_count")
-    return _start(out.writeStream.outputMode("complete")
+    return start_query(out.writeStream.outputMode("complete")
                   .foreachBatch(_replace_each_trigger(output)), trigger, checkpoint)
 
 
@@ -120,7 +120,7 @@ def stream_cell_speed_sliding(reports_stream: DataFrame, output: str, checkpoint
                      "reports", "speed_count",
                      exact_mean_2dp(F.coalesce("speed_sum_cents", F.lit(0)),
                                     F.col("speed_count")).alias("avg_speed_kmh"))
-    return _start(out.writeStream.outputMode("complete")
+    return start_query(out.writeStream.outputMode("complete")
                   .foreachBatch(_replace_each_trigger(output)), trigger, checkpoint)
 
 
@@ -142,7 +142,7 @@ def stream_vehicle_state(reports_stream: DataFrame, output: str, checkpoint: str
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, output, batch, ["vehicle_id"], reduce)
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(write), trigger, checkpoint)
+    return start_query(agg.writeStream.outputMode("update").foreachBatch(write), trigger, checkpoint)
 
 
 def stream_dedupe_reports(reports_stream: DataFrame, output: str, checkpoint: str,
@@ -152,7 +152,7 @@ def stream_dedupe_reports(reports_stream: DataFrame, output: str, checkpoint: st
     r = reports_stream.where(F.col("vehicle_id").isNotNull()
                              & F.col("vehicle_timestamp").isNotNull())
     d = r.dropDuplicates(["vehicle_id", "vehicle_timestamp"]).select(*REPORT_COLUMNS)
-    return _start(d.writeStream.format("parquet").option("path", output).outputMode("append"),
+    return start_query(d.writeStream.format("parquet").option("path", output).outputMode("append"),
                   trigger, checkpoint)
 
 
@@ -172,5 +172,5 @@ def stream_vehicle_sessions(reports_stream: DataFrame, output: str, checkpoint:
         F.collect_set("vehicle_timestamp").alias("_fixes"))
     out = agg.select("vehicle_id", "session_start", "session_end", "reports",
                      F.size("_fixes").cast("bigint").alias("fixes"))
-    return _start(out.writeStream.outputMode("complete")
+    return start_query(out.writeStream.outputMode("complete")
                   .foreachBatch(_replace_each_trigger(output)), trigger, checkpoint)
