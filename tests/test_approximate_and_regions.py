@@ -144,3 +144,27 @@ def test_site_clusters_cover_high_viability_reports(spark, sf01):
                         "AND cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL").count()
     assert 1 <= len(sites) <= 3
     assert sum(s["reports"] for s in sites) == high
+
+
+def test_hotspot_regions_on_landed_data(spark, sf01):
+    bottlenecks = jobs.traffic_bottlenecks(spark, sf01)
+    rows = [r for r in bottlenecks.collect()
+            if r[0] is not None and r[1] is not None and r[0] != 0 and r[1] != 0]
+    mean = sum(r[3] for r in rows) / len(rows)
+    hot = {(round(r[0] * 1000), round(r[1] * 1000)): r[3] for r in rows if r[3] >= 10 * mean}
+    want = _union_find_regions(list(hot))
+    got = RG.hotspot_regions(bottlenecks).collect()
+    assert {(round(r[0] * 1000), round(r[1] * 1000)) for r in got} == set(hot)
+    for r in got:
+        c = (round(r[0] * 1000), round(r[1] * 1000))
+        members = [x for x in hot if want[x] == want[c]]
+        assert (round(r[2] * 1000), round(r[3] * 1000)) == want[c]
+        assert (r[4], r[5]) == (len(members), sum(hot[m] for m in members))
+
+
+def test_explode_keeps_every_entity(spark, sf001):
+    from transitlens import tables
+    snaps = tables.vehicle_snapshots(spark, sf001)
+    total = snaps.select(F.sum(F.coalesce(F.size("entity"), F.lit(0)))).first()[0]
+    assert jobs.explode_entities(spark, sf001).count() == total == jobs.flatten_reports(
+        spark, sf001).count()

@@ -55,7 +55,12 @@ def _plan(df) -> str:
 
 def test_score_plan_has_no_single_partition_window(spark, sf001):
     plan = _plan(jobs.score_reports(spark, sf001))
-    assert "SinglePartition" not in plan and "Window" not in plan
+    lines = plan.split("\n")
+    assert not any("Window" in line for line in lines)
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            # only partial aggregates (one row per partition) may meet in one partition
+            assert "partial_" in lines[i + 1], lines[i + 1]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 

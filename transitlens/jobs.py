@@ -83,12 +83,16 @@ def density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.density_rollup(binned_reports(spark, tables_dir))
 
 
+def cell_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.cell_hour_counts(binned_reports(spark, tables_dir))
+
+
 def peak_hour_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.peak_hour_per_cell(density_grid(spark, tables_dir))
+    return A.peak_hour_per_cell(cell_hour_counts(spark, tables_dir))
 
 
 def hourly_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.hourly_top_cells(density_grid(spark, tables_dir))
+    return A.hourly_top_cells(cell_hour_counts(spark, tables_dir))
 
 
 def slowest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def approx_median_speed_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def density_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.density_percentiles(density_grid(spark, tables_dir))
+    return X.density_percentiles(cell_hour_counts(spark, tables_dir))
 
 
 # -- spatial groupings -----------------------------------------------------
@@ -374,7 +378,7 @@ def cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def max_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
-    return density_grid(spark, tables_dir).agg(F.max("density").alias("max_density"))
+    return cell_hour_counts(spark, tables_dir).agg(F.max("density").alias("max_density"))
 
 
 def normalized_density(spark: SparkSession, tables_dir: str) -> DataFrame:

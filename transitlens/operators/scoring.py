@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.columns import cell, hour_of_day
 from transitlens.schemas import SCORED_COLUMNS
-from transitlens.session import broadcast_if_small
+from transitlens.session import broadcast_if_small, materialize
 
 CELL_HOUR = ["cluster_lat", "cluster_lon", "hour_of_day"]
 
@@ -78,28 +78,46 @@ def ev_viability(p: ScoreParams = DEFAULT) -> Column:
     return F.when(raw > 1.0, F.lit(1.0)).otherwise(raw)
 
 
-def density_grid(binned: DataFrame, extra_aggregates: tuple = ()) -> DataFrame:
-    """One row per cell-hour (nulls are groups of their own): report_count,
-    density (reports with a vehicle id) and normalized_density, plus any
-    ``extra_aggregates`` computed in the same pass."""
-    grid = binned.groupBy(*CELL_HOUR).agg(
+def cell_hour_counts(binned: DataFrame, extra_aggregates: tuple = ()) -> DataFrame:
+    """One row per cell-hour (nulls are groups of their own): report_count and
+    density (reports with a vehicle id), plus any ``extra_aggregates``."""
+    return binned.groupBy(*CELL_HOUR).agg(
         F.count(F.lit(1)).alias("report_count"),
         F.count("vehicle_id").alias("density"),
         *extra_aggregates,
     )
-    extra = [c for c in grid.columns if c not in CELL_HOUR + ["report_count", "density"]]
-    peak = grid.agg(F.max("density").alias("max_density"))
-    return (grid.crossJoin(F.broadcast(peak))
+
+
+def normalize_grid(counts: DataFrame) -> DataFrame:
+    """Add normalized_density: density over the largest density of any group.
+
+    The maximum is one row, broadcast to every partition of the grid."""
+    extra = [c for c in counts.columns if c not in CELL_HOUR + ["report_count", "density"]]
+    peak = counts.agg(F.max("density").alias("max_density"))
+    return (counts.crossJoin(F.broadcast(peak))
             .select(*CELL_HOUR, "report_count", "density",
                     normalized(F.col("density"), F.col("max_density")).alias("normalized_density"),
                     *extra))
 
 
-def attach_density(binned: DataFrame, grid: DataFrame, p: ScoreParams = DEFAULT) -> DataFrame:
-    """Join each binned report to its cell-hour density (null matches null)."""
+def density_grid(binned: DataFrame, extra_aggregates: tuple = ()) -> DataFrame:
+    """The cell-hour grid with report_count, density and normalized_density.
+
+    The counts are materialized first (one pass over the reports), so taking
+    their maximum and normalizing reads only the small grid."""
+    return normalize_grid(materialize(cell_hour_counts(binned, extra_aggregates)))
+
+
+def attach_density(binned: DataFrame, grid: DataFrame, p: ScoreParams = DEFAULT,
+                   grid_is_cheap: bool = True) -> DataFrame:
+    """Join each binned report to its cell-hour density (null matches null).
+
+    ``grid`` comes from ``density_grid``, which materializes its counts, so
+    it is cheap to read again; pass ``grid_is_cheap=False`` for a grid with a
+    long lineage and it is checkpointed first."""
     keyed = grid.select(*[F.col(k).alias(f"grid_{k}") for k in CELL_HOUR],
                         "density", "normalized_density")
-    g = broadcast_if_small(keyed, p.broadcast_grid_rows)
+    g = broadcast_if_small(keyed, p.broadcast_grid_rows, cheap=grid_is_cheap)
     cond = [F.col(k).eqNullSafe(F.col(f"grid_{k}")) for k in CELL_HOUR]
     return binned.join(g, cond, "inner").select(*binned.columns, "density", "normalized_density")
 

@@ -81,7 +81,7 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
     log.info("reports: %d", n_reports)
     binned = spark.read.parquet(staging)
 
-    grid = materialize(S.density_grid(binned, A.exact_avg_speed()))
+    grid = S.normalize_grid(materialize(S.cell_hour_counts(binned, A.exact_avg_speed())))
     scored = S.attach_density(binned, grid, params).select(
         *SCORED_COLUMNS[:-1], S.ev_viability(params).alias("ev_viability_prob"))
     results = {

@@ -59,10 +59,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialize ``df``; mark it for broadcast only when its row count is
-    proven to be at most ``max_rows``.  Larger tables are joined by shuffle,
-    where adaptive execution can still split skewed partitions."""
-    df = materialize(df)
+def broadcast_if_small(df: DataFrame, max_rows: int, cheap: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven to be at
+    most ``max_rows``.  Larger tables are joined by shuffle, where adaptive
+    execution can still split skewed partitions.
+
+    ``df`` is materialized first unless ``cheap`` says it is already cheap to
+    compute again (for example, built from a materialized table)."""
+    if not cheap:
+        df = materialize(df)
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
