@@ -112,3 +112,9 @@ def test_jdbc_bad_url_raises(spark):
     df = spark.createDataFrame([(8, 5)], "hour_of_day int, total_active_vehicles long")
     with pytest.raises(Exception):
         write_jdbc(df, "jdbc:nosuchdriver://localhost/none", "fleet_density_hourly")
+
+
+def test_transform_command_line(spark, sf001, scratch):
+    from transitlens.plans.transform import main
+    main([f"{sf001}/vehicle_snapshots.parquet", f"{scratch}/cli", "--mode", "overwrite"])
+    assert spark.read.parquet(f"{scratch}/cli/fleet_density_hourly").count() > 0

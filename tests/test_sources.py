@@ -170,3 +170,13 @@ def test_archive_marks_complete_json(spark, body, ok):
     r = archive_rows(df).first()
     assert r["is_json"] is ok and (r["payload"] == body if ok else r["payload"] is None)
     assert str(r["captured_at"]) == "2025-03-03 10:15:00"
+
+
+def test_quarantine_keeps_bodies_and_reasons(spark, sf01, scratch):
+    from transitlens.sources.snapshots import quarantine_invalid
+    docs = tables.landed_documents(spark, sf01)
+    good = quarantine_invalid(docs, f"{scratch}/q")
+    bad = spark.read.parquet(f"{scratch}/q")
+    assert good.count() + bad.count() == docs.count()
+    joined = bad.join(docs.select("file_name", F.col("body").alias("orig")), "file_name")
+    assert joined.where("body = orig AND reason <> 'ok'").count() == bad.count()

@@ -43,7 +43,9 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
     to ``rejects``.  Returns the merged target."""
     rows = report_rows(snapshots)
     keyed = F.col("feed_timestamp").isNotNull() & F.col("entity_id").isNotNull()
-    rows.where(~keyed).write.mode("append").parquet(rejects)
+    # rejects are replaced per source file, so a rerun does not repeat them
+    (rows.where(~keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name").parquet(rejects))
     updates = materialize(reduce_reports(rows.where(keyed)))
     dates = [r[0] for r in updates.select("feed_date").distinct().collect()]
     if path_exists(spark, target):

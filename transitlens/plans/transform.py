@@ -116,3 +116,38 @@ UNION ALL SELECT 'fleet_density_hourly', count(*) FROM (SELECT DISTINCT hour_of_
 
 # Reference statement of the rows one transform run writes per table (DuckDB).
 RUN_TRANSFORM_SQL = _transform_counts_sql()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m transitlens.plans.transform INPUT OUTPUT``.
+
+    OUTPUT is a folder for the three Parquet tables, or a JDBC URL (with
+    ``--jdbc-user`` / ``--jdbc-password``).  The session comes from the
+    launcher (spark-submit or the default builder)."""
+    import argparse
+
+    ap = argparse.ArgumentParser(description="Flatten, score and aggregate vehicle snapshots.")
+    ap.add_argument("input", help="snapshot table (Parquet) or folder of JSON documents")
+    ap.add_argument("output", help="output folder, or a jdbc: URL")
+    ap.add_argument("--mode", choices=["append", "overwrite"], default="append")
+    ap.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    ap.add_argument("--tz", default="UTC", help="zone of hour_of_day")
+    ap.add_argument("--jdbc-user")
+    ap.add_argument("--jdbc-password")
+    args = ap.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
+    spark = SparkSession.builder.appName("transitlens-transform").getOrCreate()
+    if args.output.startswith("jdbc:"):
+        props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password))
+                 if v is not None}
+        target = Target(jdbc_url=args.output, jdbc_properties=props)
+    else:
+        target = Target(path=args.output)
+    counts = run_transform(spark, args.input, target, args.mode, args.format,
+                           S.ScoreParams(tz=args.tz))
+    for name, n in counts.collect():
+        log.info("written %s: %d rows", name, n)
+
+
+if __name__ == "__main__":
+    main()
