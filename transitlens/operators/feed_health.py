@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.columns import file_stamp_time, folder_of, integer_text
+from transitlens.operators.runs import islands
 
 
 def _feed_ts() -> Column:
@@ -51,21 +52,22 @@ def late_landings(snapshots: DataFrame, threshold_s: int = 3600) -> DataFrame:
 
 def feed_stalls(snapshots: DataFrame) -> DataFrame:
     """Runs of two or more consecutive polls of one feed with the same header
-    timestamp (a frozen feed)."""
+    timestamp (a frozen feed).  Runs are found per feed and UTC day of the
+    poll and stitched across midnight."""
     s = snapshots.select(folder_of("file_name").alias("folder"), "file_name",
                          file_stamp_time("file_name").alias("poll_time"),
                          _feed_ts().alias("feed_timestamp")).where(
         F.col("feed_timestamp").isNotNull())
-    w = Window.partitionBy("folder").orderBy("poll_time", "file_name")
-    changed = F.coalesce(F.lag("feed_timestamp").over(w) != F.col("feed_timestamp"), F.lit(True))
-    runs = s.select("*", changed.cast("int").alias("start")).select(
-        "*", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("run"))
-    g = runs.groupBy("folder", "run").agg(
-        F.first("feed_timestamp").alias("feed_timestamp"),
-        F.min("poll_time").alias("first_poll"), F.max("poll_time").alias("last_poll"),
-        F.count(F.lit(1)).alias("polls"))
-    return g.where(F.col("polls") >= 2).select("folder", "feed_timestamp", "first_poll",
-                                               "last_poll", "polls")
+
+    def continues(prev, cur):
+        return prev("feed_timestamp") == cur("feed_timestamp")
+
+    day = F.floor(F.unix_seconds("poll_time") / 86400)
+    runs = islands(s, ["folder"], ["poll_time", "file_name"], day, continues)
+    return runs.where(F.col("n") >= 2).select(
+        "folder", F.col("first.feed_timestamp").alias("feed_timestamp"),
+        F.col("first.poll_time").alias("first_poll"), F.col("last.poll_time").alias("last_poll"),
+        F.col("n").alias("polls"))
 
 
 PRESENCE_PATHS = [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.columns import cell, epoch_to_timestamp, haversine_m, utc_date
 from transitlens.functions.labels import label_key
+from transitlens.operators.runs import islands
 from transitlens.schemas import REPORT_COLUMNS
 
 
@@ -132,30 +133,27 @@ def dwell_sessions(reports: DataFrame, max_gap_s: int = 1800, cell_digits: int =
 
     A run continues while each next fix is still (speed 0), in the same cell
     and at most ``max_gap_s`` after the previous one; any other fix ends it.
-    Runs of two or more fixes are dwells.
+    Runs of two or more fixes are dwells.  Runs are found per vehicle and UTC
+    day and stitched across midnight, so no task holds a vehicle's history.
     """
     p = track_points(reports).select(
         "vehicle_id", F.col("vehicle_timestamp").alias("ts"),
-        (F.col("speed_kmh") == 0).alias("still"),
+        F.coalesce(F.col("speed_kmh") == 0, F.lit(False)).alias("still"),
         cell("latitude", cell_digits).alias("cluster_lat"),
         cell("longitude", cell_digits).alias("cluster_lon"))
-    p = p.withColumn("still", F.coalesce("still", F.lit(False)))
-    w = Window.partitionBy("vehicle_id").orderBy("ts")
-    prev_still = F.lag("still").over(w)
-    same = (F.lag("cluster_lat").over(w) == F.col("cluster_lat")) & \
-        (F.lag("cluster_lon").over(w) == F.col("cluster_lon"))
-    close = (F.col("ts") - F.lag("ts").over(w)) <= max_gap_s
-    cont = F.coalesce(prev_still & same & close, F.lit(False))
-    starts = p.select("*", (F.col("still") & ~cont).cast("int").alias("start"))
-    runs = starts.select("*", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                         .alias("run")).where(F.col("still"))
-    g = runs.groupBy("vehicle_id", "run").agg(
-        F.first("cluster_lat").alias("cluster_lat"), F.first("cluster_lon").alias("cluster_lon"),
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
-        F.count(F.lit(1)).alias("points"))
-    return g.where(F.col("points") >= 2).select(
-        "vehicle_id", "cluster_lat", "cluster_lon", "start_ts", "end_ts", "points",
-        (F.col("end_ts") - F.col("start_ts")).alias("duration_s"))
+
+    def continues(prev, cur):
+        return (prev("still") & cur("still") & (prev("cluster_lat") == cur("cluster_lat"))
+                & (prev("cluster_lon") == cur("cluster_lon"))
+                & ((cur("ts") - prev("ts")) <= max_gap_s))
+
+    runs = islands(p, ["vehicle_id"], ["ts"], F.floor(F.col("ts") / 86400), continues)
+    dwells = runs.where(F.col("first.still") & (F.col("n") >= 2))
+    return dwells.select(
+        "vehicle_id", F.col("first.cluster_lat").alias("cluster_lat"),
+        F.col("first.cluster_lon").alias("cluster_lon"),
+        F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),
+        F.col("n").alias("points"), (F.col("last.ts") - F.col("first.ts")).alias("duration_s"))
 
 
 def dwell_by_cell(dwells: DataFrame) -> DataFrame:
