@@ -254,7 +254,7 @@ def speed_degradation_fit(scored: DataFrame) -> DataFrame:
     return g.select(*[F.when(~flat, F.col(c)).alias(c) for c in ("slope", "intercept", "r2")], "n")
 
 
-# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+# -- the same results stated as DuckDB SQL over the vehicle_snapshots table --
 
 def _on_scored(select: str) -> str:
     from transitlens.operators.scoring import SCORE_REPORTS_SQL

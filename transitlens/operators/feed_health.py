@@ -130,7 +130,7 @@ def feed_summary(snapshots: DataFrame) -> DataFrame:
         "first_feed", "last_feed")
 
 
-# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+# -- the same results stated as DuckDB SQL over the vehicle_snapshots table --
 
 _POLL_SQL = ("try_strptime(regexp_extract(file_name, '([0-9]{8}_[0-9]{6})', 1), "
              "'%Y%m%d_%H%M%S')")

@@ -87,7 +87,7 @@ def fleet_grid_hourly(reports: DataFrame, hourly_grid: DataFrame) -> DataFrame:
         "hour_start", "reports", "vehicles", "mean_mw")
 
 
-# -- reference statements (DuckDB) over the grid_demand_files table ----------
+# -- the same results stated as DuckDB SQL over the grid_demand_files table --
 
 _GRID_READINGS_SQL = """
 docs AS (

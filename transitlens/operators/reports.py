@@ -127,7 +127,7 @@ FROM (SELECT file_name, landed_at, header.timestamp AS hts, unnest(entity) AS e,
 """
 
 
-# Reference statement of flatten_reports over the vehicle_snapshots table (DuckDB).
+# flatten_reports over the vehicle_snapshots table stated as DuckDB SQL.
 FLATTEN_REPORTS_SQL = _flatten_sql(False)
 
 # The same rows with their snapshot file, landing time and place in feed order.

@@ -129,7 +129,7 @@ def score_reports(reports: DataFrame, p: ScoreParams = DEFAULT) -> DataFrame:
     return scored.select(*SCORED_COLUMNS[:-1], ev_viability(p).alias("ev_viability_prob"))
 
 
-# Reference statement of score_reports (DuckDB), built on flatten_reports.
+# score_reports stated as DuckDB SQL, built on flatten_reports.
 def _scored_sql() -> str:
     from transitlens.operators.reports import FLATTEN_REPORTS_SQL, _half_up_sql
     return f"""
@@ -164,7 +164,7 @@ FROM norm
 
 SCORE_REPORTS_SQL = _scored_sql()
 
-# Reference statement of density_grid (DuckDB).
+# density_grid stated as DuckDB SQL.
 DENSITY_GRID_SQL = f"""
 WITH scored AS ({SCORE_REPORTS_SQL})
 SELECT cluster_lat, cluster_lon, hour_of_day, count(*) AS report_count,
@@ -177,7 +177,7 @@ def _step_sql(columns: str) -> str:
     return f"WITH scored AS ({SCORE_REPORTS_SQL})\nSELECT {columns} FROM scored"
 
 
-# Reference statements of the single scoring steps (DuckDB).
+# The single scoring steps stated as DuckDB SQL.
 EPOCH_TO_TIMESTAMP_SQL = _step_sql(
     "entity_id, feed_timestamp, feed_datetime, vehicle_timestamp, vehicle_datetime")
 SPEED_KMH_SQL = _step_sql("entity_id, vehicle_id, vehicle_timestamp, speed_kmh")

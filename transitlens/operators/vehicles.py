@@ -271,7 +271,7 @@ def stuck_trackers(reports: DataFrame, min_snapshots: int = 3) -> DataFrame:
         "*", (F.col("last_feed") - F.col("vehicle_timestamp")).alias("max_age_s"))
 
 
-# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+# -- the same results stated as DuckDB SQL over the vehicle_snapshots table --
 
 def _on_flat(select: str) -> str:
     from transitlens.operators.reports import FLATTEN_REPORTS_SQL

@@ -127,7 +127,7 @@ def merge_registry(spark: SparkSession, reports: DataFrame, target: str) -> Data
     return registry_view(spark.read.schema(merged.schema).parquet(target))
 
 
-# -- reference statements (DuckDB) over the vehicle_snapshots table ----------
+# -- the same results stated as DuckDB SQL over the vehicle_snapshots table --
 
 def _merge_sql() -> str:
     from transitlens.operators.reports import FLATTEN_REPORTS_WITH_SOURCE_SQL

@@ -114,7 +114,7 @@ UNION ALL SELECT 'fleet_density_hourly', count(*) FROM (SELECT DISTINCT hour_of_
 """
 
 
-# Reference statement of the rows one transform run writes per table (DuckDB).
+# The rows one transform run writes per table stated as DuckDB SQL.
 RUN_TRANSFORM_SQL = _transform_counts_sql()
 
 

@@ -123,7 +123,7 @@ def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[
     return spark.read.schema(merged.schema).parquet(target)
 
 
-# Reference statement of the landed documents read back (DuckDB).
+# The landed documents read back stated as DuckDB SQL.
 LAND_SNAPSHOTS_SQL = """
 SELECT feed_timestamp, file_name AS source_file, CAST(len(entity) AS INTEGER) AS entity_count
 FROM (SELECT *, TRY_CAST(header.timestamp AS BIGINT) AS feed_timestamp,

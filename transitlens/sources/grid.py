@@ -19,7 +19,7 @@ def archive_rows(files: DataFrame) -> DataFrame:
         ok.alias("is_json"), F.when(ok, F.col("body")).alias("payload"))
 
 
-# Reference statement of the archive rows over grid_demand_files (DuckDB).
+# The archive rows over grid_demand_files stated as DuckDB SQL.
 ARCHIVE_GRID_DEMAND_SQL = """
 SELECT file_name,
        try_strptime(regexp_extract(file_name, '([0-9]{8}_[0-9]{6})', 1), '%Y%m%d_%H%M%S')
