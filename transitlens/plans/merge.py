@@ -51,10 +51,11 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
     if path_exists(spark, target):
         current = spark.read.schema(updates.schema).parquet(target).where(
             F.col("feed_date").isin(dates))
-        merged = reduce_reports(current.select(*updates.columns).unionByName(updates))
+        # materialized so the write below never reads the partitions it replaces
+        merged = materialize(reduce_reports(current.select(*updates.columns)
+                                            .unionByName(updates)))
     else:
         merged = updates
-    merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("feed_date").parquet(target))
     return read_merged(spark, target)
