@@ -85,3 +85,24 @@ def test_stream_windows_equal_batch(spark, sf001, scratch, report_stream):
         F.count(F.lit(1)).alias("reports"), F.count("vehicle_id").alias("vehicle_count"))
     got = spark.read.parquet(out).select("window_start", "reports", "vehicle_count")
     assert _bag(got) == _bag(want)
+
+
+def test_stream_of_json_documents(spark, sf001, scratch):
+    docs = tables.landed_documents(spark, sf001).collect()
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    import os
+    os.makedirs(landing)
+    half = len(docs) // 2
+    for batch in (docs[:half], docs[half:], []):
+        for i, d in enumerate(batch):
+            name = d["file_name"].replace("/", "_")
+            with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as f:
+                f.write(d["body"])
+        q = SJ.stream_reports(SJ.snapshot_stream(spark, landing, "json"), out, ckpt)
+        q.awaitTermination()
+        assert q.exception() is None
+    from transitlens.sources.snapshots import parse_snapshot_documents
+    want = flatten_reports(parse_snapshot_documents(
+        tables.landed_documents(spark, sf001).select("file_name", "body")))
+    got = spark.read.parquet(out).drop("file_name")
+    assert _bag(got) == _bag(want)

@@ -45,7 +45,7 @@ def snapshot_stream(spark: SparkSession, landing: str, file_format: str = "parqu
         return r.schema(SNAPSHOT_TABLE).parquet(landing)
     if file_format == "json":
         df = (r.schema(SNAPSHOT_DOCUMENT).option("multiLine", True)
-              .option("recursiveFileLookup", True).json(landing))
+              .option("mode", "DROPMALFORMED").option("recursiveFileLookup", True).json(landing))
         return df.select(F.col("_metadata.file_path").alias("file_name"), "header", "entity")
     raise ValueError(f"unknown file format {file_format!r}")
 
