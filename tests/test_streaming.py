@@ -106,3 +106,13 @@ def test_stream_of_json_documents(spark, sf001, scratch):
         tables.landed_documents(spark, sf001).select("file_name", "body")))
     got = spark.read.parquet(out).drop("file_name")
     assert _bag(got) == _bag(want)
+
+
+def test_rollups_of_stream_state_equal_batch_tables(spark, sf001, scratch, report_stream):
+    out = f"{scratch}/out"
+    _run_in_chunks(spark, sf001, scratch, lambda landing, ckpt: SJ.stream_density(
+        report_stream(landing), out, ckpt))
+    rolled = SJ.rollups_from_density_state(spark.read.parquet(out))
+    for name in ("traffic_bottlenecks", "fleet_density_hourly", "density_grid"):
+        want = getattr(jobs, name)(spark, sf001)
+        assert _bag(rolled[name].select(*want.columns)) == _bag(want), name

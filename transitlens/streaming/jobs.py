@@ -174,3 +174,26 @@ def stream_vehicle_sessions(reports_stream: DataFrame, output: str, checkpoint:
                      F.size("_fixes").cast("bigint").alias("fixes"))
     return start_query(out.writeStream.outputMode("complete")
                   .foreachBatch(_replace_each_trigger(output)), trigger, checkpoint)
+
+
+def rollups_from_density_state(state: DataFrame) -> dict[str, DataFrame]:
+    """traffic_bottlenecks, fleet_density_hourly and density_grid rolled up
+    from the running cell-hour state (the output table of ``stream_density``).
+
+    The state is small (cells x 25 hours), so these are cheap batch reads of
+    it, and they equal the batch tables over every report seen so far.
+    """
+    from transitlens.operators.aggregates import CELL
+
+    by_cell = state.groupBy(*CELL).agg(
+        F.sum("speed_sum_cents").alias("s"), F.sum("speed_count").alias("n"),
+        F.sum("vehicle_count").alias("vehicle_count"))
+    bottlenecks = by_cell.select(
+        *CELL, exact_mean_2dp(F.coalesce("s", F.lit(0)), F.col("n")).alias("avg_speed_kmh"),
+        "vehicle_count")
+    hourly = state.groupBy("hour_of_day").agg(
+        F.sum("vehicle_count").alias("total_active_vehicles"))
+    grid = S.normalize_grid(state.select(
+        *S.CELL_HOUR, "report_count", F.col("vehicle_count").alias("density")))
+    return {"traffic_bottlenecks": bottlenecks, "fleet_density_hourly": hourly,
+            "density_grid": grid}
