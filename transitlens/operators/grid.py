@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.columns import file_stamp_time, utc_hour_start
+from transitlens.sources.snapshots import is_json_object, strip_bom
 
 # English month abbreviations, in calendar order, as used in reading times.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
@@ -15,17 +16,6 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
 GRID_DOCUMENT = "ok boolean, points array<struct<time: string, area: string, mw: string>>"
 
 
-def strip_bom(body: Column) -> Column:
-    """Text without a leading byte-order mark."""
-    return F.regexp_replace(body, "^\ufeff", "")
-
-
-def is_json_object(body: Column) -> Column:
-    """True when the text is one complete JSON object."""
-    v = F.try_parse_json(body)
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def reading_time(text: Column) -> Column:
     """'DD-Mon-YYYY HH:MM:SS' as a UTC timestamp; null when unparsable."""
     pat = r"^(\d{2})-([A-Za-z]{3})-(\d{4}) (\d{2}):(\d{2}):(\d{2})$"
