@@ -2,6 +2,7 @@
 
 from transitlens.functions.columns import (
     cell,
+    descending,
     epoch_to_timestamp,
     exact_mean_2dp,
     file_stamp_time,
@@ -16,6 +17,6 @@ from transitlens.functions.columns import (
 )
 
 __all__ = [
-    "cell", "cents", "epoch_to_timestamp", "exact_mean_2dp", "file_stamp_time", "folder_of",
+    "cell", "cents", "descending", "epoch_to_timestamp", "exact_mean_2dp", "file_stamp_time", "folder_of",
     "haversine_m", "hour_of_day", "integer_text", "speed_kmh", "utc_date", "utc_hour_start",
 ]

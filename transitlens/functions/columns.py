@@ -55,12 +55,19 @@ def utc_date(ts: str | Column) -> Column:
 def utc_hour_start(epoch_s: str | Column) -> Column:
     """Epoch seconds truncated to the UTC hour, as a timestamp."""
     s = _col(epoch_s)
-    return epoch_to_timestamp(s - F.pmod(s, F.lit(3600)))
+    return epoch_to_timestamp(F.try_subtract(s, F.pmod(s, F.lit(3600))))
+
+
+# Speeds at or beyond this many km/h are not summed as exact hundredths (they
+# cannot be garbage-free readings, and their hundredths would not be exact).
+MAX_EXACT_KMH = 1e13
 
 
 def cents(kmh: str | Column) -> Column:
-    """A 2-decimal speed as an exact integer number of hundredths."""
-    return F.round(_col(kmh) * F.lit(100)).cast("bigint")
+    """A 2-decimal speed as an exact integer number of hundredths; null for
+    NaN, infinite or absurdly large values."""
+    x = _col(kmh)
+    return F.when(F.abs(x) < MAX_EXACT_KMH, F.round(x * F.lit(100)).try_cast("bigint"))
 
 
 def exact_mean_2dp(sum_cents: Column, n: Column) -> Column:
@@ -70,10 +77,12 @@ def exact_mean_2dp(sum_cents: Column, n: Column) -> Column:
     Integer arithmetic makes the result independent of partitioning, unlike a
     floating-point average whose last bit depends on summation order.
     """
+    # guarded so that doubling the sum cannot overflow; larger sums give null
+    safe = sum_cents.between(-(2 ** 61), 2 ** 61)
     num = F.abs(sum_cents) * 2 + n
     den = n * 2
     quotient = (num - F.pmod(num, den)) / den
-    return F.when(n > 0, F.signum(sum_cents) * quotient / F.lit(100.0))
+    return F.when((n > 0) & safe, F.signum(sum_cents) * quotient / F.lit(100.0))
 
 
 def file_stamp_time(file_name: str | Column) -> Column:
@@ -104,3 +113,9 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def descending(c: str | Column) -> Column:
+    """An integer sort key that orders ``c`` descending without overflow
+    (``~x`` is ``-x - 1``, defined for every 64-bit value)."""
+    return F.bitwise_not(_col(c))

@@ -23,26 +23,29 @@ def speed_cents_sum() -> Column:
     return F.sum(cents("speed_kmh"))
 
 
-def exact_avg_speed(alias: str = "avg_speed_kmh") -> tuple[Column, Column, Column]:
+def exact_avg_speed(alias: str = "avg_speed_kmh") -> tuple[Column, ...]:
     """Aggregates for an exact mean speed; combine with ``finish_avg_speed``.
 
-    Non-finite speeds cannot be held as integers, so they are summed
-    separately as doubles and, when present, decide the mean as they would in
-    a floating-point average.
+    Speeds are summed as integer hundredths.  A group holding a value that
+    cannot be summed exactly (NaN, infinite, absurdly large) falls back to
+    the floating-point mean, where NaN and infinities propagate as usual.
     """
-    finite = F.col("speed_kmh").isNotNull() & ~F.isnan("speed_kmh") & \
-        (F.abs("speed_kmh") != F.lit(float("inf")))
     return (
-        F.sum(F.when(finite, cents("speed_kmh"))).alias(f"_{alias}_cents"),
+        F.try_sum(cents("speed_kmh")).alias(f"_{alias}_cents"),
         F.count("speed_kmh").alias(f"_{alias}_n"),
-        F.sum(F.when(~finite, F.col("speed_kmh"))).alias(f"_{alias}_odd"),
+        F.count(cents("speed_kmh")).alias(f"_{alias}_exact_n"),
+        F.sum("speed_kmh").alias(f"_{alias}_double"),
     )
 
 
 def finish_avg_speed(alias: str = "avg_speed_kmh") -> Column:
-    s, n, odd = F.col(f"_{alias}_cents"), F.col(f"_{alias}_n"), F.col(f"_{alias}_odd")
-    exact = exact_mean_2dp(F.coalesce(s, F.lit(0)), n)
-    return F.when(odd.isNotNull(), odd).otherwise(exact).alias(alias)
+    s, n = F.col(f"_{alias}_cents"), F.col(f"_{alias}_n")
+    exact_n, dsum = F.col(f"_{alias}_exact_n"), F.col(f"_{alias}_double")
+    exact = exact_mean_2dp(s, n)
+    fallback = F.round(dsum / n, 2)
+    return (F.when(n == 0, F.lit(None).cast("double"))
+            .when((exact_n == n) & exact.isNotNull(), exact)
+            .otherwise(fallback).alias(alias))
 
 
 def _drop_private(df: DataFrame) -> DataFrame:
@@ -60,8 +63,9 @@ def bottlenecks_from_grid(grid: DataFrame) -> DataFrame:
     exact speed aggregates (see ``exact_avg_speed``)."""
     a = "avg_speed_kmh"
     g = grid.groupBy(*CELL).agg(
-        F.sum(f"_{a}_cents").alias(f"_{a}_cents"), F.sum(f"_{a}_n").alias(f"_{a}_n"),
-        F.sum(f"_{a}_odd").alias(f"_{a}_odd"), F.sum("density").alias("vehicle_count"))
+        F.try_sum(f"_{a}_cents").alias(f"_{a}_cents"), F.sum(f"_{a}_n").alias(f"_{a}_n"),
+        F.sum(f"_{a}_exact_n").alias(f"_{a}_exact_n"), F.sum(f"_{a}_double").alias(f"_{a}_double"),
+        F.sum("density").alias("vehicle_count"))
     return g.select(*CELL, finish_avg_speed(), "vehicle_count")
 
 

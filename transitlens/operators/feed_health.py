@@ -27,17 +27,17 @@ def feed_latency(snapshots: DataFrame, stale_after_s: int = 300) -> DataFrame:
     """Per snapshot: landing delay, header age and staleness of its reports."""
     ft = _feed_ts()
     vts = F.transform("entity", lambda e: e["vehicle"]["timestamp"].try_cast("bigint"))
-    stale = F.size(F.filter(vts, lambda t: t < ft - stale_after_s))
+    stale = F.size(F.filter(vts, lambda t: t < F.try_subtract(ft, F.lit(stale_after_s))))
     oldest = F.array_min(vts)
     poll = file_stamp_time("file_name")
     return snapshots.select(
         "file_name", poll.alias("poll_time"), ft.alias("feed_timestamp"),
         _seconds_between(F.col("landed_at"), poll).alias("landing_delay_s"),
-        (F.unix_seconds(poll) - ft).alias("header_age_s"),
+        F.try_subtract(F.unix_seconds(poll), ft).alias("header_age_s"),
         F.when(F.col("entity").isNotNull(), F.size("entity")).alias("entity_count"),
         F.when(ft.isNull(), F.lit(0)).otherwise(F.coalesce(stale, F.lit(0)))
         .cast("bigint").alias("stale_reports"),
-        (ft - oldest).alias("max_report_age_s"),
+        F.try_subtract(ft, oldest).alias("max_report_age_s"),
     )
 
 

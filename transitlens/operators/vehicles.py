@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlens.functions.columns import cell, epoch_to_timestamp, haversine_m, utc_date
+from transitlens.functions.columns import (
+    cell, descending, epoch_to_timestamp, haversine_m, utc_date)
 from transitlens.functions.labels import label_key
 from transitlens.operators.runs import islands
 from transitlens.schemas import REPORT_COLUMNS
@@ -47,8 +48,8 @@ LATEST_COLUMNS = ["vehicle_id", "vehicle_timestamp", "vehicle_datetime", "latitu
 def latest_order() -> list[Column]:
     """Ascending key whose minimum is the latest report: greatest vehicle time,
     then greatest feed time (nulls last), then smallest entity id."""
-    return [-F.col("vehicle_timestamp"), F.col("feed_timestamp").isNull(),
-            -F.col("feed_timestamp"), F.col("entity_id").isNull(), F.col("entity_id")]
+    return [descending("vehicle_timestamp"), F.col("feed_timestamp").isNull(),
+            descending("feed_timestamp"), F.col("entity_id").isNull(), F.col("entity_id")]
 
 
 def vehicle_latest_position(reports: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def track_pairs(points: DataFrame) -> DataFrame:
         F.col("first.lat").alias("to_lat"), F.col("first.lon").alias("to_lon"))
     pairs = within.unionByName(across)
     dist = haversine_m(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
-    dt = F.col("to_ts") - F.col("from_ts")
+    dt = F.try_subtract(F.col("to_ts"), F.col("from_ts"))
     return pairs.select(
         "vehicle_id", "from_ts", "to_ts", dt.alias("dt_s"), dist.alias("distance_m"),
         (dist / dt * 3.6).alias("implied_speed_kmh"),
@@ -145,7 +146,7 @@ def dwell_sessions(reports: DataFrame, max_gap_s: int = 1800, cell_digits: int =
     def continues(prev, cur):
         return (prev("still") & cur("still") & (prev("cluster_lat") == cur("cluster_lat"))
                 & (prev("cluster_lon") == cur("cluster_lon"))
-                & ((cur("ts") - prev("ts")) <= max_gap_s))
+                & (F.try_subtract(cur("ts"), prev("ts")) <= max_gap_s))
 
     runs = islands(p, ["vehicle_id"], ["ts"], F.floor(F.col("ts") / 86400), continues)
     dwells = runs.where(F.col("first.still") & (F.col("n") >= 2))
@@ -153,7 +154,7 @@ def dwell_sessions(reports: DataFrame, max_gap_s: int = 1800, cell_digits: int =
         "vehicle_id", F.col("first.cluster_lat").alias("cluster_lat"),
         F.col("first.cluster_lon").alias("cluster_lon"),
         F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"),
-        F.col("n").alias("points"), (F.col("last.ts") - F.col("first.ts")).alias("duration_s"))
+        F.col("n").alias("points"), F.try_subtract(F.col("last.ts"), F.col("first.ts")).alias("duration_s"))
 
 
 def dwell_by_cell(dwells: DataFrame) -> DataFrame:
@@ -268,7 +269,7 @@ def stuck_trackers(reports: DataFrame, min_snapshots: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("snapshots"), F.min("feed_timestamp").alias("first_feed"),
         F.max("feed_timestamp").alias("last_feed"))
     return g.where(F.col("snapshots") >= min_snapshots).select(
-        "*", (F.col("last_feed") - F.col("vehicle_timestamp")).alias("max_age_s"))
+        "*", F.try_subtract(F.col("last_feed"), F.col("vehicle_timestamp")).alias("max_age_s"))
 
 
 # -- the same results stated as DuckDB SQL over the vehicle_snapshots table --

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.functions.columns import utc_date
+from transitlens.functions.columns import descending, utc_date
 from transitlens.operators.reports import flatten_reports
 from transitlens.schemas import REPORT_COLUMNS
 from transitlens.session import materialize
@@ -75,7 +75,8 @@ def _label_order(latest: str) -> F.Column:
     """Ascending key whose minimum is the label to keep: greatest vehicle
     time, then greatest feed time, then smallest label."""
     c = F.col(latest)
-    return F.struct(c["vts"].isNull(), -c["vts"], c["ft"].isNull(), -c["ft"], c["label"])
+    return F.struct(c["vts"].isNull(), descending(c["vts"]), c["ft"].isNull(),
+                    descending(c["ft"]), c["label"])
 
 
 def registry_state(reports: DataFrame) -> DataFrame:
