@@ -118,3 +118,15 @@ def test_transform_command_line(spark, sf001, scratch):
     from transitlens.plans.transform import main
     main([f"{sf001}/vehicle_snapshots.parquet", f"{scratch}/cli", "--mode", "overwrite"])
     assert spark.read.parquet(f"{scratch}/cli/fleet_density_hourly").count() > 0
+
+
+def test_transform_removes_only_its_own_staging(spark, sf001, scratch):
+    import glob
+
+    from transitlens.session import remove_work_dir, shared_dir
+    base = shared_dir(spark)
+    before = set(glob.glob(f"{base}/transform-*"))
+    run_transform(spark, f"{sf001}/vehicle_snapshots.parquet", Target(path=f"{scratch}/o"))
+    assert set(glob.glob(f"{base}/transform-*")) == before
+    with pytest.raises(ValueError):
+        remove_work_dir(spark, scratch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transitlens.functions.columns import descending, utc_date
 from transitlens.operators.reports import flatten_reports
 from transitlens.schemas import REPORT_COLUMNS
-from transitlens.session import materialize
+from transitlens.session import materialize, release
 from transitlens.sinks.files import MAX_RECORDS_PER_FILE, path_exists
 
 REPORT_KEY = ["feed_timestamp", "entity_id"]
@@ -48,16 +48,18 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
      .partitionBy("file_name").parquet(rejects))
     updates = materialize(reduce_reports(rows.where(keyed)))
     dates = [r[0] for r in updates.select("feed_date").distinct().collect()]
+    merged = updates
     if path_exists(spark, target):
         current = spark.read.schema(updates.schema).parquet(target).where(
             F.col("feed_date").isin(dates))
         # materialized so the write below never reads the partitions it replaces
         merged = materialize(reduce_reports(current.select(*updates.columns)
                                             .unionByName(updates)))
-    else:
-        merged = updates
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("feed_date").parquet(target))
+    release(updates)
+    if merged is not updates:
+        release(merged)
     return read_merged(spark, target)
 
 
@@ -126,6 +128,7 @@ def merge_registry(spark: SparkSession, reports: DataFrame, target: str) -> Data
         merged = batch
     merged = materialize(merged)
     merged.write.mode("overwrite").parquet(target)
+    release(merged)
     return registry_view(spark.read.schema(merged.schema).parquet(target))
 
 

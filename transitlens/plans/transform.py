@@ -19,7 +19,7 @@ from transitlens.operators import aggregates as A
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
 from transitlens.schemas import SCORED_COLUMNS, SNAPSHOT_DOCUMENT, SNAPSHOT_TABLE
-from transitlens.session import materialize, work_dir
+from transitlens.session import materialize, release, remove_work_dir, work_dir
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,8 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
     log.info("reports: %d", n_reports)
     binned = spark.read.parquet(staging)
 
-    grid = S.normalize_grid(materialize(S.cell_hour_counts(binned, A.exact_avg_speed())))
+    grid_counts = materialize(S.cell_hour_counts(binned, A.exact_avg_speed()), "transform-grid")
+    grid = S.normalize_grid(grid_counts)
     scored = S.attach_density(binned, grid, params).select(
         *SCORED_COLUMNS[:-1], S.ev_viability(params).alias("ev_viability_prob"))
     results = {
@@ -90,10 +91,14 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
         "fleet_density_hourly": A.hourly_from_grid(grid),
     }
     counts = []
-    for name in RESULT_TABLES:
-        n = _write_counted(results[name], name, target, mode)
-        log.info("%s: %d rows written", name, n)
-        counts.append((name, n))
+    try:
+        for name in RESULT_TABLES:
+            n = _write_counted(results[name], name, target, mode)
+            log.info("%s: %d rows written", name, n)
+            counts.append((name, n))
+    finally:
+        release(grid_counts)
+        remove_work_dir(spark, staging)
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 

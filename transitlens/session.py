@@ -47,9 +47,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
+    _MADE_HERE.add(path)
     return path
 
 
+_MADE_HERE: set[str] = set()
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` handed out in this process.
+
+    Only such folders are removed; any other path is left alone."""
+    if path not in _MADE_HERE:
+        raise ValueError(f"not a work folder made by this process: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
+
+
+def source_folder(df: DataFrame) -> str | None:
+    """The work folder a materialized table was read from, if any."""
+    return getattr(df, "_work_folder", None)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and
     return that table, cutting the lineage.
@@ -60,7 +81,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out._work_folder = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Delete the folder behind a table from ``materialize`` once nothing
+    will read it again."""
+    folder = source_folder(df)
+    if folder:
+        remove_work_dir(df.sparkSession, folder)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int, cheap: bool = False) -> DataFrame:

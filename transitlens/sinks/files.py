@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.functions.columns import integer_text
-from transitlens.session import materialize
+from transitlens.session import materialize, release
 
 DOCUMENT_COLUMN = "document"
 
@@ -120,6 +120,7 @@ def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[
         merged = reduce(updates)
     merged = materialize(merged)
     merged.write.mode("overwrite").parquet(target)
+    release(merged)
     return spark.read.schema(merged.schema).parquet(target)
 
 
