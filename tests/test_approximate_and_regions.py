@@ -168,3 +168,25 @@ def test_explode_keeps_every_entity(spark, sf001):
     total = snaps.select(F.sum(F.coalesce(F.size("entity"), F.lit(0)))).first()[0]
     assert jobs.explode_entities(spark, sf001).count() == total == jobs.flatten_reports(
         spark, sf001).count()
+
+
+def test_dwell_hours_split_over_clock_hours(spark):
+    # dwells invented for the test: one inside an hour, one across two hours,
+    # one across midnight, and a second vehicle in the same cell
+    rows = [("A", 53.0, -6.0, 3600 * 5 + 100, 3600 * 5 + 400),
+            ("A", 53.0, -6.0, 3600 * 7 + 3000, 3600 * 8 + 600),
+            ("B", 53.0, -6.0, 3600 * 7 + 3500, 3600 * 7 + 3550),
+            ("C", 52.0, -7.0, 86400 - 100, 86400 + 200)]
+    df = spark.createDataFrame(rows, "vehicle_id string, cluster_lat double, cluster_lon double, "
+                                     "start_ts long, end_ts long")
+    got = {(r[0], r[1], r[2]): (r[3], r[4]) for r in V.dwell_hours_by_cell(df).collect()}
+    assert got == {(53.0, -6.0, 5): (300, 1), (53.0, -6.0, 7): (650, 2),
+                   (53.0, -6.0, 8): (600, 1), (52.0, -7.0, 23): (100, 1),
+                   (52.0, -7.0, 0): (200, 1)}
+
+
+def test_dwell_hours_total_equals_dwell_durations(spark, sf01):
+    dwells = jobs.dwell_sessions(spark, sf01)
+    total = dwells.agg(F.sum("duration_s")).first()[0] or 0
+    hours = V.dwell_hours_by_cell(dwells).agg(F.sum("dwell_seconds")).first()[0] or 0
+    assert total == hours

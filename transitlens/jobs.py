@@ -185,6 +185,10 @@ def dwell_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.dwell_by_cell(dwell_sessions(spark, tables_dir))
 
 
+def dwell_hours_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.dwell_hours_by_cell(dwell_sessions(spark, tables_dir))
+
+
 def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.speed_outliers(flat_reports(spark, tables_dir))
 

@@ -164,6 +164,30 @@ def dwell_by_cell(dwells: DataFrame) -> DataFrame:
         F.sum("duration_s").alias("total_dwell_s"), F.max("duration_s").alias("max_dwell_s"))
 
 
+def dwell_hours_by_cell(dwells: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Standing time per map cell and hour of day: each dwell's seconds are
+    split over the clock hours (in zone ``tz``) they overlap, so the table
+    shows when in the day a place offers charging time.
+
+    Each dwell expands to the hours it spans, which is bounded by its own
+    length, not by the data; the sums then combine map-side.
+    """
+    from transitlens.functions.columns import hour_of_day
+
+    hours = F.sequence(F.col("start_ts") - F.pmod(F.col("start_ts"), F.lit(3600)),
+                       F.col("end_ts"), F.lit(3600))
+    parts = dwells.select("vehicle_id", "cluster_lat", "cluster_lon", "start_ts", "end_ts",
+                          F.explode(hours).alias("h"))
+    overlap = (F.least(F.col("end_ts"), F.col("h") + 3600)
+               - F.greatest(F.col("start_ts"), F.col("h")))
+    parts = parts.select("vehicle_id", "cluster_lat", "cluster_lon",
+                         hour_of_day(F.timestamp_seconds("h"), tz).alias("hour_of_day"),
+                         overlap.alias("seconds")).where(F.col("seconds") > 0)
+    return parts.groupBy("cluster_lat", "cluster_lon", "hour_of_day").agg(
+        F.sum("seconds").alias("dwell_seconds"),
+        F.count_distinct("vehicle_id").alias("vehicles"))
+
+
 def speed_outliers(reports: DataFrame, max_kmh: float = 150.0) -> DataFrame:
     """Per vehicle with at least one negative or impossibly high speed."""
     g = reports.where(F.col("speed_kmh").isNotNull()).groupBy("vehicle_id").agg(
@@ -433,3 +457,13 @@ FROM (SELECT file_name, e.id AS entity_id, e.vehicle.vehicle.id AS vehicle_id
 WHERE vehicle_id IS NOT NULL
 GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+DWELL_HOURS_BY_CELL_SQL = _on_flat(f""", {_DWELLS.strip()},
+parts AS (SELECT vehicle_id, cluster_lat, cluster_lon, start_ts, end_ts,
+                 unnest(generate_series(start_ts - start_ts % 3600, end_ts, 3600)) AS h
+          FROM dwells),
+cut AS (SELECT *, least(end_ts, h + 3600) - greatest(start_ts, h) AS seconds FROM parts)
+SELECT cluster_lat, cluster_lon, CAST(hour(make_timestamp(h * 1000000)) AS INTEGER)
+         AS hour_of_day,
+       sum(seconds) AS dwell_seconds, count(DISTINCT vehicle_id) AS vehicles
+FROM cut WHERE seconds > 0 GROUP BY 1, 2, 3""")
