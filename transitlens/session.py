@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders handed out by work_dir in this process: the only ones ever removed.
+_MADE_HERE: set[str] = set()
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -51,9 +54,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-_MADE_HERE: set[str] = set()
-
-
 def remove_work_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``work_dir`` handed out in this process.
 
