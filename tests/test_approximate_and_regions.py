@@ -190,3 +190,19 @@ def test_dwell_hours_total_equals_dwell_durations(spark, sf01):
     total = dwells.agg(F.sum("duration_s")).first()[0] or 0
     hours = V.dwell_hours_by_cell(dwells).agg(F.sum("dwell_seconds")).first()[0] or 0
     assert total == hours
+
+
+def test_site_clusters_default_uses_top_cells(spark, sf01):
+    scored = jobs.score_reports(spark, sf01)
+    sites = RG.site_clusters(scored, k=5).collect()
+    cells = scored.where("cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL "
+                         "AND cluster_lat <> 0 AND cluster_lon <> 0").groupBy(
+        "cluster_lat", "cluster_lon").agg(F.max("ev_viability_prob").alias("m"))
+    n_cells = cells.count()
+    assert len(sites) == 5
+    used = sum(s["cells"] for s in sites)
+    assert 0.05 * n_cells <= used <= 0.2 * n_cells
+    box = cells.agg(F.min("cluster_lat"), F.max("cluster_lat"), F.min("cluster_lon"),
+                    F.max("cluster_lon")).first()
+    for s in sites:
+        assert box[0] <= s["center_lat"] <= box[1] and box[2] <= s["center_lon"] <= box[3]
