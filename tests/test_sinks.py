@@ -130,3 +130,14 @@ def test_transform_removes_only_its_own_staging(spark, sf001, scratch):
     assert set(glob.glob(f"{base}/transform-*")) == before
     with pytest.raises(ValueError):
         remove_work_dir(spark, scratch)
+
+
+def test_transform_reads_landed_json_documents(spark, sf01, scratch):
+    from transitlens.sources.snapshots import parse_snapshot_documents
+    docs = tables.landed_documents(spark, sf01).withColumn("doc", F.monotonically_increasing_id())
+    landing = f"{scratch}/landing"
+    docs.select("doc", F.col("body").alias("value")).write.partitionBy("doc").text(landing)
+    counts = dict(run_transform(spark, landing, Target(path=f"{scratch}/out"),
+                                input_format="json").collect())
+    want = R.flatten_reports(parse_snapshot_documents(docs.select("file_name", "body"))).count()
+    assert counts["ev_viability_hubs"] == want > 0

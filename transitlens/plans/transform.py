@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from transitlens.operators import aggregates as A
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
-from transitlens.schemas import SCORED_COLUMNS, SNAPSHOT_DOCUMENT, SNAPSHOT_TABLE
+from transitlens.schemas import SCORED_COLUMNS, SNAPSHOT_TABLE
 from transitlens.session import materialize, release, remove_work_dir, work_dir
+from transitlens.sources.snapshots import read_snapshot_files
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +51,7 @@ def read_snapshots_input(spark: SparkSession, input_path: str, input_format: str
     if input_format == "parquet":
         return spark.read.schema(SNAPSHOT_TABLE).parquet(input_path)
     if input_format == "json":
-        return (spark.read.schema(SNAPSHOT_DOCUMENT).option("multiLine", True)
-                .option("recursiveFileLookup", True).json(input_path))
+        return read_snapshot_files(spark, input_path)
     raise ValueError(f"unknown input format {input_format!r}")
 
 
