@@ -29,42 +29,51 @@ from transitlens.session import work_dir
 # -- shared inputs ---------------------------------------------------------
 
 def flat_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened reports of the snapshot table (shared input of many jobs)."""
     return R.flatten_reports(tables.vehicle_snapshots(spark, tables_dir))
 
 
 def scored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored reports of the snapshot table (shared input of many jobs)."""
     return S.score_reports(flat_reports(spark, tables_dir))
 
 
 def binned_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports with trust, hour and cell, before density is attached."""
     return S.add_bins(flat_reports(spark, tables_dir))
 
 
 # -- reports and scores ----------------------------------------------------
 
 def flatten_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One typed report row per feed entity of every snapshot."""
     return flat_reports(spark, tables_dir)
 
 
 def score_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every report with trust, cell-hour density and EV viability (23 columns)."""
     return scored_reports(spark, tables_dir)
 
 
 def density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, vehicle reports and normalised density per cell and hour of day."""
     return S.density_grid(binned_reports(spark, tables_dir))
 
 
 # -- cell and hour summaries -----------------------------------------------
 
 def traffic_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact mean speed and vehicle reports per map cell, all hours pooled."""
     return A.traffic_bottlenecks(binned_reports(spark, tables_dir))
 
 
 def fleet_density_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle reports per hour of day, all dates pooled."""
     return A.fleet_density_hourly(binned_reports(spark, tables_dir))
 
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the reports and of each result table."""
     reports = flat_reports(spark, tables_dir)
     binned = S.add_bins(reports)
     return A.record_counts(reports, S.score_reports(reports), A.traffic_bottlenecks(binned),
@@ -72,207 +81,255 @@ def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def charging_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top cells by best viability, then peak density."""
     return A.charging_sites(scored_reports(spark, tables_dir))
 
 
 def speed_density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and exact mean speed per cell-hour density value."""
     return A.speed_density_curve(scored_reports(spark, tables_dir))
 
 
 def density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and exact speed sums per cell-hour, cell, hour and in total."""
     return A.density_rollup(binned_reports(spark, tables_dir))
 
 
 def cell_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and vehicle reports per cell and hour of day (no normalisation)."""
     return S.cell_hour_counts(binned_reports(spark, tables_dir))
 
 
 def peak_hour_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Densest hour of each cell and how many hours the cell is seen in."""
     return A.peak_hour_per_cell(cell_hour_counts(spark, tables_dir))
 
 
 def hourly_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The densest cells of each hour of day, ranked."""
     return A.hourly_top_cells(cell_hour_counts(spark, tables_dir))
 
 
 def slowest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The slowest well-observed cells, ranked by exact mean speed."""
     return A.slowest_cells(binned_reports(spark, tables_dir))
 
 
 def status_pivot_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports per hour of day split by vehicle status."""
     return A.status_pivot_hourly(binned_reports(spark, tables_dir))
 
 
 def distinct_vehicles_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicles and reports per cell and hour of day."""
     return A.distinct_vehicles_grid(binned_reports(spark, tables_dir))
 
 
 def density_by_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and density per cell and calendar hour (dates kept apart)."""
     return A.density_by_date_hour(binned_reports(spark, tables_dir))
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily data-quality counts and mean trust of the reports."""
     return A.quality_summary(binned_reports(spark, tables_dir))
 
 
 def trust_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and their share per trust score value."""
     return A.trust_distribution(binned_reports(spark, tables_dir))
 
 
 def route_hourly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, exact mean speed and distinct vehicles per route and hour."""
     return A.route_hourly_speed(binned_reports(spark, tables_dir))
 
 
 def speed_degradation_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of speed against cell-hour density."""
     return A.speed_degradation_fit(scored_reports(spark, tables_dir))
 
 
 # -- sketches --------------------------------------------------------------
 
 def approx_distinct_vehicles_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct vehicles per cell."""
     return X.approx_distinct_vehicles_cell(binned_reports(spark, tables_dir))
 
 
 def approx_daily_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct vehicles per UTC day."""
     return X.approx_daily_vehicles(flat_reports(spark, tables_dir))
 
 
 def approx_median_speed_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median speed per cell."""
     return X.approx_median_speed_cell(binned_reports(spark, tables_dir))
 
 
 def density_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of cell-hour density."""
     return X.density_percentiles(cell_hour_counts(spark, tables_dir))
 
 
 # -- spatial groupings -----------------------------------------------------
 
 def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy cells grouped into 8-connected regions."""
     return RG.hotspot_regions(traffic_bottlenecks(spark, tables_dir))
 
 
 def site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means centres of the most viable cells: candidate charging sites."""
     return RG.site_clusters(scored_reports(spark, tables_dir))
 
 
 # -- vehicles --------------------------------------------------------------
 
 def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One report per vehicle fix, the earliest feed copy kept."""
     return V.dedupe_reports(flat_reports(spark, tables_dir))
 
 
 def vehicle_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last known position, speed and trip of every vehicle."""
     return V.vehicle_latest_position(flat_reports(spark, tables_dir))
 
 
 def vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive fixes of each vehicle with distance and implied speed."""
     return V.vehicle_tracks(flat_reports(spark, tables_dir))
 
 
 def gps_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive fixes implying an impossible speed."""
     return V.gps_jumps(flat_reports(spark, tables_dir))
 
 
 def vehicle_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance per vehicle and UTC day, GPS jumps left out."""
     return V.vehicle_daily_distance(flat_reports(spark, tables_dir))
 
 
 def dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods a vehicle stood still in one cell."""
     return V.dwell_sessions(flat_reports(spark, tables_dir))
 
 
 def dwell_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dwells, vehicles and standing time per cell."""
     return V.dwell_by_cell(dwell_sessions(spark, tables_dir))
 
 
 def dwell_hours_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing seconds per cell and hour of day."""
     return V.dwell_hours_by_cell(dwell_sessions(spark, tables_dir))
 
 
 def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles reporting negative or impossibly high speeds."""
     return V.speed_outliers(flat_reports(spark, tables_dir))
 
 
 def vehicle_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and UTC day: reports, fixes, times, hours and routes."""
     return V.vehicle_daily_activity(flat_reports(spark, tables_dir))
 
 
 def daily_fleet_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct vehicles and reports per UTC day."""
     return V.daily_fleet_size(flat_reports(spark, tables_dir))
 
 
 def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles, trips and reports per route and service date."""
     return V.route_daily_service(flat_reports(spark, tables_dir))
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled start, route, vehicles and observed span per trip and date."""
     return V.trip_summary(flat_reports(spark, tables_dir))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tidied fleet labels used by more than one vehicle id."""
     return V.label_conflicts(flat_reports(spark, tables_dir))
 
 
 def duplicate_in_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles reported more than once in one snapshot file."""
     snaps = tables.vehicle_snapshots(spark, tables_dir)
     return V.duplicate_in_snapshot(R.flatten_reports(snaps, keep=["file_name"]))
 
 
 def stuck_trackers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixes repeated across many distinct feed snapshots."""
     return V.stuck_trackers(flat_reports(spark, tables_dir))
 
 
 # -- feed health -----------------------------------------------------------
 
 def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot: landing delay, header age and report staleness."""
     return H.feed_latency(tables.vehicle_snapshots(spark, tables_dir))
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot files that landed long after their poll."""
     return H.late_landings(tables.vehicle_snapshots(spark, tables_dir))
 
 
 def feed_stalls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of polls of one feed returning the same header timestamp."""
     return H.feed_stalls(tables.vehicle_snapshots(spark, tables_dir))
 
 
 def field_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each optional entity field is filled."""
     return H.field_presence(tables.vehicle_snapshots(spark, tables_dir))
 
 
 def feed_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed folder: snapshots, empty and repeated ones, reports, vehicles."""
     return H.feed_summary(tables.vehicle_snapshots(spark, tables_dir))
 
 
 # -- documents, payloads and grid demand -----------------------------------
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents parsed as snapshots: header timestamp and entity count."""
     docs = tables.landed_documents(spark, tables_dir)
     return SN.snapshot_overview(SN.parse_snapshot_documents(docs.select("file_name", "body")))
 
 
 def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and first failing check of every landed document."""
     return SN.validate_snapshots(tables.landed_documents(spark, tables_dir))
 
 
 def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report rows decoded from binary feed payloads, with error rows."""
     return FEED.decode_feed(tables.feed_messages(spark, tables_dir))
 
 
 def grid_demand_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One grid-demand reading per quarter-hour and area, latest capture wins."""
     return G.grid_demand_series(tables.grid_demand_files(spark, tables_dir))
 
 
 def grid_demand_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean national grid demand per UTC hour."""
     return G.grid_demand_hourly(grid_demand_series(spark, tables_dir))
 
 
 def fleet_grid_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet activity beside mean grid demand per UTC hour."""
     return G.fleet_grid_hourly(flat_reports(spark, tables_dir),
                                grid_demand_hourly(spark, tables_dir))
 
 
 def grid_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid-demand documents as archive rows with their capture time."""
     return GS.archive_rows(tables.grid_demand_files(spark, tables_dir))
 
 
@@ -281,6 +338,7 @@ def grid_archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # what it wrote, read back.
 
 def run_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch transform into fresh Parquet tables; rows written per table."""
     from transitlens.plans.transform import Target, run_transform as transform
     out = work_dir(spark, "transform-output")
     snapshots = f"{tables_dir.rstrip('/')}/vehicle_snapshots.parquet"
@@ -288,6 +346,7 @@ def run_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots landed twice as one document per feed timestamp, read back."""
     from transitlens.sinks.files import land_snapshots as land, read_landed
     out = work_dir(spark, "landed-snapshots")
     snaps = spark.read.parquet(f"{tables_dir.rstrip('/')}/vehicle_snapshots.parquet")
@@ -297,6 +356,7 @@ def land_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored reports written partitioned by start_date, read back."""
     from transitlens.schemas import SCORED
     from transitlens.sinks.files import read_partitioned, write_partitioned as write
     out = work_dir(spark, "scored-by-date")
@@ -305,6 +365,7 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A partitioned dataset published twice into an empty target, read back."""
     from transitlens.schemas import SCORED
     from transitlens.sinks.files import publish_dataset as publish, read_partitioned
     from transitlens.sinks.files import write_partitioned as write
@@ -317,6 +378,7 @@ def publish_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfill_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed documents backfilled into a date-partitioned reports table."""
     from transitlens.plans.backfill import backfill_reports as backfill
     target = work_dir(spark, "backfill-reports")
     quarantine = work_dir(spark, "backfill-quarantine")
@@ -324,6 +386,7 @@ def backfill_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports upserted by (feed timestamp, entity id) into an empty table."""
     from transitlens.plans.merge import merge_reports as merge
     target = work_dir(spark, "merged-reports")
     rejects = work_dir(spark, "merge-rejects")
@@ -331,6 +394,7 @@ def merge_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vehicle dimension built by upsert into an empty registry."""
     from transitlens.plans.merge import merge_registry
     target = work_dir(spark, "vehicle-registry")
     return merge_registry(spark, flat_reports(spark, tables_dir), target)
@@ -340,6 +404,7 @@ def vehicle_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Each step's own output over the whole snapshot table, for inspection.
 
 def explode_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feed entity with its snapshot's header timestamp text."""
     return R.explode_entities(tables.vehicle_snapshots(spark, tables_dir), keep=["file_name"])
 
 
@@ -351,48 +416,58 @@ def optional_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed and vehicle epoch seconds beside their UTC timestamps."""
     return flat_reports(spark, tables_dir).select(
         "entity_id", "feed_timestamp", "feed_datetime", "vehicle_timestamp", "vehicle_datetime")
 
 
 def speed_kmh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report speed in km/h."""
     return flat_reports(spark, tables_dir).select(
         "entity_id", "vehicle_id", "vehicle_timestamp", "speed_kmh")
 
 
 def trust_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report trust score with the values its penalties read."""
     return binned_reports(spark, tables_dir).select(
         "entity_id", "latitude", "longitude", "speed_kmh", "bearing", "trust_score")
 
 
 def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report hour of day of the vehicle time (UTC)."""
     return binned_reports(spark, tables_dir).select("entity_id", "vehicle_datetime",
                                                     "hour_of_day")
 
 
 def geo_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report map cell."""
     return binned_reports(spark, tables_dir).select("entity_id", "latitude", "longitude",
                                                     "cluster_lat", "cluster_lon")
 
 
 def cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report vehicle reports of its cell-hour."""
     return scored_reports(spark, tables_dir).select(
         "entity_id", "vehicle_id", "cluster_lat", "cluster_lon", "hour_of_day", "density")
 
 
 def max_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest cell-hour density of the batch."""
     from pyspark.sql import functions as F
     return cell_hour_counts(spark, tables_dir).agg(F.max("density").alias("max_density"))
 
 
 def normalized_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Density and normalised density per cell-hour."""
     return density_grid(spark, tables_dir).select(*S.CELL_HOUR, "density", "normalized_density")
 
 
 def ev_viability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-report viability with the two values it weighs."""
     return scored_reports(spark, tables_dir).select(
         "entity_id", "trust_score", "normalized_density", "ev_viability_prob")
 
 
 def viability_hubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-report viability table as the batch transform writes it."""
     return scored_reports(spark, tables_dir)
