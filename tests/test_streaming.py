@@ -116,3 +116,15 @@ def test_rollups_of_stream_state_equal_batch_tables(spark, sf001, scratch, repor
     for name in ("traffic_bottlenecks", "fleet_density_hourly", "density_grid"):
         want = getattr(jobs, name)(spark, sf001)
         assert _bag(rolled[name].select(*want.columns)) == _bag(want), name
+
+
+def test_stream_reports_on_a_processing_time_trigger(spark, sf001, scratch):
+    landing, out, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    tables.vehicle_snapshots(spark, sf001).write.parquet(landing)
+    q = SJ.stream_reports(SJ.snapshot_stream(spark, landing, max_files_per_trigger=1), out, ckpt,
+                          trigger="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(out).count() == jobs.flatten_reports(spark, sf001).count()
