@@ -68,3 +68,20 @@ def test_scan_reads_only_used_leaves(spark, sf001):
     plan = _plan(jobs.traffic_bottlenecks(spark, sf001))
     assert "gtfsRealtimeVersion" not in plan and "scheduleRelationship" not in plan
     assert "landed_at" not in plan.split("ReadSchema")[-1].split("\n")[0]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(-50_000, 50_000), min_size=1, max_size=40))
+def test_exact_mean_matches_decimal_half_up(spark, hundredths):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from transitlens.functions.columns import exact_mean_2dp
+    df = spark.createDataFrame([(h / 100,) for h in hundredths], "speed_kmh double")
+    got = df.agg(*A.exact_avg_speed()).select(A.finish_avg_speed()).first()[0]
+    mean = Decimal(sum(hundredths)) / Decimal(100 * len(hundredths))
+    want = float(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert got == want
+    direct = spark.range(1).select(
+        exact_mean_2dp(F.lit(sum(hundredths)).cast("bigint"),
+                       F.lit(len(hundredths)).cast("bigint"))).first()[0]
+    assert direct == want
