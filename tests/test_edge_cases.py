@@ -126,3 +126,24 @@ def test_speed_rounding_uses_decimal_text(spark):
     df = spark.createDataFrame([(1.005,), (0.0125 / 3.6,)], "s double")
     got = [r[0] for r in df.select(speed_kmh(F.col("s"))).collect()]
     assert got[0] == 3.62
+
+
+def test_hour_of_day_across_daylight_saving_change(spark):
+    from transitlens.functions.columns import hour_of_day
+    # 2025-03-30 01:00 UTC is when Irish clocks move from GMT to IST
+    df = spark.createDataFrame([(1743296399,), (1743296400,)], "s long")
+    got = [r[0] for r in df.orderBy("s").select(
+        hour_of_day(F.timestamp_seconds("s"), "Europe/Dublin")).collect()]
+    assert got == [0, 2]
+
+
+def test_late_landing_threshold_is_exclusive(spark):
+    from transitlens.operators.feed_health import late_landings
+    # file names and landing times invented for the test
+    rows = [("raw/op01/transit_vehicles_20250303_100000.json", "2025-03-03 11:00:00"),
+            ("raw/op01/transit_vehicles_20250303_100001.json", "2025-03-03 11:00:02"),
+            ("raw/op01/transit_vehicles_20250303_100002.json", "2025-03-03 10:30:00")]
+    df = spark.createDataFrame(rows, "file_name string, ts string").selectExpr(
+        "file_name", "CAST(ts AS TIMESTAMP) AS landed_at")
+    got = [(r["file_name"], r["delay_s"]) for r in late_landings(df).collect()]
+    assert got == [("raw/op01/transit_vehicles_20250303_100001.json", 3601)]
