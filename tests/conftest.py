@@ -1,9 +1,14 @@
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are converted in the process zone; compare them in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")

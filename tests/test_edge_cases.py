@@ -147,3 +147,22 @@ def test_late_landing_threshold_is_exclusive(spark):
         "file_name", "CAST(ts AS TIMESTAMP) AS landed_at")
     got = [(r["file_name"], r["delay_s"]) for r in late_landings(df).collect()]
     assert got == [("raw/op01/transit_vehicles_20250303_100001.json", 3601)]
+
+
+def test_scheduled_start_after_midnight_and_in_a_zone(spark):
+    import datetime
+
+    from transitlens.operators.vehicles import trip_summary
+    # trips invented for the test
+    ents = [ve("a", "V", trip="T1", start_date="20250302", start_time="24:30:00", ts=1741000000),
+            ve("b", "V", trip="T2", start_date="20250702", start_time="24:30:00", ts=1751500000),
+            ve("c", "V", trip="T3", start_date="20250230", start_time="08:00:00", ts=1741000000),
+            ve("d", "V", trip="T4", start_date="20250302", start_time="48:00:00", ts=1741000000)]
+    reports = reports_from_documents(spark, [("t.json", document(1751500000, ents))])
+    utc = {r["trip_id"]: r["scheduled_start"] for r in trip_summary(reports).collect()}
+    dublin = {r["trip_id"]: r["scheduled_start"]
+              for r in trip_summary(reports, tz="Europe/Dublin").collect()}
+    assert utc["T1"] == datetime.datetime(2025, 3, 3, 0, 30)
+    assert utc["T2"] == datetime.datetime(2025, 7, 3, 0, 30)
+    assert dublin["T2"] == datetime.datetime(2025, 7, 2, 23, 30)
+    assert utc["T3"] is None and utc["T4"] is None
