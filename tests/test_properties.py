@@ -85,3 +85,10 @@ def test_exact_mean_matches_decimal_half_up(spark, hundredths):
         exact_mean_2dp(F.lit(sum(hundredths)).cast("bigint"),
                        F.lit(len(hundredths)).cast("bigint"))).first()[0]
     assert direct == want
+
+
+def test_top_k_plans_limit_before_the_shuffle(spark, sf001):
+    per_hour = _plan(jobs.hourly_top_cells(spark, sf001))
+    assert "WindowGroupLimit" in per_hour and "Partial" in per_hour
+    overall = _plan(jobs.charging_sites(spark, sf001))
+    assert "TakeOrderedAndProject" in overall
