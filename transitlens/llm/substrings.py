@@ -119,14 +119,6 @@ def _ask_windows(parts: int, window: int):
     return ask
 
 
-def covered(starts: np.ndarray, window: int) -> np.ndarray:
-    """Mark the positions that a marked window start covers."""
-    steps = np.zeros(len(starts) + window, dtype=np.int32)
-    steps[: len(starts)] += starts
-    steps[window:] -= starts
-    return np.cumsum(steps)[:-1] > 0
-
-
 def _remove(window: int):
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         held, out = blocks.holders(replies), []
@@ -134,7 +126,7 @@ def _remove(window: int):
             found, hashes, document, whole = _windows(piece, window)
             ids = blocks.ids_of(piece)[document[: len(whole)]]
             earlier = whole & (blocks.look_up(hashing.window_hashes(hashes, window), held) < ids)
-            gone = covered(earlier, window) if len(whole) else np.zeros(len(hashes), bool)
+            gone = blocks.covered(earlier, window) if len(whole) else np.zeros(len(hashes), bool)
             n = len(piece)
             out.append(piece.drop_columns([blocks.BLOCK])
                        .append_column("n_words", pa.array(np.diff(found.first)))
