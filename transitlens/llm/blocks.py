@@ -63,18 +63,28 @@ def requests(block: int, parts: int, keys: np.ndarray, ids: np.ndarray) -> pa.Ta
     return pa.table({
         "block": pa.array(np.full(len(to), block), pa.int64()),
         "part": pa.array(to.astype(np.int64)),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
-        "ids": pa.array([ids[a:b].tobytes() for a, b in zip(at, ends)], pa.binary()),
+        "keys": pa.array([pack(keys[a:b]) for a, b in zip(at, ends)], pa.binary()),
+        "ids": pa.array([pack(ids[a:b]) for a, b in zip(at, ends)], pa.binary()),
     })
 
 
+def pack(values: np.ndarray) -> bytes:
+    """An array compressed for the shuffle, after its length in bytes."""
+    return values.nbytes.to_bytes(8, "little") + pa.Codec("zstd").compress(values.tobytes(), asbytes=True)
+
+
+def unpack(packed: bytes, dtype: np.dtype | type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    return np.frombuffer(pa.Codec("zstd").decompress(packed[8:], size) if size else b"", dtype=dtype)
+
+
 def _read(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
+    return np.concatenate([np.zeros(0, dtype), *(unpack(x, dtype) for x in column.to_pylist())])
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """For each request row, its keys that two or more documents hold."""
-    edges = np.r_[0, np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])]
+    edges = np.r_[0, np.cumsum([int.from_bytes(x[:8], "little") // 8 for x in table["keys"].to_pylist()])]
     keys = _read(table["keys"], np.uint64)
     distinct, first, last = first_holders(keys, _read(table["ids"], np.int64))
     at = np.searchsorted(distinct, keys)
@@ -82,8 +92,8 @@ def _answer(table: pa.Table) -> pa.Table:
     cut = [a + np.flatnonzero(shared[a:b]) for a, b in zip(edges, edges[1:])]
     return pa.table({
         BLOCK: table["block"],
-        "keys": pa.array([keys[x].tobytes() for x in cut], pa.binary()),
-        "ids": pa.array([first[x].tobytes() for x in cut], pa.binary()),
+        "keys": pa.array([pack(keys[x]) for x in cut], pa.binary()),
+        "ids": pa.array([pack(first[x]) for x in cut], pa.binary()),
     })
 
 

@@ -100,7 +100,7 @@ def _send_fragments(parts: int, window: int):
         ends = [*at[1:], len(rows)]
         block = table[blocks.BLOCK][0].as_py() if len(table) else 0
         return pa.table({"block": pa.array([block] * len(to), pa.int64()), "part": pa.array(to, pa.int64()),
-                         "fragments": pa.array([rows[a:b].tobytes() for a, b in zip(at, ends)], pa.binary())})
+                         "fragments": pa.array([blocks.pack(rows[a:b]) for a, b in zip(at, ends)], pa.binary())})
 
     return send
 
@@ -127,13 +127,13 @@ def repeated_windows(rows: np.ndarray, window: int) -> np.ndarray:
 
 def _transform(window: int):
     def transform(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(x, fragment_type(window)) for x in table["fragments"].to_pylist()]
+        sent = [blocks.unpack(x, fragment_type(window)) for x in table["fragments"].to_pylist()]
         edges = np.cumsum([0, *map(len, sent)])
         rows = np.concatenate(sent)
         found = repeated_windows(rows, window)
         cut = [a + np.flatnonzero(found[a:b]) for a, b in zip(edges, edges[1:])]
-        return pa.table({blocks.BLOCK: table["block"], "keys": pa.array([rows["key"][x].tobytes() for x in cut], pa.binary()),
-                         "ids": pa.array([found[x].tobytes() for x in cut], pa.binary())})
+        return pa.table({blocks.BLOCK: table["block"], "keys": pa.array([blocks.pack(rows["key"][x]) for x in cut], pa.binary()),
+                         "ids": pa.array([blocks.pack(found[x]) for x in cut], pa.binary())})
 
     return transform
 
