@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text bytes per block.  A Python task holds one block and its fingerprints.
@@ -31,7 +31,12 @@ def in_blocks(docs: DataFrame, text: str = "text") -> tuple[DataFrame, int]:
     """Documents with their block number, and how many blocks there are."""
     size = docs.agg(F.sum(F.octet_length(text).cast("double"))).first()[0] or 0
     n = int(size // BLOCK_BYTES) + 1
-    return docs.withColumn(BLOCK, F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(n))), n
+    return docs.withColumn(BLOCK, number("doc_id", n)), n
+
+
+def number(doc_id: str, n: int) -> Column:
+    """The block, of ``n``, that a document belongs to."""
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long"), F.lit(7)), F.lit(n))
 
 
 def ids_of(table: pa.Table) -> np.ndarray:
