@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch seconds that map to 0001-01-01 and 9999-12-31 23:59:59 UTC; values
-# outside cannot be represented as timestamps and give null.
-MIN_EPOCH_S = -62135596800
-MAX_EPOCH_S = 253402300799
+# Epoch seconds that a timestamp of 64-bit microseconds can hold.
+MAX_EPOCH_S = 2 ** 63 // 10 ** 6 - 1
+MIN_EPOCH_S = -MAX_EPOCH_S
 
 
 def _col(c: str | Column) -> Column:
@@ -41,15 +40,30 @@ def cell(c: str | Column, digits: int = 3) -> Column:
     return F.round(_col(c), digits)
 
 
+def _utc_wall(ts: str | Column) -> Column:
+    """A timestamp's UTC wall time, counted from the epoch so that neither the
+    session zone nor its clock changes matter."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(_col(ts)), epoch)
+
+
 def hour_of_day(ts: str | Column, tz: str = "UTC") -> Column:
     """Hour 0-23 of a timestamp as seen in zone ``tz``, whatever the session zone."""
-    wall = F.convert_timezone(None, F.lit(tz), _col(ts).cast("timestamp_ntz"))
-    return F.hour(wall)
+    return F.hour(F.convert_timezone(F.lit("UTC"), F.lit(tz), _utc_wall(ts)))
 
 
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz")).cast("date")
+    return _utc_wall(ts).cast("date")
+
+
+def is_complete_json(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
+
+    The parser stops after the first value, so the text must also parse inside
+    a list and as an object's member.  Objects that repeat a key are refused."""
+    inside = (F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce(F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull(), F.lit(False))
 
 
 def utc_hour_start(epoch_s: str | Column) -> Column:

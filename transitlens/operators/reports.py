@@ -4,36 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.functions.columns import epoch_to_timestamp, integer_text, speed_kmh
-from transitlens.schemas import REPORT_COLUMNS
+from transitlens.schemas import REPORT_COLUMNS, SNAPSHOT, SNAPSHOT_DOCUMENT
 
 
-def _field(schema: T.DataType, path: str) -> T.DataType | None:
-    """The type at a dotted path of a struct schema, or None if absent."""
-    current = schema
-    for part in path.split("."):
-        if isinstance(current, T.ArrayType):
-            current = current.elementType
-        if not isinstance(current, T.StructType) or part not in current.fieldNames():
-            return None
-        current = current[part].dataType
-    return current
+def declared_fields(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Snapshots with exactly the declared fields after the ``keep`` columns.
 
-
-def optional_field(df: DataFrame, path: str, dtype: T.DataType) -> Column:
-    """Read a dotted path if the schema has it, else a typed null.
-
-    Lets the flattening run over snapshot tables whose inferred schema lacks
-    optional feed fields (a feed that never sends speed or labels).
-    """
-    if _field(df.schema, path) is None:
-        return F.lit(None).cast(dtype)
-    c = F.col(path)
-    return c if isinstance(dtype, T.StringType) else c.try_cast(dtype)
+    Fields that a feed never sends become typed nulls.  Positions stay numbers
+    in tables stored that way and are text in all others."""
+    wanted = SNAPSHOT_DOCUMENT
+    if "entity" in snapshots.columns and snapshots.schema["entity"].dataType == SNAPSHOT["entity"].dataType:
+        wanted = SNAPSHOT
+    return snapshots.to(T.StructType([*(snapshots.schema[k] for k in keep), *wanted]))
 
 
 def explode_entities(snapshots: DataFrame, keep: Sequence[str] = (),
@@ -46,8 +33,8 @@ def explode_entities(snapshots: DataFrame, keep: Sequence[str] = (),
     gen = F.posexplode("entity").alias("entity_pos", "entity") if with_position \
         else F.explode("entity").alias("entity")
     cols = [F.col(k) for k in keep]
-    header_ts = optional_field(snapshots, "header.timestamp", T.StringType())
-    return snapshots.select(*cols, header_ts.alias("feed_timestamp_text"), gen)
+    return declared_fields(snapshots, keep).select(
+        *cols, F.col("header.timestamp").alias("feed_timestamp_text"), gen)
 
 
 def flatten_reports(snapshots: DataFrame, keep: Sequence[str] = (),
@@ -59,35 +46,28 @@ def flatten_reports(snapshots: DataFrame, keep: Sequence[str] = (),
     away from zero to 2 decimals.  Nothing is filtered.
     """
     e = explode_entities(snapshots, keep, with_position)
-    v = "entity.vehicle"
-
-    def text(path: str) -> Column:
-        return optional_field(e, path, T.StringType())
-
-    def num(path: str) -> Column:
-        return optional_field(e, path, T.DoubleType())
-
+    report, trip, position = (F.col(f"entity.vehicle{x}") for x in ("", ".trip", ".position"))
     feed_ts = integer_text("feed_timestamp_text")
-    veh_ts = integer_text(optional_field(e, f"{v}.timestamp", T.StringType()))
+    veh_ts = integer_text(report["timestamp"])
     extra = [F.col(k) for k in keep] + ([F.col("entity_pos")] if with_position else [])
     return e.select(
         *extra,
         feed_ts.alias("feed_timestamp"),
-        text("entity.id").alias("entity_id"),
-        text(f"{v}.trip.tripId").alias("trip_id"),
-        text(f"{v}.trip.routeId").alias("route_id"),
-        text(f"{v}.trip.startTime").alias("start_time_raw"),
-        text(f"{v}.trip.startDate").alias("start_date"),
-        num(f"{v}.position.latitude").alias("latitude"),
-        num(f"{v}.position.longitude").alias("longitude"),
-        num(f"{v}.position.bearing").alias("bearing"),
-        text(f"{v}.vehicle.id").alias("vehicle_id"),
-        text(f"{v}.vehicle.label").alias("vehicle_label"),
-        text(f"{v}.currentStatus").alias("current_status"),
+        F.col("entity.id").alias("entity_id"),
+        trip["tripId"].alias("trip_id"),
+        trip["routeId"].alias("route_id"),
+        trip["startTime"].alias("start_time_raw"),
+        trip["startDate"].alias("start_date"),
+        position["latitude"].try_cast("double").alias("latitude"),
+        position["longitude"].try_cast("double").alias("longitude"),
+        position["bearing"].try_cast("double").alias("bearing"),
+        report["vehicle"]["id"].alias("vehicle_id"),
+        report["vehicle"]["label"].alias("vehicle_label"),
+        report["currentStatus"].alias("current_status"),
         veh_ts.alias("vehicle_timestamp"),
         epoch_to_timestamp(veh_ts).alias("vehicle_datetime"),
         epoch_to_timestamp(feed_ts).alias("feed_datetime"),
-        speed_kmh(num(f"{v}.position.speed")).alias("speed_kmh"),
+        speed_kmh(position["speed"].try_cast("double")).alias("speed_kmh"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlens.functions.columns import file_stamp_time
+from transitlens.functions.columns import file_stamp_time, is_complete_json
 
 ARCHIVE_COLUMNS = ["file_name", "captured_at", "landed_at", "is_json", "payload"]
 
@@ -13,7 +13,7 @@ ARCHIVE_COLUMNS = ["file_name", "captured_at", "landed_at", "is_json", "payload"
 def archive_rows(files: DataFrame) -> DataFrame:
     """One archive row per document: capture time from the file-name stamp,
     whether the body is one complete JSON value, and the body when it is."""
-    ok = F.coalesce(F.try_parse_json(F.col("body")).isNotNull(), F.lit(False))
+    ok = is_complete_json(F.col("body"))
     return files.select(
         "file_name", file_stamp_time("file_name").alias("captured_at"), "landed_at",
         ok.alias("is_json"), F.when(ok, F.col("body")).alias("payload"))
