@@ -146,12 +146,27 @@ def _confirm(percent: int):
                 common = np.bincount(owner[at], minlength=len(piece))
                 linked = (100 * common >= percent * (sizes + len(own) - common)) & (common > 0) & (ids != name) & (ids != blocks.LAST_ID)
                 found.append(np.c_[ids[linked], np.full(linked.sum(), name)])
-        links = np.concatenate(found)
-        return pa.table({"a": pa.array(links.max(axis=1, initial=-ID_LIMIT)), "b": pa.array(links.min(axis=1, initial=ID_LIMIT))})
+        ids, least = smallest_reachable(np.concatenate(found))
+        return pa.table({"a": pa.array(ids), "b": pa.array(least)})
 
     return confirm
 
 
+def smallest_reachable(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in pairs of a block, each with the smallest that its links lead to.
+    One row per id then stands for all links of a group."""
+    ids, at = np.unique(links, return_inverse=True)
+    a, b = at.reshape(-1, 2).T
+    least, before = np.arange(len(ids)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        both = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, both)
+        np.minimum.at(least, b, both)
+        least = least[least]
+    return ids, ids[least]
+
+
 def components(links: DataFrame) -> DataFrame:
     """(doc_id, component_id): the smallest id that links lead to, for every id
     in ``links`` (a, b) but the smallest of each group.
