@@ -141,3 +141,28 @@ def test_transform_reads_landed_json_documents(spark, sf01, scratch):
                                 input_format="json").collect())
     want = R.flatten_reports(parse_snapshot_documents(docs.select("file_name", "body"))).count()
     assert counts["ev_viability_hubs"] == want > 0
+
+
+def test_failed_replacement_keeps_the_table(spark, scratch):
+    path = f"{scratch}/state"
+    rows = spark.createDataFrame([(1, 5), (2, 7)], "k long, v long")
+
+    def newest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    assert files.read_current(spark, path) is None
+    files.upsert(rows, path, newest)
+    broken = rows.withColumn("v", F.when(F.col("k") == 2, F.raise_error("lost")).otherwise(9).cast("long"))
+    with pytest.raises(Exception, match="lost"):
+        files.upsert(broken, path, newest)
+    assert _bag(files.read_current(spark, path)) == [(1, 5), (2, 7)]
+    for v in (8, 9, 10):
+        files.upsert(spark.createDataFrame([(1, v)], "k long, v long"), path, newest)
+    assert _bag(files.read_current(spark, path)) == [(1, 10), (2, 7)]
+
+
+def test_append_new_adds_each_row_once(spark, scratch):
+    path = f"{scratch}/rows"
+    files.append_new(spark.createDataFrame([("a", None), (None, "a")], "x string, y string"), path)
+    files.append_new(spark.createDataFrame([("a", None), ("b", None)], "x string, y string"), path)
+    assert _bag(spark.read.parquet(path)) == sorted([("a", None), (None, "a"), ("b", None)], key=str)

@@ -9,6 +9,7 @@ from transitlens.operators import aggregates as A
 from transitlens.operators import scoring as S
 from transitlens.operators import vehicles as V
 from transitlens.operators.reports import flatten_reports
+from transitlens.sinks.files import read_current
 from transitlens.streaming import jobs as SJ
 
 
@@ -53,7 +54,7 @@ def test_stream_density_equals_batch(spark, sf001, scratch, report_stream):
     roll = A.density_rollup(binned).where("level = 'cell_hour'").select(
         "cluster_lat", "cluster_lon", "hour_of_day", F.col("reports").alias("report_count"),
         "vehicle_count", "speed_count", "speed_sum_cents")
-    assert _bag(spark.read.parquet(out).select(*roll.columns)) == _bag(roll)
+    assert _bag(read_current(spark, out).select(*roll.columns)) == _bag(roll)
 
 
 def test_stream_vehicle_state_equals_latest_position(spark, sf001, scratch, report_stream):
@@ -61,7 +62,7 @@ def test_stream_vehicle_state_equals_latest_position(spark, sf001, scratch, repo
     _run_in_chunks(spark, sf001, scratch, lambda landing, ckpt: SJ.stream_vehicle_state(
         report_stream(landing), out, ckpt))
     latest = V.vehicle_latest_position(jobs.flatten_reports(spark, sf001))
-    assert _bag(spark.read.parquet(out).select(*latest.columns)) == _bag(latest)
+    assert _bag(read_current(spark, out).select(*latest.columns)) == _bag(latest)
 
 
 def test_stream_dedupe_emits_each_fix_once(spark, sf001, scratch, report_stream):
@@ -83,7 +84,7 @@ def test_stream_windows_equal_batch(spark, sf001, scratch, report_stream):
     r = jobs.flatten_reports(spark, sf001).where("vehicle_datetime IS NOT NULL")
     want = r.groupBy(F.date_trunc("hour", "vehicle_datetime").alias("window_start")).agg(
         F.count(F.lit(1)).alias("reports"), F.count("vehicle_id").alias("vehicle_count"))
-    got = spark.read.parquet(out).select("window_start", "reports", "vehicle_count")
+    got = read_current(spark, out).select("window_start", "reports", "vehicle_count")
     assert _bag(got) == _bag(want)
 
 
@@ -112,7 +113,7 @@ def test_rollups_of_stream_state_equal_batch_tables(spark, sf001, scratch, repor
     out = f"{scratch}/out"
     _run_in_chunks(spark, sf001, scratch, lambda landing, ckpt: SJ.stream_density(
         report_stream(landing), out, ckpt))
-    rolled = SJ.rollups_from_density_state(spark.read.parquet(out))
+    rolled = SJ.rollups_from_density_state(read_current(spark, out))
     for name in ("traffic_bottlenecks", "fleet_density_hourly", "density_grid"):
         want = getattr(jobs, name)(spark, sf001)
         assert _bag(rolled[name].select(*want.columns)) == _bag(want), name

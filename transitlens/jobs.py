@@ -10,6 +10,7 @@ operators directly to change parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens import tables
 from transitlens.operators import aggregates as A
@@ -74,20 +75,19 @@ def fleet_density_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the reports and of each result table."""
-    reports = flat_reports(spark, tables_dir)
-    binned = S.add_bins(reports)
-    return A.record_counts(reports, S.score_reports(reports), A.traffic_bottlenecks(binned),
-                           A.fleet_density_hourly(binned))
+    return A.record_counts(S.cell_hour_counts(binned_reports(spark, tables_dir)))
 
 
 def charging_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top cells by best viability, then peak density."""
-    return A.charging_sites(scored_reports(spark, tables_dir))
+    best_trust = F.max("trust_score").alias("trust_score")
+    return A.charging_sites(S.density_grid(binned_reports(spark, tables_dir), (best_trust,)))
 
 
 def speed_density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and exact mean speed per cell-hour density value."""
-    return A.speed_density_curve(scored_reports(spark, tables_dir))
+    return A.speed_density_curve(
+        S.cell_hour_counts(binned_reports(spark, tables_dir), A.exact_avg_speed()))
 
 
 def density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,8 +303,11 @@ def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and first failing check of every landed document."""
-    return SN.validate_snapshots(tables.landed_documents(spark, tables_dir))
+    """Validity and first failing check of every landed document; invalid ones
+    also go to a quarantine with their body and reason."""
+    docs = tables.landed_documents(spark, tables_dir)
+    SN.quarantine_invalid(docs, work_dir(spark, "snapshot-quarantine"))
+    return SN.validate_snapshots(docs)
 
 
 def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

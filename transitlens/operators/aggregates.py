@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions.columns import cents, exact_mean_2dp, utc_date, utc_hour_start
-from transitlens.operators.scoring import CELL_HOUR
+from transitlens.operators.scoring import CELL_HOUR, DEFAULT, ScoreParams, ev_viability
 
 CELL = ["cluster_lat", "cluster_lon"]
 
@@ -58,14 +58,16 @@ def traffic_bottlenecks(scored: DataFrame) -> DataFrame:
     return g.select(*CELL, finish_avg_speed(), "vehicle_count")
 
 
+def _summed_avg_speed(alias: str = "avg_speed_kmh") -> tuple[Column, ...]:
+    """Aggregates that add up those of ``exact_avg_speed`` over finer groups."""
+    parts = [(F.try_sum, "cents"), (F.sum, "n"), (F.sum, "exact_n"), (F.sum, "double")]
+    return tuple(add(f"_{alias}_{part}").alias(f"_{alias}_{part}") for add, part in parts)
+
+
 def bottlenecks_from_grid(grid: DataFrame) -> DataFrame:
     """traffic_bottlenecks rolled up from a cell-hour grid that carries the
     exact speed aggregates (see ``exact_avg_speed``)."""
-    a = "avg_speed_kmh"
-    g = grid.groupBy(*CELL).agg(
-        F.try_sum(f"_{a}_cents").alias(f"_{a}_cents"), F.sum(f"_{a}_n").alias(f"_{a}_n"),
-        F.sum(f"_{a}_exact_n").alias(f"_{a}_exact_n"), F.sum(f"_{a}_double").alias(f"_{a}_double"),
-        F.sum("density").alias("vehicle_count"))
+    g = grid.groupBy(*CELL).agg(*_summed_avg_speed(), F.sum("density").alias("vehicle_count"))
     return g.select(*CELL, finish_avg_speed(), "vehicle_count")
 
 
@@ -79,17 +81,17 @@ def fleet_density_hourly(scored: DataFrame) -> DataFrame:
     return scored.groupBy("hour_of_day").agg(F.count("vehicle_id").alias("total_active_vehicles"))
 
 
-def record_counts(reports: DataFrame, scored: DataFrame, bottlenecks: DataFrame,
-                  hourly: DataFrame) -> DataFrame:
-    """One row per table with its exact row count."""
-    parts = [("reports", reports), ("ev_viability_hubs", scored),
-             ("traffic_bottlenecks", bottlenecks), ("fleet_density_hourly", hourly)]
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-        out = one if out is None else out.unionByName(one)
-    return out
+def record_counts(grid: DataFrame) -> DataFrame:
+    """Exact row counts of the reports and of each result table, all of which
+    follow from the cell-hour grid: reports are scored one by one, bottlenecks
+    have a row per cell and the hourly table one per hour (null counts too)."""
+    reports = F.coalesce(F.sum("report_count"), F.lit(0))
+    counts = {"reports": reports, "ev_viability_hubs": reports,
+              "traffic_bottlenecks": F.count_distinct(F.struct(*CELL)),
+              "fleet_density_hourly": F.count_distinct(F.struct("hour_of_day"))}
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), n.alias("row_count"))
+                     for name, n in counts.items()])
+    return grid.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int,
@@ -107,25 +109,31 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int,
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def charging_sites(scored: DataFrame, k: int = 10) -> DataFrame:
+def charging_sites(grid: DataFrame, k: int = 10, params: ScoreParams = DEFAULT) -> DataFrame:
     """Top cells by best viability, then peak density (cells with both
-    coordinates non-null and non-zero)."""
-    cells = (scored
+    coordinates non-null and non-zero).
+
+    ``grid`` is a density grid with the best ``trust_score`` of each cell-hour.
+    Viability rises with trust where density is the same, so that report has
+    the best viability of its cell-hour."""
+    cells = (grid
              .where(F.col("cluster_lat").isNotNull() & F.col("cluster_lon").isNotNull()
                     & (F.col("cluster_lat") != 0) & (F.col("cluster_lon") != 0))
              .groupBy(*CELL)
-             .agg(F.max("ev_viability_prob").alias("best_viability"),
+             .agg(F.max(ev_viability(params)).alias("best_viability"),
                   F.max("density").alias("peak_density"),
-                  F.count(F.lit(1)).alias("report_count")))
+                  F.sum("report_count").alias("report_count")))
     order = [F.col("best_viability").desc(), F.col("peak_density").desc(),
              F.col("cluster_lat").asc(), F.col("cluster_lon").asc()]
     return top_k(cells, order, k).select(
         F.col("rank").cast("int"), *CELL, "best_viability", "peak_density", "report_count")
 
 
-def speed_density_curve(scored: DataFrame) -> DataFrame:
-    """Per cell-hour density value: reports and exact mean speed."""
-    g = scored.groupBy("density").agg(F.count(F.lit(1)).alias("report_count"), *exact_avg_speed())
+def speed_density_curve(grid: DataFrame) -> DataFrame:
+    """Per cell-hour density value: reports and exact mean speed, from a
+    cell-hour grid with the aggregates of ``exact_avg_speed``."""
+    g = grid.groupBy("density").agg(F.sum("report_count").alias("report_count"),
+                                    *_summed_avg_speed())
     return g.select("density", "report_count", finish_avg_speed())
 
 

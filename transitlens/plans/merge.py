@@ -16,7 +16,7 @@ from transitlens.functions.columns import descending, utc_date
 from transitlens.operators.reports import flatten_reports
 from transitlens.schemas import REPORT_COLUMNS
 from transitlens.session import materialize, release
-from transitlens.sinks.files import MAX_RECORDS_PER_FILE, path_exists
+from transitlens.sinks.files import MAX_RECORDS_PER_FILE, path_exists, upsert
 
 REPORT_KEY = ["feed_timestamp", "entity_id"]
 MERGED_COLUMNS = REPORT_COLUMNS + ["file_name", "landed_at"]
@@ -120,16 +120,7 @@ def registry_view(state: DataFrame) -> DataFrame:
 def merge_registry(spark: SparkSession, reports: DataFrame, target: str) -> DataFrame:
     """Upsert one batch of reports into the registry state at ``target`` and
     return the published registry."""
-    batch = registry_state(reports)
-    if path_exists(spark, target):
-        current = spark.read.schema(batch.schema).parquet(target)
-        merged = reduce_registry(current.unionByName(batch))
-    else:
-        merged = batch
-    merged = materialize(merged)
-    merged.write.mode("overwrite").parquet(target)
-    release(merged)
-    return registry_view(spark.read.schema(merged.schema).parquet(target))
+    return registry_view(upsert(registry_state(reports), target, reduce_registry))
 
 
 # -- the same results stated as DuckDB SQL over the vehicle_snapshots table --

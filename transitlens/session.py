@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
-# Folders handed out by work_dir in this process: the only ones ever removed.
+# Folders that this process made: the only ones ever removed.
 _MADE_HERE: set[str] = set()
 
 
@@ -54,8 +54,23 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to make ``path`` and may remove it later.
+    The folder must not exist yet."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        raise FileExistsError(path)
+    _MADE_HERE.add(path)
+    return path
+
+
+def made_here(path: str) -> bool:
+    """Whether this process made the folder and has not removed it."""
+    return path in _MADE_HERE
+
+
 def remove_work_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder that ``work_dir`` handed out in this process.
+    """Delete a folder from ``work_dir`` or ``claim_folder`` in this process.
 
     Only such folders are removed; any other path is left alone."""
     if path not in _MADE_HERE:

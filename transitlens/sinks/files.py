@@ -3,14 +3,14 @@ partition-replacing republication and key-based upserts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.functions.columns import integer_text
-from transitlens.session import materialize, release
+from transitlens.session import claim_folder, made_here, remove_work_dir
 
 DOCUMENT_COLUMN = "document"
 
@@ -47,7 +47,7 @@ def land_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_timestamp").text(path))
     return latest.select("feed_timestamp", F.col("file_name").alias("source_file"),
-                         F.size("entity").alias("entity_count"))
+                         F.array_size("entity").alias("entity_count"))
 
 
 LANDED_SCHEMA = "header struct<timestamp: string>, entity array<string>, sourceFile string"
@@ -61,7 +61,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     doc = F.from_json("value", LANDED_SCHEMA)
     return df.select("feed_timestamp", doc.alias("d")).select(
         "feed_timestamp", F.col("d.sourceFile").alias("source_file"),
-        F.size("d.entity").alias("entity_count"))
+        F.array_size("d.entity").alias("entity_count"))
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append",
@@ -104,24 +104,81 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str],
-           reduce) -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``target`` by ``keys``.
+VERSION = "version="
+#: Written into a version's folder once all of its files are there.
+COMPLETE = "_COMPLETE"
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """Numbers of the versions under ``path``, and whether each is complete."""
+    if not path_exists(spark, path):
+        return {}
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return {int(n.removeprefix(VERSION)): path_exists(spark, f"{path}/{n}/{COMPLETE}")
+            for n in names if n.startswith(VERSION)}
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` by a new version of it.
+
+    Readers see the version before until the new one is complete, so a failed
+    write loses nothing.  ``df`` may read the table it replaces.  The version
+    before stays for those still reading it; older ones are deleted if this
+    process wrote them.
+    """
+    spark = df.sparkSession
+    versions = _versions(spark, path)
+    number = max(versions, default=0) + 1
+    folder = claim_folder(spark, f"{path}/{VERSION}{number}")
+    df.write.parquet(folder)
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
+    before = max((n for n, complete in versions.items() if complete), default=0)
+    for n in versions:
+        if n != before and made_here(f"{path}/{VERSION}{n}"):
+            remove_work_dir(spark, f"{path}/{VERSION}{n}")
+
+
+def read_current(spark: SparkSession, path: str,
+                 schema: T.StructType | None = None) -> DataFrame | None:
+    """The newest complete version of a table from ``write_version``; None if
+    there is none yet."""
+    complete = [n for n, done in _versions(spark, path).items() if done]
+    if not complete:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(f"{path}/{VERSION}{max(complete)}")
+
+
+def upsert(updates: DataFrame, target: str,
+           reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``updates`` into the versioned table at ``target``.
 
     ``reduce`` turns the union of current and new rows into one row per key;
-    it must be associative so merge order does not matter.  The merged table
-    is checkpointed before it replaces the target, so the write never reads
-    the files it overwrites.
+    it must be associative so merge order does not matter.
     """
-    if path_exists(spark, target):
-        current = spark.read.schema(updates.schema).parquet(target)
-        merged = reduce(current.unionByName(updates))
-    else:
-        merged = reduce(updates)
-    merged = materialize(merged)
-    merged.write.mode("overwrite").parquet(target)
-    release(merged)
-    return spark.read.schema(merged.schema).parquet(target)
+    spark = updates.sparkSession
+    current = read_current(spark, target, updates.schema)
+    write_version(reduce(updates if current is None else current.unionByName(updates)), target)
+    return read_current(spark, target, updates.schema)
+
+
+def append_new(df: DataFrame, path: str) -> None:
+    """Append the rows that the Parquet table at ``path`` does not hold yet, so
+    that a rerun adds nothing."""
+    spark = df.sparkSession
+
+    def digest() -> Column:
+        return F.sha2(F.to_json(F.struct(*df.columns)), 256)
+
+    if path_exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(digest().alias("_held"))
+        df = df.withColumn("_row", digest()).join(held, F.col("_row") == F.col("_held"), "left_anti").drop("_row")
+    df.write.mode("append").parquet(path)
 
 
 # The landed documents read back stated as DuckDB SQL.

@@ -18,7 +18,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
 
     obs = Observation("jdbc_rows")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = (observed.coalesce(partitions).write.format("jdbc").mode("append")
+    writer = (observed.repartition(partitions).write.format("jdbc").mode("append")
               .option("url", url).option("dbtable", table).option("batchsize", batch_size))
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)

@@ -28,7 +28,7 @@ from transitlens.operators import scoring as S
 from transitlens.operators.reports import flatten_reports
 from transitlens.operators.vehicles import LATEST_COLUMNS, latest_order
 from transitlens.schemas import REPORT_COLUMNS, SNAPSHOT_DOCUMENT, SNAPSHOT_TABLE
-from transitlens.sinks.files import upsert
+from transitlens.sinks.files import upsert, write_version
 
 
 def snapshot_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
@@ -60,9 +60,10 @@ def start_query(writer, trigger: str, checkpoint: str) -> StreamingQuery:
 
 
 def _replace_each_trigger(output: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink that replaces the output table with the batch."""
+    """foreachBatch sink that replaces the output table with the batch; read it
+    with ``sinks.files.read_current``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_version(batch, output)
     return write
 
 
@@ -140,7 +141,7 @@ def stream_vehicle_state(reports_stream: DataFrame, output: str, checkpoint: str
         return rows.groupBy("vehicle_id").agg(pick).select("vehicle_id", "r.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, output, batch, ["vehicle_id"], reduce)
+        upsert(batch, output, reduce)
 
     return start_query(agg.writeStream.outputMode("update").foreachBatch(write), trigger, checkpoint)
 
