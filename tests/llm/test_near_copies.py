@@ -44,6 +44,21 @@ def test_matches_all_pairs(spark):
     assert got == expected(rows)
 
 
+def test_pairs_within_a_family(spark):
+    """All texts of a family are 72 % alike, and pairs of them 77 %."""
+    rng = np.random.default_rng(3)
+    draw = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    core, rows = draw(420), []
+    for _ in range(60):
+        both = draw(15)
+        rows += [" ".join(core + both + draw(65)) for _ in range(2)]
+    rows = [(int(i), t) for i, t in zip(rng.permutation(len(rows)), rows)]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = expected(rows)
+    assert len({x[1] for x in want.values()}) == 60
+    assert got == want
+
+
 def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     assert all(r.kept for r in group_near_copies(docs).collect())

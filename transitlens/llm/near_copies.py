@@ -5,7 +5,9 @@ empty borrow from full ones (optimal densification).  Values are banded into
 bucket keys.  Each bucket links its members only to one centre, the member that
 shares most of its buckets, so a group of copies costs one candidate per copy
 and not one per pair.  Centres' full sets go once to each block of documents
-that needs them, where links are confirmed on full sets.
+that needs them, where links are confirmed on full sets.  Where a bucket then
+still holds several groups, all members outside its largest group are compared
+with the whole bucket, so no two that share a bucket are left apart unseen.
 """
 
 from __future__ import annotations
@@ -111,6 +113,31 @@ def _centres(table: pa.Table, replies: pa.Table) -> pa.Table:
     return pa.table({"doc_id": pa.array(centre), "asking": pa.array(np.full(len(centre), block), pa.int64())})
 
 
+def _ask_groups(parts: int):
+    """Ask which buckets hold several groups, and for the largest group of each."""
+    def ask(table: pa.Table) -> pa.Table:
+        keys, _ = _keys_and_ids(table)
+        return blocks.requests(table[blocks.BLOCK][0].as_py(), parts, keys, _ranks(table))
+
+    return ask
+
+
+def _ranks(table: pa.Table) -> np.ndarray:
+    return np.repeat(table["rank"].to_numpy()[table["n_shingles"].to_numpy() > 0], BANDS)
+
+
+def _outside(table: pa.Table, replies: pa.Table) -> pa.Table:
+    """For each bucket of several groups, a row for the block, and one for each
+    of its documents outside the largest group."""
+    keys, ids = _keys_and_ids(table)
+    largest = blocks.look_up(keys, blocks.holders(replies))
+    mixed = largest != blocks.LAST_ID
+    held, own = np.unique(keys[mixed]), mixed & (largest != _ranks(table))
+    block = table[blocks.BLOCK][0].as_py() if len(table) else 0
+    return pa.table({"key": pa.array(np.r_[held, keys[own]].view(np.int64)), "asking": pa.array([block] * len(held) + [None] * int(own.sum()), pa.int64()),
+                     "doc_id": pa.array([None] * len(held) + ids[own].tolist(), pa.int64())})
+
+
 def _send_sets(table: pa.Table, wanted: pa.Table) -> pa.Table:
     """Each wanted document's full set, for every block that asks."""
     ids, asking = wanted["doc_id"].to_numpy(), wanted["asking"].to_numpy()
@@ -192,6 +219,19 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
 
 
+def _between_groups(keys: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
+    """(doc_id, asking): documents that share a bucket with a larger group, and
+    the blocks with members of that bucket."""
+    sizes = groups.groupBy("component_id").agg((F.count("*") + 1).alias("size"))
+    named = keys.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).join(sizes, "component_id", "left")
+    rank = (63 - F.floor(F.log2(F.coalesce("size", F.lit(1))))) * F.lit(2 * ID_LIMIT) + F.col("component_id") + F.lit(ID_LIMIT)
+    named = session.materialize(named.select("doc_id", blocks.BLOCK, "n_shingles", "keys", rank.cast("long").alias("rank")), "buckets")
+    mixed = blocks.shared_keys(named.groupBy(blocks.BLOCK).applyInArrow(_ask_groups(parts), blocks.REQUEST))
+    rows = session.materialize(blocks.with_replies(named, mixed, _outside, "key long, asking long, doc_id long"), "between")
+    return (rows.where("doc_id is not null").select("key", "doc_id")
+            .join(rows.where("asking is not null").select("key", "asking"), "key").select("doc_id", "asking").distinct())
+
+
 def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Documents with ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -209,8 +249,14 @@ def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared = blocks.shared_keys(keys.groupBy(blocks.BLOCK).applyInArrow(_ask_buckets(parts), blocks.REQUEST))
     ranked = blocks.shared_keys(blocks.with_replies(keys, shared, _ask_centres(parts), blocks.REQUEST))
     wanted = blocks.with_replies(keys, ranked, _centres, "doc_id long, asking long").withColumn(blocks.BLOCK, blocks.number("doc_id", parts))
-    sets = blocks.with_replies(texts, wanted, _send_sets, f"{blocks.BLOCK} long, doc_id long, shingles binary")
-    groups = components(blocks.with_replies(texts, sets, _confirm(percent), "a long, b long"))
+
+    def links(wanted: DataFrame) -> DataFrame:
+        sets = blocks.with_replies(texts, wanted, _send_sets, f"{blocks.BLOCK} long, doc_id long, shingles binary")
+        return blocks.with_replies(texts, sets, _confirm(percent), "a long, b long")
+
+    groups = components(links(wanted))
+    wanted = _between_groups(keys, groups, parts).withColumn(blocks.BLOCK, blocks.number("doc_id", parts))
+    groups = components(groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(links(wanted)))
     sizes = keys.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (docs.join(sizes, "doc_id", "left").join(groups, "doc_id", "left")
             .select(*docs.columns, F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
