@@ -39,5 +39,14 @@ def test_limits_follow_their_group(spark):
     assert {i for i, k in kept.items() if not k} == {200, 201, 202}
 
 
+def test_source_with_much_junk(spark):
+    """Junk does not lift the limit that is to catch it."""
+    rng = np.random.default_rng(8)
+    words = lambda end: " ".join(f"w{x}{end}" for x in rng.integers(0, 10**6, 80))
+    rows = [(i, words("#%" if i % 10 < 3 else ""), "en", "forum") for i in range(200)]
+    kept = {r.doc_id for r in judge(materialize(measure(spark.createDataFrame(rows, "doc_id int, text string, lang string, source string")))).collect() if r.kept}
+    assert kept == {i for i in range(200) if i % 10 >= 3}
+
+
 def test_empty_table(spark):
     assert judge(measure(spark.createDataFrame([], "doc_id int, text string, lang string, source string"))).collect() == []

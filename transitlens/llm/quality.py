@@ -17,11 +17,13 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Rates with a limit, and by how much a text may exceed any limit at least.
-RATES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.2, "repeat_rate": 0.2, "word_length": 3.0}
-#: A limit lies so many times the distance from the median to the 90th
-#: percentile beyond the latter.
-REACH = 3.0
+#: Rates with a limit, and by how much a text may exceed the median at least.  One
+#: repeated line in a short text makes up to 0.3.
+RATES = {"symbol_rate": 0.05, "duplicate_line_rate": 0.3, "repeat_rate": 0.3, "word_length": 3.0}
+#: A limit lies so many times the distance from the lower quartile to the median
+#: beyond the latter.  Junk has high rates, so it moves neither much until it makes
+#: up half of a group.
+REACH = 8.0
 #: Groups with fewer texts are judged by their whole language.
 FEWEST_TEXTS = 100
 
@@ -74,8 +76,8 @@ def judge(measured: DataFrame) -> DataFrame:
     sketches = (docs.where(~F.col("base_failed")).select("lang", "source", *(c.alias(n) for n, c in _rates().items()))
                 .groupBy("lang", "source").agg(F.count("*").alias("texts"), *(F.kll_sketch_agg_double(n).alias(n) for n in RATES)))
     by_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(n).alias(f"all_{n}") for n in RATES))
-    limit = lambda sketch, least: F.expr(f"""kll_sketch_get_quantile_double({sketch}, 0.9D) + {least} + {REACH} *
-        (kll_sketch_get_quantile_double({sketch}, 0.9D) - kll_sketch_get_quantile_double({sketch}, 0.5D))""")
+    limit = lambda sketch, least: F.expr(f"""kll_sketch_get_quantile_double({sketch}, 0.5D) + {least} + {REACH} *
+        (kll_sketch_get_quantile_double({sketch}, 0.5D) - kll_sketch_get_quantile_double({sketch}, 0.25D))""")
     limits = (sketches.withColumnRenamed("lang", "own").join(by_language, F.col("own").eqNullSafe(F.col("lang"))).drop("lang")
               .select(F.col("own").alias("__lang"), F.col("source").alias("__source"),
                       *(F.when(F.col("texts") >= FEWEST_TEXTS, limit(n, least)).otherwise(limit(f"all_{n}", least)).alias(f"__{n}") for n, least in RATES.items())))
