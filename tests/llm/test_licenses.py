@@ -33,5 +33,11 @@ def test_phrases_and_templates(spark):
     assert got[n - 2].labels == got[n - 1].labels == "" and got[n - 1].score == 0
 
 
+def test_short_notices(spark):
+    texts = ["x y. This work is licensed under the GNU General Public License, version 3. z", "(c) A. All rights reserved.", "all rights"]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: (r.labels, r.base_labels) for r in got} == {0: ("gpl", ""), 1: ("all-rights-reserved", ""), 2: ("", "")}
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id int, text string")).collect() == []

@@ -35,6 +35,8 @@ TEMPLATES = {
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
     "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
 }
+#: Short notices that stand alone, found like templates.
+NOTICES = {"this work is licensed under the gnu general public license version 3": "gpl", "all rights reserved": "all-rights-reserved"}
 #: Words are runs of letters, digits and bytes outside ASCII.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -69,7 +71,8 @@ def _hits(known: np.ndarray):
     return hits
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+                  notices: dict[str, str] = NOTICES) -> DataFrame:
     """Documents, without their text, with the licenses that they name or quote.
 
     Adds ``n_words``; ``n_base``, ``first_word``, ``last_word`` and
@@ -82,7 +85,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     """
     spark = docs.sparkSession
     long = [(label, p, g, True, n) for n, (phrase, label) in enumerate(phrases.items()) for _, p, g in _positions([phrase])]
-    long += [(label, p, g, False, len(phrases) + n) for n, (label, text) in enumerate(templates.items()) for _, p, g in _positions([text])]
+    long += [(label, p, g, False, len(phrases) + n) for n, (label, text) in enumerate([*templates.items(), *((label, text) for text, label in notices.items())]) for _, p, g in _positions([text])]
     known = spark.createDataFrame(long, "label string, place long, gram long, is_phrase boolean, template long")
     sizes = known.groupBy("template").agg(F.count("*").alias("size"))
     known = F.broadcast(known.join(sizes, "template"))  # as large as the templates given
