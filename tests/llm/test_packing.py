@@ -2,11 +2,13 @@
 
 import os
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from transitlens.llm.packing import Encoder, pack, plan
+from transitlens.llm.packing import encoder, fill, pack, plan
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +24,7 @@ def test_round_trip(spark, tokenizer_file):
     texts = [" ".join(rng.choice(pool, n)) for n in [*rng.integers(0, 500, 80), 6000]] + [None, "", " ", "same", "same"]
     docs = spark.createDataFrame([(i // 2, t, 9) for i, t in enumerate(texts)], "doc_id int, text string, length int")
     rows = pack(docs, tokenizer_file, size=256, keep_ids=True).collect()
-    with open(tokenizer_file, "rb") as file:
-        plain = Encoder(file.read()).tokenizer
+    plain = Tokenizer.from_file(tokenizer_file)
     want = sorted(tuple([*plain.encode(t or "", add_special_tokens=False).ids, 0]) for t in texts)
     sequences, documents = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -37,6 +38,40 @@ def test_round_trip(spark, tokenizer_file):
         assert [o for o, _ in sorted(own)] == [0, *ends[:-1]] and ends[-1] <= 256
 
 
+def test_ids_are_those_of_the_plain_tokenizer(tokenizer_file):
+    plain = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, "rb") as file:
+        encode = encoder(file.read())
+    rng = np.random.default_rng(3)
+    pool = ["a", "<|endoftext|>", "b<|endoftext|>", " ", "  ", "\n", "\r\n", "\t", "\xa0", "\u3000", "\u2009x", "\u0120", "\x1c", "it's", "1,000", "é", "😀", "--", "\x00"]
+    texts = ["", " ", "a <|endoftext|> b", *(sep.join(rng.choice(pool, n)) for sep in (" ", "") for n in rng.integers(1, 30, 400))]
+    texts += ["ab" * 50_000, " " * 1_000_000 + "x", "\n" * 100_000, "1" * 100_000]
+    for text in texts:
+        assert encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_other_vocabularies_keep_their_own_tokenizer():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR names no tokenizers")
+    with open(path, "rb") as file:
+        encode = encoder(file.read())
+    assert encode("Some WORDS, twice").tolist() == Tokenizer.from_file(path).encode("Some WORDS, twice", add_special_tokens=False).ids
+
+
+def test_each_sequence_gets_the_least_slack():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        counts = {int(k): int(n) for k, n in zip(rng.integers(1, 33, 4), rng.integers(1, 3, 4))}
+        longest = max(counts)
+        sums = [sum(k * n for k, n in zip(counts, mix)) for mix in product(*(range(n + 1) for n in counts.values())) if mix[list(counts).index(longest)]]
+        least = min(0 if n & (n - 1) == 0 else 32 - n for n in sums if n <= 32)
+        used = fill(counts, 32)
+        total = sum(k * n for k, n in used.items())
+        assert used[longest] and all(n <= counts[k] for k, n in used.items())
+        assert (0 if total & (total - 1) == 0 else 32 - total) == least
+
+
 def test_plan_leaves_little_padding():
     rng = np.random.default_rng(8)
     counts = {int(k): int(v) for k, v in zip(*np.unique(rng.integers(1, 1025, 5000), return_counts=True))}

@@ -157,10 +157,11 @@ def _once(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> np.ndarra
 
 
 def _search(requests: DataFrame, candidates: DataFrame, blocks: int, tiles: int, same_label: bool, wanted: int, scale: float) -> DataFrame:
-    """The best candidates of every request: anchor, level, id, label, score, rank.
+    """The best candidates of every request: anchor, match, ceiling, id, score, rank.
 
-    ``requests`` hold an anchor with lists of floors and ceilings, one for each
-    level.  Each tile of anchors meets each block of candidates once."""
+    ``requests`` hold an anchor with lists of equal length: the matches that
+    candidates are sought for, and the floors and ceilings of their scores.  Each
+    tile of anchors meets each block of candidates once."""
 
     def compare(key, left: pa.Table, right: pa.Table) -> pa.Table:
         out = []
@@ -172,27 +173,26 @@ def _search(requests: DataFrame, candidates: DataFrame, blocks: int, tiles: int,
             ids, labels = right["id"].to_numpy(), right["label"].to_numpy()
             once = _once(ids, labels, others)
             ids, labels, others = ids[once], labels[once], others[once]
-            floors, ceilings = left["floors"].to_pylist(), left["ceilings"].to_pylist()
+            lists = [left[c].to_pylist() for c in ("matches", "floors", "ceilings")]
             for c in np.unique(cluster):
                 member = np.flatnonzero(cluster == c)
-                asked = np.repeat(np.arange(len(member)), [len(floors[m]) for m in member])
-                level = np.concatenate([np.arange(len(floors[m])) for m in member])
+                asked = np.repeat(np.arange(len(member)), [len(lists[0][m]) for m in member])
+                matches, floor, ceiling = (np.array([x for m in member for x in side[m]], np.int64) for side in lists)
 
                 def allowed(m: np.ndarray, rows: np.ndarray) -> np.ndarray:
                     alike = anchor_label[member[m], None] == labels[None, rows]
                     return alike & (anchor_id[member[m], None] != ids[None, rows]) if same_label else ~alike
 
-                limits = [np.array([x for m in member for x in side[m]], np.int64) for side in (floors, ceilings)]
-                request, row, score = walk(anchors[member], others, ids, allowed, asked, *limits, wanted)
-                out.append((anchor_id[member[asked[request]]], level[request], ids[row], score))
-        columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
-        return pa.table([pa.array(x, pa.int64()) for x in columns], ["anchor", "level", "id", "score"])
+                request, row, score = walk(anchors[member], others, ids, allowed, asked, floor, ceiling, wanted)
+                out.append((anchor_id[member[asked[request]]], matches[request], ceiling[request], ids[row], score))
+        columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 5
+        return pa.table([pa.array(x, pa.int64()) for x in columns], ["anchor", "match", "ceiling", "id", "score"])
 
     left = requests.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = candidates.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
     keys = [F.col("tile").cast("int"), F.col("block").cast("int")]
-    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "anchor long, level long, id long, score long")
-    best = Window.partitionBy("anchor", "level").orderBy(F.desc("score"), "id")
+    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "anchor long, match long, ceiling long, id long, score long")
+    best = Window.partitionBy("anchor", "match").orderBy(F.desc("score"), "id")
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted)
 
 
@@ -219,17 +219,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, rules: Rules = Rules()
     clustered, tiles = _clustered(anchors, count, rules.scale)
     clustered = clustered.withColumnRenamed("id", "anchor")
 
-    anything = clustered.withColumns({"floors": F.array(F.lit(LOWEST + 1)), "ceilings": F.array(F.lit(HIGHEST))})
+    anything = clustered.withColumns({"matches": F.array("anchor"), "floors": F.array(F.lit(LOWEST + 1)), "ceilings": F.array(F.lit(HIGHEST))})
     matches = _search(anything, candidates, blocks, tiles, True, rules.positives, rules.scale)
-    positives = matches.groupBy("anchor").agg(F.sort_array(F.collect_list(F.struct("rank", "id", "score"))).alias("positives"))  # a handful each
+    positives = matches.groupBy("anchor").agg(F.collect_list(F.struct("id", "score")).alias("found"))  # a handful each
     asked = clustered.join(positives, "anchor").withColumns({
-        "floors": F.transform("positives", lambda p: _least(p["score"], rules.least_percent)),
-        "ceilings": F.col("positives.score")})
-    negatives = _search(asked.drop("positives"), candidates, blocks, tiles, False, rules.negatives, rules.scale)
-    positive = F.col("positives")[F.col("level").cast("int")]
-    return negatives.join(positives, "anchor").select(
-        F.col("anchor").alias("anchor_id"), positive["id"].alias("positive_id"), F.col("rank").cast("int").alias("rank"),
-        F.col("id").alias("negative_id"), positive["score"].alias("positive_score"), F.col("score").alias("negative_score"))
+        "matches": F.col("found.id"), "ceilings": F.col("found.score"),
+        "floors": F.transform(F.col("found.score"), lambda score: _least(score, rules.least_percent))}).drop("found")
+    negatives = _search(asked, candidates, blocks, tiles, False, rules.negatives, rules.scale)
+    return negatives.select(F.col("anchor").alias("anchor_id"), F.col("match").alias("positive_id"), F.col("rank").cast("int").alias("rank"),
+                            F.col("id").alias("negative_id"), F.col("ceiling").alias("positive_score"), F.col("score").alias("negative_score"))
 
 
 def _least(score: Column, percent: int) -> Column:

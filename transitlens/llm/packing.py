@@ -10,10 +10,10 @@ often as the counts allow.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,46 +25,60 @@ from transitlens.llm import hashing
 
 SIZE = 1024
 END_ID = 0
-#: Words whose ids a Python worker remembers; beyond it, it starts anew.
-REMEMBERED = 1_000_000
 #: Rows that one task numbers.
 NUMBERED = 1_000_000
 
 
-class Encoder(dict):
-    """Token ids of texts, as 32-bit little-endian bytes.
+#: Where the vocabulary's text is cut before its parts are encoded.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    The vocabulary's split pattern always cuts before a single space between two
-    other characters, so texts are encoded word by word and words remembered."""
 
-    ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
-    CUT = re.compile(r"(?<=\S) (?=\S)")
+def encoder(tokenizer_file: bytes) -> Callable[[str], np.ndarray]:
+    """The token ids of a text, as the tokenizer in a JSON file gives them.
 
-    def __init__(self, tokenizer_file: bytes):
-        from tokenizers import Tokenizer
+    A byte-level vocabulary numbered in the order of its merges needs no list of
+    merges: the pair with the lowest number is joined first.  tiktoken encodes that
+    way several times faster; any other file is left to tokenizers."""
+    from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_file.decode())
-        self.tokenizer.encode_special_tokens = True
+    held = json.loads(tokenizer_file)
+    model, split = held["model"], held.get("pre_tokenizer") or {}
+    merged = [model["vocab"].get("".join(m.split(" ") if isinstance(m, str) else m), -1) for m in model.get("merges", [])]
+    plain = (model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+             and not held.get("normalizer") and not model.get("ignore_merges") and merged == sorted(set(merged)) and min(merged, default=0) >= 256)
+    tokenizer = Tokenizer.from_str(tokenizer_file.decode())
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        first, *rest = self.CUT.split(text) if self.ODD_SPACE.search(text) else text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+    if not plain:
+        return encode
+    import tiktoken
+
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # written as themselves
+    other = [b for b in range(256) if b not in shown]  # written from character 256 on
+    byte = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(other)}
+    special = {t["content"]: t["id"] for t in held.get("added_tokens", [])}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+    encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode_fast(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4")
+        except ValueError:  # its pattern gives up on about a million spaces in a row
+            return encode(text)
+
+    return encode_fast
 
 
 def _cut(tokenizer_file: bytes, size: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_file), np.array([END_ID], "<u4").tobytes()
+        encode, end = encoder(tokenizer_file), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for piece in hashing.slices(batch):
                 rows, start, sums, total, tokens = [], [], [], [], []
                 for row, text in enumerate(piece["text"].to_pylist()):
-                    ids = encoder.encode(text or "") + end
+                    ids = encode(text or "").tobytes() + end
                     for at in range(0, len(ids), 4 * size):
                         rows.append(row)
                         start.append(at // 4)
