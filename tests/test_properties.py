@@ -1,5 +1,7 @@
 """Properties of scoring over generated reports, and plan shape checks."""
 
+import re
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,9 +67,9 @@ def test_score_plan_has_no_single_partition_window(spark, sf001):
 
 
 def test_scan_reads_only_used_leaves(spark, sf001):
-    plan = _plan(jobs.traffic_bottlenecks(spark, sf001))
-    assert "gtfsRealtimeVersion" not in plan and "scheduleRelationship" not in plan
-    assert "landed_at" not in plan.split("ReadSchema")[-1].split("\n")[0]
+    plan = jobs.fleet_density_hourly(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = re.findall(r"ReadSchema: (\S+)", plan)
+    assert read == ["struct<entity:array<struct<vehicle:struct<vehicle:struct<id:string>,timestamp:string>>>>"]
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))

@@ -21,6 +21,7 @@ from transitlens.operators import regions as RG
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
 from transitlens.operators import vehicles as V
+from transitlens.schemas import REPORT_COLUMNS
 from transitlens.sources import feed as FEED
 from transitlens.sources import grid as GS
 from transitlens.sources import snapshots as SN
@@ -29,9 +30,11 @@ from transitlens.session import work_dir
 
 # -- shared inputs ---------------------------------------------------------
 
-def flat_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flattened reports of the snapshot table (shared input of many jobs)."""
-    return R.flatten_reports(tables.vehicle_snapshots(spark, tables_dir))
+def flat_reports(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Flattened reports of the snapshot table (shared input of many jobs).  If
+    columns are named, only they are read."""
+    wanted = columns or REPORT_COLUMNS
+    return R.flatten_reports(tables.snapshots_for(spark, tables_dir, wanted), columns=wanted)
 
 
 def scored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +42,15 @@ def scored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.score_reports(flat_reports(spark, tables_dir))
 
 
-def binned_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports with trust, hour and cell, before density is attached."""
-    return S.add_bins(flat_reports(spark, tables_dir))
+def binned_reports(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Reports with trust, hour and cell, before density is attached; with those
+    that follow from ``columns`` if any are named."""
+    return S.add_bins(flat_reports(spark, tables_dir, *columns))
+
+
+# Columns that the map cell, and the counts per cell and hour of day, follow from.
+CELL = ("latitude", "longitude")
+GRID = (*CELL, "vehicle_datetime", "vehicle_id")
 
 
 # -- reports and scores ----------------------------------------------------
@@ -58,46 +67,49 @@ def score_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports, vehicle reports and normalised density per cell and hour of day."""
-    return S.density_grid(binned_reports(spark, tables_dir))
+    return S.density_grid(binned_reports(spark, tables_dir, *GRID))
 
 
 # -- cell and hour summaries -----------------------------------------------
 
 def traffic_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact mean speed and vehicle reports per map cell, all hours pooled."""
-    return A.traffic_bottlenecks(binned_reports(spark, tables_dir))
+    return A.traffic_bottlenecks(
+        binned_reports(spark, tables_dir, *CELL, "vehicle_id", "speed_kmh"))
 
 
 def fleet_density_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle reports per hour of day, all dates pooled."""
-    return A.fleet_density_hourly(binned_reports(spark, tables_dir))
+    return A.fleet_density_hourly(
+        binned_reports(spark, tables_dir, "vehicle_id", "vehicle_datetime"))
 
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the reports and of each result table."""
-    return A.record_counts(S.cell_hour_counts(binned_reports(spark, tables_dir)))
+    return A.record_counts(S.cell_hour_counts(binned_reports(spark, tables_dir, *GRID)))
 
 
 def charging_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top cells by best viability, then peak density."""
     best_trust = F.max("trust_score").alias("trust_score")
-    return A.charging_sites(S.density_grid(binned_reports(spark, tables_dir), (best_trust,)))
+    binned = binned_reports(spark, tables_dir, *GRID, "speed_kmh", "bearing")
+    return A.charging_sites(S.density_grid(binned, (best_trust,)))
 
 
 def speed_density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and exact mean speed per cell-hour density value."""
-    return A.speed_density_curve(
-        S.cell_hour_counts(binned_reports(spark, tables_dir), A.exact_avg_speed()))
+    binned = binned_reports(spark, tables_dir, *GRID, "speed_kmh")
+    return A.speed_density_curve(S.cell_hour_counts(binned, A.exact_avg_speed()))
 
 
 def density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and exact speed sums per cell-hour, cell, hour and in total."""
-    return A.density_rollup(binned_reports(spark, tables_dir))
+    return A.density_rollup(binned_reports(spark, tables_dir, *GRID, "speed_kmh"))
 
 
 def cell_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and vehicle reports per cell and hour of day (no normalisation)."""
-    return S.cell_hour_counts(binned_reports(spark, tables_dir))
+    return S.cell_hour_counts(binned_reports(spark, tables_dir, *GRID))
 
 
 def peak_hour_per_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,22 +124,23 @@ def hourly_top_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slowest_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The slowest well-observed cells, ranked by exact mean speed."""
-    return A.slowest_cells(binned_reports(spark, tables_dir))
+    return A.slowest_cells(binned_reports(spark, tables_dir, *CELL, "speed_kmh"))
 
 
 def status_pivot_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per hour of day split by vehicle status."""
-    return A.status_pivot_hourly(binned_reports(spark, tables_dir))
+    return A.status_pivot_hourly(
+        binned_reports(spark, tables_dir, "current_status", "vehicle_datetime"))
 
 
 def distinct_vehicles_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct vehicles and reports per cell and hour of day."""
-    return A.distinct_vehicles_grid(binned_reports(spark, tables_dir))
+    return A.distinct_vehicles_grid(binned_reports(spark, tables_dir, *GRID))
 
 
 def density_by_date_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and density per cell and calendar hour (dates kept apart)."""
-    return A.density_by_date_hour(binned_reports(spark, tables_dir))
+    return A.density_by_date_hour(binned_reports(spark, tables_dir, *GRID, "vehicle_timestamp"))
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,12 +150,13 @@ def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trust_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports and their share per trust score value."""
-    return A.trust_distribution(binned_reports(spark, tables_dir))
+    return A.trust_distribution(binned_reports(spark, tables_dir, *CELL, "speed_kmh", "bearing"))
 
 
 def route_hourly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports, exact mean speed and distinct vehicles per route and hour."""
-    return A.route_hourly_speed(binned_reports(spark, tables_dir))
+    return A.route_hourly_speed(binned_reports(spark, tables_dir,
+        "route_id", "vehicle_datetime", "vehicle_id", "speed_kmh"))
 
 
 def speed_degradation_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,17 +168,18 @@ def speed_degradation_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_vehicles_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct vehicles per cell."""
-    return X.approx_distinct_vehicles_cell(binned_reports(spark, tables_dir))
+    return X.approx_distinct_vehicles_cell(binned_reports(spark, tables_dir, *CELL, "vehicle_id"))
 
 
 def approx_daily_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct vehicles per UTC day."""
-    return X.approx_daily_vehicles(flat_reports(spark, tables_dir))
+    return X.approx_daily_vehicles(
+        flat_reports(spark, tables_dir, "vehicle_id", "vehicle_datetime"))
 
 
 def approx_median_speed_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median speed per cell."""
-    return X.approx_median_speed_cell(binned_reports(spark, tables_dir))
+    return X.approx_median_speed_cell(binned_reports(spark, tables_dir, *CELL, "speed_kmh"))
 
 
 def density_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -198,22 +213,22 @@ def vehicle_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive fixes of each vehicle with distance and implied speed."""
-    return V.vehicle_tracks(flat_reports(spark, tables_dir))
+    return V.vehicle_tracks(flat_reports(spark, tables_dir, *V.TRACK_INPUT))
 
 
 def gps_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive fixes implying an impossible speed."""
-    return V.gps_jumps(flat_reports(spark, tables_dir))
+    return V.gps_jumps(flat_reports(spark, tables_dir, *V.TRACK_INPUT))
 
 
 def vehicle_daily_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance per vehicle and UTC day, GPS jumps left out."""
-    return V.vehicle_daily_distance(flat_reports(spark, tables_dir))
+    return V.vehicle_daily_distance(flat_reports(spark, tables_dir, *V.TRACK_INPUT))
 
 
 def dwell_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods a vehicle stood still in one cell."""
-    return V.dwell_sessions(flat_reports(spark, tables_dir))
+    return V.dwell_sessions(flat_reports(spark, tables_dir, *V.TRACK_INPUT))
 
 
 def dwell_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,32 +243,35 @@ def dwell_hours_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles reporting negative or impossibly high speeds."""
-    return V.speed_outliers(flat_reports(spark, tables_dir))
+    return V.speed_outliers(flat_reports(spark, tables_dir, "vehicle_id", "speed_kmh"))
 
 
 def vehicle_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle and UTC day: reports, fixes, times, hours and routes."""
-    return V.vehicle_daily_activity(flat_reports(spark, tables_dir))
+    return V.vehicle_daily_activity(flat_reports(spark, tables_dir,
+        "vehicle_id", "vehicle_timestamp", "vehicle_datetime", "route_id"))
 
 
 def daily_fleet_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct vehicles and reports per UTC day."""
-    return V.daily_fleet_size(flat_reports(spark, tables_dir))
+    return V.daily_fleet_size(flat_reports(spark, tables_dir, "vehicle_id", "vehicle_datetime"))
 
 
 def route_daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles, trips and reports per route and service date."""
-    return V.route_daily_service(flat_reports(spark, tables_dir))
+    return V.route_daily_service(
+        flat_reports(spark, tables_dir, "route_id", "start_date", "vehicle_id", "trip_id"))
 
 
 def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled start, route, vehicles and observed span per trip and date."""
-    return V.trip_summary(flat_reports(spark, tables_dir))
+    return V.trip_summary(flat_reports(spark, tables_dir,
+        "trip_id", "start_date", "start_time_raw", "route_id", "vehicle_id", "vehicle_datetime"))
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tidied fleet labels used by more than one vehicle id."""
-    return V.label_conflicts(flat_reports(spark, tables_dir))
+    return V.label_conflicts(flat_reports(spark, tables_dir, "vehicle_id", "vehicle_label"))
 
 
 def duplicate_in_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +282,8 @@ def duplicate_in_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stuck_trackers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixes repeated across many distinct feed snapshots."""
-    return V.stuck_trackers(flat_reports(spark, tables_dir))
+    return V.stuck_trackers(
+        flat_reports(spark, tables_dir, "vehicle_id", "vehicle_timestamp", "feed_timestamp"))
 
 
 # -- feed health -----------------------------------------------------------
@@ -327,7 +346,8 @@ def grid_demand_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_grid_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet activity beside mean grid demand per UTC hour."""
-    return G.fleet_grid_hourly(flat_reports(spark, tables_dir),
+    return G.fleet_grid_hourly(
+        flat_reports(spark, tables_dir, "vehicle_id", "vehicle_timestamp", "vehicle_datetime"),
                                grid_demand_hourly(spark, tables_dir))
 
 
@@ -400,7 +420,9 @@ def vehicle_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vehicle dimension built by upsert into an empty registry."""
     from transitlens.plans.merge import merge_registry
     target = work_dir(spark, "vehicle-registry")
-    return merge_registry(spark, flat_reports(spark, tables_dir), target)
+    reports = flat_reports(spark, tables_dir, "vehicle_id", "vehicle_timestamp",
+                           "vehicle_datetime", "feed_timestamp", "vehicle_label", "route_id")
+    return merge_registry(spark, reports, target)
 
 
 # -- single steps of the scoring chain -------------------------------------
@@ -420,31 +442,33 @@ def optional_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed and vehicle epoch seconds beside their UTC timestamps."""
-    return flat_reports(spark, tables_dir).select(
-        "entity_id", "feed_timestamp", "feed_datetime", "vehicle_timestamp", "vehicle_datetime")
+    return flat_reports(spark, tables_dir, "entity_id", "feed_timestamp", "feed_datetime",
+                        "vehicle_timestamp", "vehicle_datetime")
 
 
 def speed_kmh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-report speed in km/h."""
-    return flat_reports(spark, tables_dir).select(
-        "entity_id", "vehicle_id", "vehicle_timestamp", "speed_kmh")
+    return flat_reports(spark, tables_dir, "entity_id", "vehicle_id", "vehicle_timestamp",
+                        "speed_kmh")
 
 
 def trust_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-report trust score with the values its penalties read."""
-    return binned_reports(spark, tables_dir).select(
+    return binned_reports(spark, tables_dir, "entity_id", *CELL, "speed_kmh", "bearing").select(
         "entity_id", "latitude", "longitude", "speed_kmh", "bearing", "trust_score")
 
 
 def hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-report hour of day of the vehicle time (UTC)."""
-    return binned_reports(spark, tables_dir).select("entity_id", "vehicle_datetime",
+    reports = binned_reports(spark, tables_dir, "entity_id", "vehicle_datetime")
+    return reports.select("entity_id", "vehicle_datetime",
                                                     "hour_of_day")
 
 
 def geo_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-report map cell."""
-    return binned_reports(spark, tables_dir).select("entity_id", "latitude", "longitude",
+    reports = binned_reports(spark, tables_dir, "entity_id", *CELL)
+    return reports.select("entity_id", "latitude", "longitude",
                                                     "cluster_lat", "cluster_lon")
 
 

@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitlens.functions.columns import epoch_to_timestamp, integer_text, speed_kmh
-from transitlens.schemas import REPORT_COLUMNS, SNAPSHOT, SNAPSHOT_DOCUMENT
+from transitlens.schemas import REPORT_COLUMNS, REPORT_FIELDS, REPORTS, SNAPSHOT
 
 
-def declared_fields(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Snapshots with exactly the declared fields after the ``keep`` columns.
+def field(df: DataFrame, path: str, kind: str = "string") -> Column:
+    """A nested field, or a typed null where the feed never sends it.
 
-    Fields that a feed never sends become typed nulls.  Positions stay numbers
-    in tables stored that way and are text in all others."""
-    wanted = SNAPSHOT_DOCUMENT
-    if "entity" in snapshots.columns and snapshots.schema["entity"].dataType == SNAPSHOT["entity"].dataType:
-        wanted = SNAPSHOT
-    return snapshots.to(T.StructType([*(snapshots.schema[k] for k in keep), *wanted]))
+    Only the leaf itself is referred to, so a columnar scan reads nothing else."""
+    found = df.schema
+    for name in path.split("."):
+        if not isinstance(found, T.StructType) or name not in found.fieldNames():
+            return F.lit(None).cast(kind)
+        found = found[name].dataType
+    return F.col(path)
 
 
 def explode_entities(snapshots: DataFrame, keep: Sequence[str] = (),
@@ -30,45 +31,37 @@ def explode_entities(snapshots: DataFrame, keep: Sequence[str] = (),
     A null or empty entity list gives no rows.  ``with_position`` adds
     ``entity_pos``, the element's 0-based place in feed order.
     """
-    gen = F.posexplode("entity").alias("entity_pos", "entity") if with_position \
-        else F.explode("entity").alias("entity")
-    cols = [F.col(k) for k in keep]
-    return declared_fields(snapshots, keep).select(
-        *cols, F.col("header.timestamp").alias("feed_timestamp_text"), gen)
+    entities = field(snapshots, "entity", SNAPSHOT["entity"].dataType.simpleString())
+    gen = F.posexplode(entities).alias("entity_pos", "entity") if with_position \
+        else F.explode(entities).alias("entity")
+    stamp = field(snapshots, "header.timestamp").cast("string")
+    return snapshots.select(*keep, stamp.alias("feed_timestamp_text"), gen)
 
 
 def flatten_reports(snapshots: DataFrame, keep: Sequence[str] = (),
-                    with_position: bool = False) -> DataFrame:
+                    with_position: bool = False,
+                    columns: Sequence[str] = REPORT_COLUMNS) -> DataFrame:
     """Snapshot rows to the 16 report columns, plus the ``keep`` columns first.
 
     Text fields are copied verbatim; epoch text becomes a 64-bit integer (null
     when not an integer) and a UTC timestamp; speed becomes km/h rounded half
-    away from zero to 2 decimals.  Nothing is filtered.
+    away from zero to 2 decimals.  Nothing is filtered.  ``columns`` names the
+    report columns wanted, if not all.
     """
     e = explode_entities(snapshots, keep, with_position)
-    report, trip, position = (F.col(f"entity.vehicle{x}") for x in ("", ".trip", ".position"))
-    feed_ts = integer_text("feed_timestamp_text")
-    veh_ts = integer_text(report["timestamp"])
-    extra = [F.col(k) for k in keep] + ([F.col("entity_pos")] if with_position else [])
-    return e.select(
-        *extra,
-        feed_ts.alias("feed_timestamp"),
-        F.col("entity.id").alias("entity_id"),
-        trip["tripId"].alias("trip_id"),
-        trip["routeId"].alias("route_id"),
-        trip["startTime"].alias("start_time_raw"),
-        trip["startDate"].alias("start_date"),
-        position["latitude"].try_cast("double").alias("latitude"),
-        position["longitude"].try_cast("double").alias("longitude"),
-        position["bearing"].try_cast("double").alias("bearing"),
-        report["vehicle"]["id"].alias("vehicle_id"),
-        report["vehicle"]["label"].alias("vehicle_label"),
-        report["currentStatus"].alias("current_status"),
-        veh_ts.alias("vehicle_timestamp"),
-        epoch_to_timestamp(veh_ts).alias("vehicle_datetime"),
-        epoch_to_timestamp(feed_ts).alias("feed_datetime"),
-        speed_kmh(position["speed"].try_cast("double")).alias("speed_kmh"),
-    )
+
+    def value(name: str) -> Column:
+        path = REPORT_FIELDS[name]
+        source = F.col("feed_timestamp_text") if path.startswith("header.") else field(e, path)
+        if name == "speed_kmh":
+            return speed_kmh(source.try_cast("double"))
+        if name.endswith("_datetime"):
+            return epoch_to_timestamp(integer_text(source))
+        kind = REPORTS[name].dataType.simpleString()
+        return source.cast(kind) if kind == "string" else source.try_cast(kind)
+
+    extra = [*keep, *(["entity_pos"] if with_position else [])]
+    return e.select(*extra, *(value(c).alias(c) for c in columns))
 
 
 def report_columns(df: DataFrame) -> DataFrame:

@@ -57,14 +57,16 @@ def trust_score(p: ScoreParams = DEFAULT) -> Column:
 
 
 def add_bins(reports: DataFrame, p: ScoreParams = DEFAULT) -> DataFrame:
-    """Add trust_score, hour_of_day and the map cell (cluster_lat, cluster_lon)."""
-    return reports.select(
-        "*",
-        trust_score(p).alias("trust_score"),
-        hour_of_day("vehicle_datetime", p.tz).alias("hour_of_day"),
-        cell("latitude", p.cell_digits).alias("cluster_lat"),
-        cell("longitude", p.cell_digits).alias("cluster_lon"),
-    )
+    """Add trust_score, hour_of_day and the map cell (cluster_lat, cluster_lon),
+    each if the reports have the columns it is made from."""
+    made = {
+        "trust_score": (trust_score(p), {"latitude", "longitude", "speed_kmh", "bearing"}),
+        "hour_of_day": (hour_of_day("vehicle_datetime", p.tz), {"vehicle_datetime"}),
+        "cluster_lat": (cell("latitude", p.cell_digits), {"latitude"}),
+        "cluster_lon": (cell("longitude", p.cell_digits), {"longitude"}),
+    }
+    return reports.select("*", *(value.alias(name) for name, (value, needs) in made.items()
+                                 if needs <= set(reports.columns)))
 
 
 def normalized(density: Column, max_density: Column) -> Column:

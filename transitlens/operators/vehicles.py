@@ -17,6 +17,11 @@ from transitlens.operators.runs import islands
 from transitlens.schemas import REPORT_COLUMNS
 
 
+# What tracks, distances and dwells are made from.
+TRACK_INPUT = ["feed_timestamp", "entity_id", "latitude", "longitude", "vehicle_id",
+               "vehicle_timestamp", "speed_kmh"]
+
+
 def asc_nulls_last(c: str) -> list[Column]:
     """Sort-key parts ordering ``c`` ascending with nulls after all values."""
     return [F.col(c).isNull(), F.col(c)]
@@ -29,16 +34,20 @@ def pick_min(order: list[Column], value_cols: list[str]) -> tuple:
 
 
 def dedupe_reports(reports: DataFrame) -> DataFrame:
-    """One report per (vehicle_id, vehicle_timestamp): the earliest feed copy."""
+    """One report per (vehicle_id, vehicle_timestamp): the earliest feed copy.
+
+    ``reports`` may lack columns other than those two, the feed time, entity id,
+    position and speed, which decide between copies."""
     keys = ["vehicle_id", "vehicle_timestamp"]
-    values = [c for c in REPORT_COLUMNS if c not in keys]
+    held = [c for c in REPORT_COLUMNS if c in reports.columns]
+    values = [c for c in held if c not in keys]
     order = (asc_nulls_last("feed_timestamp") + asc_nulls_last("entity_id")
              + asc_nulls_last("latitude") + asc_nulls_last("longitude")
              + asc_nulls_last("speed_kmh"))
     agg, cols = pick_min(order, values)
     out = (reports.where(F.col("vehicle_id").isNotNull() & F.col("vehicle_timestamp").isNotNull())
            .groupBy(*keys).agg(agg).select(*keys, *cols))
-    return out.select(*REPORT_COLUMNS)
+    return out.select(*held)
 
 
 LATEST_COLUMNS = ["vehicle_id", "vehicle_timestamp", "vehicle_datetime", "latitude",

@@ -74,6 +74,40 @@ REPORT_COLUMNS = [
     "vehicle_datetime", "feed_datetime", "speed_kmh",
 ]
 
+# The snapshot field that each report column is read from.
+REPORT_FIELDS = {
+    "feed_timestamp": "header.timestamp",
+    "entity_id": "entity.id",
+    "trip_id": "entity.vehicle.trip.tripId",
+    "route_id": "entity.vehicle.trip.routeId",
+    "start_time_raw": "entity.vehicle.trip.startTime",
+    "start_date": "entity.vehicle.trip.startDate",
+    "latitude": "entity.vehicle.position.latitude",
+    "longitude": "entity.vehicle.position.longitude",
+    "bearing": "entity.vehicle.position.bearing",
+    "vehicle_id": "entity.vehicle.vehicle.id",
+    "vehicle_label": "entity.vehicle.vehicle.label",
+    "current_status": "entity.vehicle.currentStatus",
+    "vehicle_timestamp": "entity.vehicle.timestamp",
+    "vehicle_datetime": "entity.vehicle.timestamp",
+    "feed_datetime": "header.timestamp",
+    "speed_kmh": "entity.vehicle.position.speed",
+}
+
+
+def only(schema: T.StructType, paths: set[str]) -> T.StructType:
+    """The parts of a schema that the dotted paths lead to."""
+    kept = []
+    for f in schema:
+        below = {p.partition(".")[2] for p in paths if p.partition(".")[0] == f.name}
+        kind = f.dataType
+        if below and "" not in below:
+            kind = T.ArrayType(only(kind.elementType, below)) if isinstance(kind, T.ArrayType) else only(kind, below)
+        if below:
+            kept.append(T.StructField(f.name, kind))
+    return T.StructType(kept)
+
+
 SCORED_COLUMNS = REPORT_COLUMNS + [
     "trust_score", "hour_of_day", "cluster_lat", "cluster_lon", "density",
     "normalized_density", "ev_viability_prob",

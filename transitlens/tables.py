@@ -6,10 +6,12 @@ operators use and keeps the result stable when files carry extra fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from transitlens.schemas import SNAPSHOT_TABLE
+from transitlens.schemas import REPORT_FIELDS, SNAPSHOT_TABLE, only
 
 LANDED_DOCUMENTS = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -39,6 +41,17 @@ def vehicle_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(SNAPSHOT_TABLE).parquet(_path(tables_dir, "vehicle_snapshots"))
 
 
+def snapshots_for(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Snapshot rows with only the fields that these report columns need.
+
+    Spark prunes at most one field below an exploded list, so the fields are
+    named in the schema that the files are read with."""
+    fields = {REPORT_FIELDS[c] for c in columns}
+    if not any(f.startswith("entity.") for f in fields):
+        fields.add("entity.id")  # there is a report per entity
+    return spark.read.schema(only(SNAPSHOT_TABLE, fields)).parquet(_path(tables_dir, "vehicle_snapshots"))
+
+
 def landed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw snapshot documents: file_name, landed_at, body."""
     return spark.read.schema(LANDED_DOCUMENTS).parquet(_path(tables_dir, "landed_documents"))
