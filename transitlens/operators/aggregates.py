@@ -64,6 +64,14 @@ def _summed_avg_speed(alias: str = "avg_speed_kmh") -> tuple[Column, ...]:
     return tuple(add(f"_{alias}_{part}").alias(f"_{alias}_{part}") for add, part in parts)
 
 
+def merge_counts(parts: DataFrame) -> DataFrame:
+    """Counts per cell and hour of day of all reports, from those of parts of them
+    (``cell_hour_counts`` with the aggregates of ``exact_avg_speed``)."""
+    return parts.groupBy(*CELL_HOUR).agg(
+        F.sum("report_count").alias("report_count"), F.sum("density").alias("density"),
+        *_summed_avg_speed())
+
+
 def bottlenecks_from_grid(grid: DataFrame) -> DataFrame:
     """traffic_bottlenecks rolled up from a cell-hour grid that carries the
     exact speed aggregates (see ``exact_avg_speed``)."""

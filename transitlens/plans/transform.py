@@ -55,6 +55,17 @@ def read_snapshots_input(spark: SparkSession, input_path: str, input_format: str
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def result_tables(binned: DataFrame, counts: DataFrame,
+                  params: S.ScoreParams = S.DEFAULT) -> dict[str, DataFrame]:
+    """The three result tables of binned reports and their counts per cell and hour
+    of day (``cell_hour_counts`` with exact speed sums, cheap to read again)."""
+    grid = S.normalize_grid(counts)
+    scored = S.attach_density(binned, grid, params).select(
+        *SCORED_COLUMNS[:-1], S.ev_viability(params).alias("ev_viability_prob"))
+    tables = (scored, A.bottlenecks_from_grid(grid), A.hourly_from_grid(grid))
+    return dict(zip(RESULT_TABLES, tables))
+
+
 def _write_counted(df: DataFrame, name: str, target: Target, mode: str) -> int:
     obs = Observation(name)
     target.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, mode)
@@ -82,14 +93,7 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
     binned = spark.read.parquet(staging)
 
     grid_counts = materialize(S.cell_hour_counts(binned, A.exact_avg_speed()), "transform-grid")
-    grid = S.normalize_grid(grid_counts)
-    scored = S.attach_density(binned, grid, params).select(
-        *SCORED_COLUMNS[:-1], S.ev_viability(params).alias("ev_viability_prob"))
-    results = {
-        "ev_viability_hubs": scored,
-        "traffic_bottlenecks": A.bottlenecks_from_grid(grid),
-        "fleet_density_hourly": A.hourly_from_grid(grid),
-    }
+    results = result_tables(binned, grid_counts, params)
     counts = []
     try:
         for name in RESULT_TABLES:

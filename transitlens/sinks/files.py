@@ -3,7 +3,7 @@ partition-replacing republication and key-based upserts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,18 +122,25 @@ def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
 
 
 def write_version(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by a new version of it.
+    """Replace the table at ``path`` by a new version of it (see
+    ``replace_together``)."""
+    replace_together({".": df}, path)
 
-    Readers see the version before until the new one is complete, so a failed
-    write loses nothing.  ``df`` may read the table it replaces.  The version
-    before stays for those still reading it; older ones are deleted if this
+
+def replace_together(tables: Mapping[str, DataFrame], path: str) -> None:
+    """Replace all tables under ``path`` at once by a new version of them.
+
+    Readers see the version before until every table of the new one is complete,
+    so a failed write loses nothing.  The tables may read those they replace.  The
+    version before stays for those still reading it; older ones are deleted if this
     process wrote them.
     """
-    spark = df.sparkSession
+    spark = next(iter(tables.values())).sparkSession
     versions = _versions(spark, path)
     number = max(versions, default=0) + 1
     folder = claim_folder(spark, f"{path}/{VERSION}{number}")
-    df.write.parquet(folder)
+    for name, df in tables.items():
+        df.write.parquet(folder if name == "." else f"{folder}/{name}")
     jvm = spark.sparkContext._jvm
     mark = jvm.org.apache.hadoop.fs.Path(f"{folder}/{COMPLETE}")
     mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(mark).close()
@@ -143,15 +150,16 @@ def write_version(df: DataFrame, path: str) -> None:
             remove_work_dir(spark, f"{path}/{VERSION}{n}")
 
 
-def read_current(spark: SparkSession, path: str,
-                 schema: T.StructType | None = None) -> DataFrame | None:
-    """The newest complete version of a table from ``write_version``; None if
-    there is none yet."""
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                 table: str = ".") -> DataFrame | None:
+    """The newest complete version of a table from ``write_version``, or of one from
+    ``replace_together``; None if there is none yet."""
     complete = [n for n, done in _versions(spark, path).items() if done]
     if not complete:
         return None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{path}/{VERSION}{max(complete)}")
+    folder = f"{path}/{VERSION}{max(complete)}"
+    return reader.parquet(folder if table == "." else f"{folder}/{table}")
 
 
 def upsert(updates: DataFrame, target: str,

@@ -9,6 +9,8 @@ instead of adding copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,26 +27,28 @@ def _stamp(ts: F.Column) -> F.Column:
                          "yyyyMMdd_HHmmss")
 
 
-def ingest_batch(batch: DataFrame, docs: str, quarantine: str, status: str,
-                 batch_id: int) -> None:
-    """Decode one batch of payload rows; land good ones as documents."""
+def ingest_batch(batch: DataFrame, docs: str, quarantine: str, status: str, batch_id: int,
+                 also: Callable[[DataFrame], None] = lambda good: None) -> None:
+    """Decode one batch of payload rows; land good ones as documents.  ``also`` may
+    do more with the decoded good ones (file_name, document) before they are let go."""
     decoded = decode_documents(batch).join(
         batch.select("file_name", "captured_at"), "file_name")
     decoded = decoded.persist()
     try:
         good = decoded.where(F.col("error").isNull()).select(
-            folder_of("file_name").alias("feed"),
+            folder_of("file_name").alias("feed"), F.col("file_name").alias("payload"),
             F.concat(F.lit("transit_vehicles_"), _stamp(F.col("captured_at")),
                      F.lit(".json")).alias("document_name"),
             F.col("document").alias("value"))
-        (good.repartition("feed", "document_name").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("feed", "document_name").text(docs))
+        folders = ["feed", "payload", "document_name"]
+        (good.repartition(*folders).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*folders).text(docs))
         (decoded.where(F.col("error").isNotNull()).select("file_name", "captured_at", "error")
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
         (decoded.select("file_name", "captured_at", "feed_timestamp", "entity_count",
                         F.col("error").isNull().alias("ok"))
          .write.mode("overwrite").parquet(f"{status}/batch={batch_id}"))
+        also(decoded.where(F.col("error").isNull()).select("file_name", "document"))
     finally:
         decoded.unpersist()
 
@@ -53,8 +57,9 @@ def ingest_transit_feed(spark: SparkSession, landing: str, docs: str, quarantine
                         status: str, checkpoint: str, trigger: str = "once") -> StreamingQuery:
     """Decode newly landed payload rows (file_name, captured_at, payload):
     land one snapshot document per good payload as
-    ``docs/feed=<opNN>/document_name=transit_vehicles_<stamp>.json/``, and
-    quarantine bad payloads with their error."""
+    ``docs/feed=<opNN>/payload=<file_name>/document_name=transit_vehicles_<stamp>.json/``
+    (payloads of one second stay apart), and quarantine bad payloads with their
+    error."""
     stream = spark.readStream.schema(FEED_MESSAGES).parquet(landing)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -63,8 +68,11 @@ def ingest_transit_feed(spark: SparkSession, landing: str, docs: str, quarantine
     return start_query(stream.writeStream.foreachBatch(write), trigger, checkpoint)
 
 
+STATUS = "file_name string, captured_at timestamp, feed_timestamp long, entity_count int, ok boolean"
+
+
 def read_status(spark: SparkSession, status: str) -> DataFrame:
-    return spark.read.parquet(status).select("file_name", "captured_at", "feed_timestamp",
+    return spark.read.schema(STATUS).parquet(status).select("file_name", "captured_at", "feed_timestamp",
                                              "entity_count", "ok")
 
 
