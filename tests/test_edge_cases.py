@@ -166,3 +166,16 @@ def test_scheduled_start_after_midnight_and_in_a_zone(spark):
     assert utc["T2"] == datetime.datetime(2025, 7, 3, 0, 30)
     assert dublin["T2"] == datetime.datetime(2025, 7, 2, 23, 30)
     assert utc["T3"] is None and utc["T4"] is None
+
+
+def test_merging_an_empty_snapshot_table(spark, sf001, scratch):
+    from transitlens import tables
+    from transitlens.plans.merge import merge_reports
+    snapshots = tables.vehicle_snapshots(spark, sf001)
+    target, rejects = f"{scratch}/target", f"{scratch}/rejects"
+    assert merge_reports(spark, snapshots.limit(0), target, rejects).count() == 0
+    merged = merge_reports(spark, snapshots, target, rejects).count()
+    timeless = snapshots.withColumn("header", F.lit(None).cast(snapshots.schema["header"].dataType))
+    for _ in range(2):  # a second run adds no rejects
+        assert merge_reports(spark, timeless, target, rejects).count() == merged > 0
+        assert spark.read.parquet(rejects).count() == snapshots.select(F.explode("entity")).count() > 0

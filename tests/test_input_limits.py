@@ -6,16 +6,35 @@ import pytest
 from pyspark.sql import functions as F
 
 from transitlens.functions.columns import epoch_to_timestamp, hour_of_day, is_complete_json
-from transitlens.sources.feed import decode_documents, feed_message_class
+from transitlens.sources.feed import decode_documents, decode_feed, feed_message_class
+from transitlens.sources.grid import archive_rows
+from transitlens.sources.snapshots import parse_snapshot_documents, snapshot_overview
+from transitlens.tables import feed_messages
 
 
 @pytest.mark.parametrize("body, complete", [
     ('{"a": 1}', True), ("[1, 2]", True), ("3", True), ('"text"', True), ("null", True), ('{"a": 1} xyz', False), ('{"a": 1} {"b": 2}', False),
-    ('{"a": 1', False), ("", False), ("1, 2", False), ('{"a": 1, "a": 2}', False), (None, False)])
+    ('{"a": 1', False), ("", False), ("1, 2", False), ('{"a": 1, "a": 2}', True), (None, False),
+    ("1], [2", False), ('1, "w": 2', False), ('1}, {"v": 2', False), ('{"a" 1}', False), (" \n[{}] ", True), ("{'a': 1}", False),
+    ('{"it\'s": "\\"\'"}', True)])
 def test_complete_json(spark, body, complete):
     assert spark.createDataFrame([(body,)], "body string").select(is_complete_json(F.col("body"))).first()[0] is complete
 
 
+def test_documents_with_repeated_keys_are_kept(spark):
+    body = '{"header": {"timestamp": "5"}, "entity": [], "entity": [{"id": "1", "id": "2"}]}'  # made up
+    docs = spark.createDataFrame([("a_20250303_000000.json", None, body)], "file_name string, landed_at timestamp, body string")
+    archived = archive_rows(docs).first()
+    assert archived.is_json and archived.payload == body
+    read = snapshot_overview(parse_snapshot_documents(docs)).first()
+    assert (read.feed_timestamp, read.entity_count) == (5, 1)
+
+
+def test_payloads_are_decoded_once(spark, sf001):
+    plan = decode_feed(feed_messages(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
 def test_hours_do_not_follow_the_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "Europe/Dublin")
     try:

@@ -60,10 +60,14 @@ def utc_date(ts: str | Column) -> Column:
 def is_complete_json(text: Column) -> Column:
     """True when the text is one JSON value and nothing else.
 
-    The parser stops after the first value, so the text must also parse inside
-    a list and as an object's member.  Objects that repeat a key are refused."""
-    inside = (F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce(F.try_parse_json(inside[0]).isNotNull() & F.try_parse_json(inside[1]).isNotNull(), F.lit(False))
+    The parser stops after the first value, so the text must be the only element of
+    a list and the only member of an object.  Objects may repeat a key."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))) == F.array(F.lit("v"))
+    # the parser takes single quotes for double ones: allow them inside strings only
+    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    quoted = F.when(text.contains("'"), ~outside.contains("'")).otherwise(F.lit(True))
+    return F.coalesce(alone & member & quoted, F.lit(False))
 
 
 def utc_hour_start(epoch_s: str | Column) -> Column:

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from transitlens import tables
 from transitlens.operators import aggregates as A
 from transitlens.operators import approximate as X
+from transitlens.operators import charging as C
 from transitlens.operators import feed_health as H
 from transitlens.operators import grid as G
+from transitlens.operators import quadtree as Q
 from transitlens.operators import regions as RG
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
@@ -25,7 +27,7 @@ from transitlens.schemas import REPORT_COLUMNS
 from transitlens.sources import feed as FEED
 from transitlens.sources import grid as GS
 from transitlens.sources import snapshots as SN
-from transitlens.session import work_dir
+from transitlens.session import materialize, work_dir
 
 
 # -- shared inputs ---------------------------------------------------------
@@ -194,6 +196,11 @@ def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RG.hotspot_regions(traffic_bottlenecks(spark, tables_dir))
 
 
+def adaptive_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells that are small where traffic is dense and large where it is thin."""
+    return Q.adaptive_cells(flat_reports(spark, tables_dir, *CELL, "vehicle_id"))
+
+
 def site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means centres of the most viable cells: candidate charging sites."""
     return RG.site_clusters(scored_reports(spark, tables_dir))
@@ -286,6 +293,35 @@ def stuck_trackers(spark: SparkSession, tables_dir: str) -> DataFrame:
         flat_reports(spark, tables_dir, "vehicle_id", "vehicle_timestamp", "feed_timestamp"))
 
 
+# -- charging --------------------------------------------------------------
+
+def site_charging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles at once per cell, and how much of their time has low grid demand."""
+    return C.site_charging_load(binned_reports(spark, tables_dir, *C.STOP_INPUT),
+                                grid_demand_series(spark, tables_dir))
+
+
+def site_coverage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charging sites that together serve the most vehicles."""
+    return C.site_coverage_plan(binned_reports(spark, tables_dir, *C.STOP_INPUT))
+
+
+def range_between_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Longest distance each vehicle drives between stops at a charging site."""
+    return C.range_between_charges(flat_reports(spark, tables_dir, *C.RANGE_INPUT),
+                                   charging_sites(spark, tables_dir))
+
+
+def charging_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where each vehicle charges; days with too few chances to charge go to
+    a table of their own."""
+    plan = materialize(C.charging_plan(
+        binned_reports(spark, tables_dir, *C.STOP_INPUT),
+        vehicle_daily_distance(spark, tables_dir), grid_demand_series(spark, tables_dir)), "charging-plan")
+    C.charging_shortfall(plan).write.parquet(work_dir(spark, "charging-shortfall"))
+    return C.charging_schedule(plan)
+
+
 # -- feed health -----------------------------------------------------------
 
 def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ snapshots (a stuck tracker, a re-served feed) never gathers in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,8 +78,9 @@ def track_points(reports: DataFrame) -> DataFrame:
                    & (F.col("latitude") != 0) & (F.col("longitude") != 0))
 
 
-def track_pairs(points: DataFrame) -> DataFrame:
-    """Consecutive fixes of each vehicle with distance, time and implied speed.
+def track_pairs(points: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Consecutive fixes of each vehicle with distance, time and implied speed, and
+    the ``carry`` columns of the first of both as ``from_...``.
 
     Pairs inside one UTC day come from a window over (vehicle, day), so a
     long-lived vehicle is spread over many tasks; the pairs that cross
@@ -85,15 +88,16 @@ def track_pairs(points: DataFrame) -> DataFrame:
     """
     p = points.select("vehicle_id", F.col("vehicle_timestamp").alias("ts"),
                       F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                      F.floor(F.col("vehicle_timestamp") / 86400).alias("day"))
+                      F.floor(F.col("vehicle_timestamp") / 86400).alias("day"), *carry)
     w = Window.partitionBy("vehicle_id", "day").orderBy("ts")
     within = p.select(
         "vehicle_id",
         F.lag("ts").over(w).alias("from_ts"), F.col("ts").alias("to_ts"),
         F.lag("lat").over(w).alias("from_lat"), F.lag("lon").over(w).alias("from_lon"),
         F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"),
+        *(F.lag(c).over(w).alias(f"from_{c}") for c in carry),
     ).where(F.col("from_ts").isNotNull())
-    fix = F.struct("ts", "lat", "lon")
+    fix = F.struct("ts", "lat", "lon", *carry)
     days = p.groupBy("vehicle_id", "day").agg(F.min_by(fix, F.col("ts")).alias("first"),
                                               F.max_by(fix, F.col("ts")).alias("last"))
     wd = Window.partitionBy("vehicle_id").orderBy("day")
@@ -101,14 +105,15 @@ def track_pairs(points: DataFrame) -> DataFrame:
         F.col("prev").isNotNull()).select(
         "vehicle_id", F.col("prev.ts").alias("from_ts"), F.col("first.ts").alias("to_ts"),
         F.col("prev.lat").alias("from_lat"), F.col("prev.lon").alias("from_lon"),
-        F.col("first.lat").alias("to_lat"), F.col("first.lon").alias("to_lon"))
+        F.col("first.lat").alias("to_lat"), F.col("first.lon").alias("to_lon"),
+        *(F.col(f"prev.{c}").alias(f"from_{c}") for c in carry))
     pairs = within.unionByName(across)
     dist = haversine_m(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
     dt = F.try_subtract(F.col("to_ts"), F.col("from_ts"))
     return pairs.select(
         "vehicle_id", "from_ts", "to_ts", dt.alias("dt_s"), dist.alias("distance_m"),
         (dist / dt * 3.6).alias("implied_speed_kmh"),
-        "from_lat", "from_lon", "to_lat", "to_lon")
+        "from_lat", "from_lon", "to_lat", "to_lon", *(f"from_{c}" for c in carry))
 
 
 TRACK_COLUMNS = ["vehicle_id", "from_ts", "to_ts", "dt_s", "distance_m", "implied_speed_kmh"]

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from transitlens.functions.columns import descending, utc_date
 from transitlens.operators.reports import flatten_reports
-from transitlens.schemas import REPORT_COLUMNS
+from transitlens.schemas import REPORT_COLUMNS, REPORTS, SNAPSHOT_TABLE
 from transitlens.session import materialize, release
-from transitlens.sinks.files import MAX_RECORDS_PER_FILE, path_exists, upsert
+from transitlens.sinks.files import MAX_RECORDS_PER_FILE, append_new, path_exists, upsert
 
 REPORT_KEY = ["feed_timestamp", "entity_id"]
 MERGED_COLUMNS = REPORT_COLUMNS + ["file_name", "landed_at"]
@@ -43,9 +44,7 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
     to ``rejects``.  Returns the merged target."""
     rows = report_rows(snapshots)
     keyed = F.col("feed_timestamp").isNotNull() & F.col("entity_id").isNotNull()
-    # rejects are replaced per source file, so a rerun does not repeat them
-    (rows.where(~keyed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(rejects))
+    append_new(rows.where(~keyed), rejects)
     updates = materialize(reduce_reports(rows.where(keyed)))
     dates = [r[0] for r in updates.select("feed_date").distinct().collect()]
     merged = updates
@@ -64,7 +63,8 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*MERGED_COLUMNS)
+    schema = T.StructType([*REPORTS, *(SNAPSHOT_TABLE[c] for c in ("file_name", "landed_at"))])
+    return spark.read.schema(schema).parquet(target).select(*MERGED_COLUMNS)
 
 
 # -- vehicle registry ------------------------------------------------------
