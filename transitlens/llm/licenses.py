@@ -1,13 +1,15 @@
 """Find license texts in documents by voting along diagonals.
 
 A document that quotes a license shares runs of ``GRAM`` words with its
-template.  Each shared run votes for the difference of its two positions; many
-votes for one difference, or for neighbouring ones where words were added or
-left out, make a span.  A span counts if it covers enough of the template.
+template.  Each shared run votes for the difference of its two positions;
+neighbouring differences, as where words were added or left out, make a span.  A
+span is verified by its longest chain of runs that come in the template's order,
+each template position once, so a phrase repeated many times counts as one.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,26 +19,17 @@ from pyspark.sql import functions as F
 
 from transitlens import session
 from transitlens.llm import hashing
+from transitlens.llm.license_texts import NOTICES, TEXTS
 
 GRAM = 3
 #: Diagonals at most so far apart belong to one span.
 GAP = 3
-#: Share of a template's runs that a span must hold.
-LEAST_SHARE = 0.6
+#: A span must hold this share of its template's runs, or so many words of it.
+LEAST_SHARE, LEAST_WORDS = 0.6, 30
+#: Share of a span's own words that must be the template's.
+DENSE = 0.6
 #: Phrases that name a license by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Openings of widely used license texts and notices, in words.
-TEMPLATES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
-    "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "all-rights-reserved": "all rights reserved no part of this publication may be reproduced",
-}
-#: Short notices that stand alone, found like templates.
-NOTICES = {"this work is licensed under the gnu general public license version 3": "gpl", "all rights reserved": "all-rights-reserved"}
 #: Words are runs of letters, digits and bytes outside ASCII.
 SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -71,7 +64,39 @@ def _hits(known: np.ndarray):
     return hits
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+def chain(hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest chain of (position in the text, position in the template) pairs in
+    which both rise."""
+    least, ends, before = [], [], {}
+    for at, place in sorted(hits, key=lambda hit: (hit[0], -hit[1])):
+        n = bisect_left(least, place)
+        before[at, place] = ends[n - 1] if n else None
+        least[n:n + 1], ends[n:n + 1] = [place], [(at, place)]
+    links = [ends[-1]] if ends else []
+    while links and before[links[-1]]:
+        links.append(before[links[-1]])
+    return links[::-1]
+
+
+def covered(places: list[int]) -> int:
+    """Words that runs starting at these rising places cover."""
+    return GRAM + sum(min(GRAM, b - a) for a, b in zip(places, places[1:]))
+
+
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans that quote enough of their template: start, end and share."""
+    for batch in batches:
+        rows = []
+        for span in batch.to_pylist():
+            at, places = zip(*chain([(h["at"], h["place"]) for h in span["hits"]]))
+            share, start, end = len(places) / span["size"], at[0], at[-1] + GRAM
+            enough = share >= LEAST_SHARE or covered(places) >= LEAST_WORDS
+            if enough and covered(at) >= DENSE * (end - start):
+                rows.append({"__row": span["__row"], "start": start, "end": end, "label": span["label"], "share": share})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([("__row", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("label", pa.string()), ("share", pa.float64())]))
+
+
+def find_licenses(docs: DataFrame, templates: dict[str, str] = TEXTS, phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """Documents, without their text, with the licenses that they name or quote.
 
@@ -88,14 +113,14 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     long += [(label, p, g, False, len(phrases) + n) for n, (label, text) in enumerate([*templates.items(), *((label, text) for text, label in notices.items())]) for _, p, g in _positions([text])]
     known = spark.createDataFrame(long, "label string, place long, gram long, is_phrase boolean, template long")
     sizes = known.groupBy("template").agg(F.count("*").alias("size"))
-    known = F.broadcast(known.join(sizes, "template"))  # as large as the templates given
+    known = known.join(sizes, "template")  # Spark broadcasts it if it is small
     docs = docs.drop("n_words", "runs", "__row", "n_base", "first_word", "last_word", "base_labels", "labels", "spans", "score").withColumn("__row", F.monotonically_increasing_id())
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     runs = docs.mapInArrow(_hits(np.array([x[2] for x in long])), f"{schema}, n_words long, runs array<struct<gram:long, at:long>>")
     runs = session.materialize(runs, "license-runs")
     votes = (runs.select("__row", F.explode("runs").alias("run")).select("__row", "run.*").join(known, "gram")
              .groupBy("__row", "template", "label", "is_phrase", "size", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("start"), (F.max("at") + GRAM).alias("end")))
+             .agg(F.count("*").alias("votes"), F.collect_list(F.struct("at", "place")).alias("hits")))  # runs of one document
     named = (votes.where("is_phrase and votes = size").groupBy("__row")
              .agg(F.count("*").alias("n_base"), F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_word"), F.collect_set("label").alias("named")))
     in_order = Window.partitionBy("__row", "template").orderBy("diagonal")
@@ -103,8 +128,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
              .withColumn("new", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > GAP, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(in_order))
              .groupBy("__row", "template", "label", "size", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end"))
-             .withColumn("share", F.least(F.col("votes") / F.col("size"), F.lit(1.0))).where(F.col("share") >= LEAST_SHARE)
+             .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("hits")).alias("hits"))
+             .where((F.col("votes") >= LEAST_SHARE * F.col("size")) | (F.col("votes") >= LEAST_WORDS // GRAM))
+             .select("__row", "label", "size", "hits").mapInArrow(_verify, "__row long, start long, end long, label string, share double")
              .groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("start", "end", "label", "share"))).alias("spans")))
     none = F.array().cast("array<string>")
     joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
