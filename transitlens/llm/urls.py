@@ -32,8 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``.  A rule
     fits its host and all hosts below it, if the path starts with the rule's.
-    The longest wins, and of equal ones that block.  Where none fits, ``rule``
-    is null and the verdict is to allow.  Null addresses and those without
+    The longest wins; of equally long ones the last in alphabetical order, and of
+    two verdicts on one rule the blocking one.  Where none fits, ``rule`` is null and
+    the verdict is to allow.  Null addresses and those without
     ``://`` have an empty host and path.  Columns of the same names are
     replaced.
     """
