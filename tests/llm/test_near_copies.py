@@ -63,3 +63,12 @@ def test_missing_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     assert all(r.kept for r in group_near_copies(docs).collect())
     assert group_near_copies(docs.limit(0)).collect() == []
+
+
+def test_ids_of_all_64_bits(spark):
+    text = " ".join(f"w{x}" for x in range(40))
+    ids = [2**63 - 1, -2**63, 2**62 + 5, -2**60]
+    rows = [(i, text + " " + "end " * k) for k, i in enumerate(ids)] + [(2**61, "another text of six words"), (2**61 + 1, "")]
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == expected(rows)
+    assert {got[i][1] for i in ids} == {-2**63}

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens import session
@@ -27,10 +27,18 @@ PERCENT = 75
 #: At 75 % similarity, a pair shares none of the buckets once in 300,000 times.
 BANDS, ROWS = 64, 6
 BINS = BANDS * ROWS
-ID_LIMIT = 1 << 56
+#: Documents are ranked by a number below this, a hash of their id: a rank then
+#: fits beside it into 64 bits.  Two documents have the same number once in 2**56
+#: pairs; only a link between just these two would be missed.
+NUMBERS = 1 << 56
+NUMBER = "__number"
 U64 = np.uint64
 
 
+def _number(doc_id: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.col(doc_id).cast("long"), F.lit(7)), 8)
+
+
 def shingle_sets(piece: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each document, one after the other, and
     where each document's begin."""
@@ -78,26 +86,27 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = hashing.mix(hashing.range_hashes(least.ravel(), start, start + ROWS) + np.tile(np.arange(BANDS, dtype=U64), len(least)))
             filled = np.cumsum(np.diff(first) > 0) - 1
             packed = [keys[k * BANDS : (k + 1) * BANDS].tobytes() if size else b"" for k, size in zip(filled, np.diff(first))]
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece[blocks.BLOCK], pa.array(np.diff(first)), pa.array(packed, pa.binary())],
-                                             ["doc_id", blocks.BLOCK, "n_shingles", "keys"])
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece[NUMBER], piece[blocks.BLOCK], pa.array(np.diff(first)), pa.array(packed, pa.binary())],
+                                             ["doc_id", NUMBER, blocks.BLOCK, "n_shingles", "keys"])
 
 
-def _keys_and_ids(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _keys_and(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """All bucket keys of a block, each with its document's value in ``column``."""
     keys = np.frombuffer(b"".join(table["keys"].to_pylist()), U64)
-    return keys, np.repeat(blocks.ids_of(table)[table["n_shingles"].to_numpy() > 0], BANDS)
+    return keys, np.repeat(table[column].to_numpy()[table["n_shingles"].to_numpy() > 0], BANDS)
 
 
 def _ask_buckets(parts: int):
-    return lambda table: blocks.requests(table[blocks.BLOCK][0].as_py(), parts, *_keys_and_ids(table))
+    return lambda table: blocks.requests(table[blocks.BLOCK][0].as_py(), parts, *_keys_and(table, "doc_id"))
 
 
 def _ask_centres(parts: int):
     """Ask again for shared buckets only, ranked by how many a document shares."""
     def ask(table: pa.Table, replies: pa.Table) -> pa.Table:
-        keys, ids = _keys_and_ids(table)
+        keys, numbers = _keys_and(table, NUMBER)
         shared = blocks.look_up(keys, blocks.holders(replies)) != blocks.LAST_ID
         alone = BANDS - np.repeat(shared.reshape(-1, BANDS).sum(axis=1), BANDS)
-        ranked = np.minimum(alone, 63) * (2 * ID_LIMIT) + ids + ID_LIMIT
+        ranked = np.minimum(alone, 63) * NUMBERS + numbers
         return blocks.requests(table[blocks.BLOCK][0].as_py() if len(table) else 0, parts, keys[shared], ranked[shared])
 
     return ask
@@ -105,49 +114,45 @@ def _ask_centres(parts: int):
 
 def _centres(table: pa.Table, replies: pa.Table) -> pa.Table:
     """The centres that a block's documents are to be compared with."""
-    keys, ids = _keys_and_ids(table)
+    keys, numbers = _keys_and(table, NUMBER)
     ranked = blocks.look_up(keys, blocks.holders(replies))
-    centre = ranked % (2 * ID_LIMIT) - ID_LIMIT
-    centre = np.unique(centre[(ranked != blocks.LAST_ID) & (centre != ids)])
+    centre = ranked % NUMBERS
+    centre = np.unique(centre[(ranked != blocks.LAST_ID) & (centre != numbers)])
     block = table[blocks.BLOCK][0].as_py() if len(table) else 0
-    return pa.table({"doc_id": pa.array(centre), "asking": pa.array(np.full(len(centre), block), pa.int64())})
+    return pa.table({NUMBER: pa.array(centre), "asking": pa.array(np.full(len(centre), block), pa.int64())})
 
 
 def _ask_groups(parts: int):
     """Ask which buckets hold several groups, and for the largest group of each."""
     def ask(table: pa.Table) -> pa.Table:
-        keys, _ = _keys_and_ids(table)
-        return blocks.requests(table[blocks.BLOCK][0].as_py(), parts, keys, _ranks(table))
+        return blocks.requests(table[blocks.BLOCK][0].as_py(), parts, *_keys_and(table, "rank"))
 
     return ask
 
 
-def _ranks(table: pa.Table) -> np.ndarray:
-    return np.repeat(table["rank"].to_numpy()[table["n_shingles"].to_numpy() > 0], BANDS)
-
-
 def _outside(table: pa.Table, replies: pa.Table) -> pa.Table:
     """For each bucket of several groups, a row for the block, and one for each
     of its documents outside the largest group."""
-    keys, ids = _keys_and_ids(table)
+    keys, ranks = _keys_and(table, "rank")
+    _, numbers = _keys_and(table, NUMBER)
     largest = blocks.look_up(keys, blocks.holders(replies))
     mixed = largest != blocks.LAST_ID
-    held, own = np.unique(keys[mixed]), mixed & (largest != _ranks(table))
+    held, own = np.unique(keys[mixed]), mixed & (largest != ranks)
     block = table[blocks.BLOCK][0].as_py() if len(table) else 0
     return pa.table({"key": pa.array(np.r_[held, keys[own]].view(np.int64)), "asking": pa.array([block] * len(held) + [None] * int(own.sum()), pa.int64()),
-                     "doc_id": pa.array([None] * len(held) + ids[own].tolist(), pa.int64())})
+                     NUMBER: pa.array([None] * len(held) + numbers[own].tolist(), pa.int64())})
 
 
 def _send_sets(table: pa.Table, wanted: pa.Table) -> pa.Table:
     """Each wanted document's full set, for every block that asks."""
-    ids, asking = wanted["doc_id"].to_numpy(), wanted["asking"].to_numpy()
+    numbers, asking = wanted[NUMBER].to_numpy(), wanted["asking"].to_numpy()
     out = [[], [], []]
-    own = table.filter(pa.array(np.isin(blocks.ids_of(table), ids)))
-    order = np.argsort(ids, kind="stable")
+    own = table.filter(pa.array(np.isin(table[NUMBER].to_numpy(), numbers)))
+    order = np.argsort(numbers, kind="stable")
     for piece in blocks.batches(own):
         hashes, first = shingle_sets(piece)
-        for k, i in enumerate(blocks.ids_of(piece)):
-            a, b = np.searchsorted(ids, [i, i + 1], sorter=order)
+        for k, (i, number) in enumerate(zip(blocks.ids_of(piece), piece[NUMBER].to_numpy())):
+            a, b = np.searchsorted(numbers, [number, number + 1], sorter=order)
             held = hashes[first[k] : first[k + 1]].tobytes()
             for block in asking[order[a:b]]:
                 out[0].append(block), out[1].append(i), out[2].append(held)
@@ -171,7 +176,7 @@ def _confirm(percent: int):
                     continue
                 at = np.arange(n.sum()) + np.repeat(a - (np.cumsum(n) - n), n)
                 common = np.bincount(owner[at], minlength=len(piece))
-                linked = (100 * common >= percent * (sizes + len(own) - common)) & (common > 0) & (ids != name) & (ids != blocks.LAST_ID)
+                linked = (100 * common >= percent * (sizes + len(own) - common)) & (common > 0) & (ids != name)
                 found.append(np.c_[ids[linked], np.full(linked.sum(), name)])
         ids, least = smallest_reachable(np.concatenate(found))
         return pa.table({"a": pa.array(ids), "b": pa.array(least)})
@@ -220,16 +225,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _between_groups(keys: DataFrame, groups: DataFrame, parts: int) -> DataFrame:
-    """(doc_id, asking): documents that share a bucket with a larger group, and
+    """(number, asking): documents that share a bucket with a larger group, and
     the blocks with members of that bucket."""
     sizes = groups.groupBy("component_id").agg((F.count("*") + 1).alias("size"))
     named = keys.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).join(sizes, "component_id", "left")
-    rank = (63 - F.floor(F.log2(F.coalesce("size", F.lit(1))))) * F.lit(2 * ID_LIMIT) + F.col("component_id") + F.lit(ID_LIMIT)
-    named = session.materialize(named.select("doc_id", blocks.BLOCK, "n_shingles", "keys", rank.cast("long").alias("rank")), "buckets")
+    rank = (63 - F.floor(F.log2(F.coalesce("size", F.lit(1))))) * F.lit(NUMBERS) + _number("component_id")
+    named = session.materialize(named.select(NUMBER, blocks.BLOCK, "n_shingles", "keys", rank.cast("long").alias("rank")), "buckets")
     mixed = blocks.shared_keys(named.groupBy(blocks.BLOCK).applyInArrow(_ask_groups(parts), blocks.REQUEST))
-    rows = session.materialize(blocks.with_replies(named, mixed, _outside, "key long, asking long, doc_id long"), "between")
-    return (rows.where("doc_id is not null").select("key", "doc_id")
-            .join(rows.where("asking is not null").select("key", "asking"), "key").select("doc_id", "asking").distinct())
+    rows = session.materialize(blocks.with_replies(named, mixed, _outside, f"key long, asking long, {NUMBER} long"), "between")
+    return (rows.where("asking is null").select("key", NUMBER)
+            .join(rows.where("asking is not null").select("key", "asking"), "key").select(NUMBER, "asking").distinct())
 
 
 def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -239,23 +244,23 @@ def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     ``percent`` of their union in common; ``component_id`` is the smallest
     ``doc_id`` that links lead to, and only that document is kept.  A text of
     fewer words is one shingle; one without words, null or not, and a row without an id
-    are linked with nothing.  Rows with equal ids count as one document.  Ids lie
-    within 2**56 of zero.  Columns of the same names are replaced.
+    are linked with nothing.  Rows with equal ids count as one document.  Columns of the same names are replaced.
     """
     docs = docs.drop("n_shingles", "component_id", "kept", blocks.BLOCK)
     dealt, parts = blocks.in_blocks(docs)
-    texts = dealt.select("doc_id", "text", blocks.BLOCK)
-    keys = session.materialize(texts.where("doc_id is not null").mapInArrow(_bucket_keys, f"doc_id long, {blocks.BLOCK} long, n_shingles long, keys binary"), "buckets")
+    block = F.pmod(F.col(NUMBER), F.lit(parts))
+    texts = dealt.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", _number("doc_id").alias(NUMBER)).withColumn(blocks.BLOCK, block)
+    keys = session.materialize(texts.mapInArrow(_bucket_keys, f"doc_id long, {NUMBER} long, {blocks.BLOCK} long, n_shingles long, keys binary"), "buckets")
     shared = blocks.shared_keys(keys.groupBy(blocks.BLOCK).applyInArrow(_ask_buckets(parts), blocks.REQUEST))
     ranked = blocks.shared_keys(blocks.with_replies(keys, shared, _ask_centres(parts), blocks.REQUEST))
-    wanted = blocks.with_replies(keys, ranked, _centres, "doc_id long, asking long").withColumn(blocks.BLOCK, blocks.number("doc_id", parts))
+    wanted = blocks.with_replies(keys, ranked, _centres, f"{NUMBER} long, asking long").withColumn(blocks.BLOCK, block)
 
     def links(wanted: DataFrame) -> DataFrame:
         sets = blocks.with_replies(texts, wanted, _send_sets, f"{blocks.BLOCK} long, doc_id long, shingles binary")
         return blocks.with_replies(texts, sets, _confirm(percent), "a long, b long")
 
     groups = components(links(wanted))
-    wanted = _between_groups(keys, groups, parts).withColumn(blocks.BLOCK, blocks.number("doc_id", parts))
+    wanted = _between_groups(keys, groups, parts).withColumn(blocks.BLOCK, block)
     groups = components(groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(links(wanted)))
     sizes = keys.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (docs.join(sizes, "doc_id", "left").join(groups, "doc_id", "left")
