@@ -16,6 +16,7 @@ from transitlens import tables
 from transitlens.operators import aggregates as A
 from transitlens.operators import approximate as X
 from transitlens.operators import charging as C
+from transitlens.operators import congestion as J
 from transitlens.operators import feed_health as H
 from transitlens.operators import grid as G
 from transitlens.operators import quadtree as Q
@@ -196,6 +197,11 @@ def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RG.hotspot_regions(traffic_bottlenecks(spark, tables_dir))
 
 
+def congestion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic jams: where and when they start, how far they spread and how long they last."""
+    return J.congestion_events(flat_reports(spark, tables_dir, *V.TRACK_INPUT))
+
+
 def adaptive_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map cells that are small where traffic is dense and large where it is thin."""
     return Q.adaptive_cells(flat_reports(spark, tables_dir, *CELL, "vehicle_id"))
