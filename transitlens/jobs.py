@@ -21,6 +21,7 @@ from transitlens.operators import feed_health as H
 from transitlens.operators import grid as G
 from transitlens.operators import quadtree as Q
 from transitlens.operators import regions as RG
+from transitlens.operators import reach as RE
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
 from transitlens.operators import vehicles as V
@@ -312,6 +313,12 @@ def site_coverage_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.site_coverage_plan(binned_reports(spark, tables_dir, *C.STOP_INPUT))
 
 
+def site_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driving time from each map cell to the nearest charging site."""
+    return RE.site_reach(flat_reports(spark, tables_dir, *V.TRACK_INPUT),
+                         charging_sites(spark, tables_dir))
+
+
 def range_between_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longest distance each vehicle drives between stops at a charging site."""
     return C.range_between_charges(flat_reports(spark, tables_dir, *C.RANGE_INPUT),
