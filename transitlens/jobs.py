@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens import tables
+from transitlens.functions.columns import cents
 from transitlens.operators import aggregates as A
 from transitlens.operators import approximate as X
 from transitlens.operators import charging as C
@@ -24,6 +25,7 @@ from transitlens.operators import regions as RG
 from transitlens.operators import reach as RE
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
+from transitlens.operators import speed_curve as SC
 from transitlens.operators import vehicles as V
 from transitlens.schemas import REPORT_COLUMNS
 from transitlens.sources import feed as FEED
@@ -106,6 +108,13 @@ def speed_density_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.speed_density_curve(S.cell_hour_counts(binned, A.exact_avg_speed()))
 
 
+def falling_speed_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curve of speed against density that never rises."""
+    binned = binned_reports(spark, tables_dir, *GRID, "speed_kmh")
+    speeds = (F.count(cents("speed_kmh")).alias("speed_count"), A.speed_cents_sum().alias("speed_cents"))
+    return SC.falling_speed_curve(S.cell_hour_counts(binned, speeds))
+
+
 def density_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and exact speed sums per cell-hour, cell, hour and in total."""
     return A.density_rollup(binned_reports(spark, tables_dir, *GRID, "speed_kmh"))
