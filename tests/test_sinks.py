@@ -1,5 +1,7 @@
 """Writers and keyed merges: round trips, idempotence and batch order."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +168,12 @@ def test_append_new_adds_each_row_once(spark, scratch):
     files.append_new(spark.createDataFrame([("a", None), (None, "a")], "x string, y string"), path)
     files.append_new(spark.createDataFrame([("a", None), ("b", None)], "x string, y string"), path)
     assert _bag(spark.read.parquet(path)) == sorted([("a", None), (None, "a"), ("b", None)], key=str)
+
+
+def test_landed_documents_are_compressed_and_equal_copies_land_once(spark, sf001, scratch):
+    snaps = tables.vehicle_snapshots(spark, sf001)
+    files.land_snapshots(snaps, f"{scratch}/once")
+    files.land_snapshots(snaps.unionByName(snaps), f"{scratch}/twice")
+    assert _bag(files.read_landed(spark, f"{scratch}/twice")) == _bag(files.read_landed(spark, f"{scratch}/once"))
+    text = spark.read.text(f"{scratch}/once").agg(F.sum(F.octet_length("value"))).first()[0]
+    assert 4 * sum(p.stat().st_size for p in Path(scratch, "once").rglob("part-*")) < text
