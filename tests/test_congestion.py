@@ -10,7 +10,9 @@ from tests.helpers import document, reports_from_documents, vehicle_entity
 from transitlens import jobs
 from transitlens.operators import vehicles as V
 from transitlens.operators.congestion import congestion_events
+from transitlens.operators import regions
 from transitlens.operators.regions import connected_components
+from transitlens.session import materialize
 from transitlens.functions.columns import cell
 
 
@@ -83,3 +85,18 @@ def test_long_chains_need_few_rounds(spark):
     edges = nodes.where("id > 0").selectExpr("id as src", "id - 1 as dst")
     edges = edges.union(edges.select("dst", "src"))
     assert {r.label for r in connected_components(nodes, edges, max_rounds=12).collect()} == {0}
+
+
+def test_labels_are_not_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, *name)
+
+    monkeypatch.setattr(regions, "materialize", noted)
+    nodes = spark.createDataFrame([(i,) for i in range(6)], "id long")
+    edges = spark.createDataFrame([(0, 1), (1, 0), (4, 5), (5, 4)], "src long, dst long")
+    labels = connected_components(nodes, edges)
+    assert {r.id: r.label for r in labels.collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 4}
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)

@@ -42,7 +42,7 @@ def _jammed(vehicle_hours: DataFrame, share: float, min_vehicles: int) -> DataFr
     slower = (exact("speed_cents") * exact("all_fixes")
               < exact("all_cents") * exact("fixes") * F.lit(Decimal(str(share))))
     return hours.where(F.col("hour").isNotNull() & (F.col("vehicles") >= min_vehicles)).join(
-        usual, PLACE).where(slower).select("hour", *PLACE)
+        usual.hint("merge"), PLACE).where(slower).select("hour", *PLACE)
 
 
 def _links(jams: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _links(jams: DataFrame) -> DataFrame:
     for part in ("hour_i", "lat_i", "lon_i"):
         probes = probes.withColumn("step", F.explode(near)).withColumn(
             part, F.col(part) + F.col("step")).drop("step")
-    return probes.join(jams.withColumnRenamed("id", "dst"), ["hour_i", "lat_i", "lon_i"]).select(
+    return probes.join(jams.withColumnRenamed("id", "dst").hint("merge"), ["hour_i", "lat_i", "lon_i"]).select(
         "src", "dst")
 
 
@@ -81,7 +81,7 @@ def congestion_events(reports: DataFrame, share: float = 0.5, min_vehicles: int
     events = connected_components(jams.select("id"), links)
     release(links)
     release(jams)
-    held = vehicle_hours.join(events.select("id.*", "label"), ["hour", *PLACE])
+    held = vehicle_hours.join(events.select("id.*", "label").hint("merge"), ["hour", *PLACE])
     return held.groupBy("label").agg(
         F.max("hour").alias("end_hour"), F.count_distinct(*PLACE).alias("cells"),
         F.count_distinct("hour", *PLACE).alias("cell_hours"),
