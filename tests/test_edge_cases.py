@@ -5,8 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from tests.helpers import document, reports_from_documents, vehicle_entity as ve
+from transitlens import jobs
 from transitlens.operators import reports as R
 from transitlens.operators import scoring as S
+from transitlens.operators import vehicles as V
 from transitlens.functions.columns import speed_kmh
 from transitlens.sources.snapshots import read_snapshot_files
 
@@ -179,3 +181,13 @@ def test_merging_an_empty_snapshot_table(spark, sf001, scratch):
     for _ in range(2):  # a second run adds no rejects
         assert merge_reports(spark, timeless, target, rejects).count() == merged > 0
         assert spark.read.parquet(rejects).count() == snapshots.select(F.explode("entity")).count() > 0
+
+
+def test_the_fix_kept_does_not_depend_on_the_order_of_its_copies(spark, sf001):
+    fixes = jobs.flatten_reports(spark, sf001).limit(50).coalesce(1)
+    other = fixes.withColumn("trip_id", F.lit("~other"))
+
+    def kept(first, second):
+        return sorted(map(str, V.dedupe_reports(first.union(second).coalesce(1)).collect()))
+
+    assert kept(fixes, other) == kept(other, fixes)
