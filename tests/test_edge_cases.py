@@ -183,6 +183,15 @@ def test_merging_an_empty_snapshot_table(spark, sf001, scratch):
         assert spark.read.parquet(rejects).count() == snapshots.select(F.explode("entity")).count() > 0
 
 
+def test_large_grids_are_hashed_without_sorting_the_reports(spark, sf001):
+    binned = S.add_bins(jobs.flatten_reports(spark, sf001))
+    grid = S.density_grid(binned)
+    shuffled = S.attach_density(binned, grid, S.ScoreParams(broadcast_grid_rows=0))
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, S.attach_density(binned, grid).collect()))
+
+
 def test_the_fix_kept_does_not_depend_on_the_order_of_its_copies(spark, sf001):
     fixes = jobs.flatten_reports(spark, sf001).limit(50).coalesce(1)
     other = fixes.withColumn("trip_id", F.lit("~other"))
