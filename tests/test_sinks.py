@@ -177,3 +177,10 @@ def test_landed_documents_are_compressed_and_equal_copies_land_once(spark, sf001
     assert _bag(files.read_landed(spark, f"{scratch}/twice")) == _bag(files.read_landed(spark, f"{scratch}/once"))
     text = spark.read.text(f"{scratch}/once").agg(F.sum(F.octet_length("value"))).first()[0]
     assert 4 * sum(p.stat().st_size for p in Path(scratch, "once").rglob("part-*")) < text
+
+
+def test_merge_does_not_depend_on_the_order_of_equal_snapshots(spark, sf001):
+    rows = M.report_rows(tables.vehicle_snapshots(spark, sf001)).where(
+        "feed_timestamp IS NOT NULL AND entity_id IS NOT NULL").limit(50).coalesce(1)
+    other = rows.withColumn("trip_id", F.lit("~other"))
+    assert _bag(M.reduce_reports(rows.union(other).coalesce(1))) == _bag(M.reduce_reports(other.union(rows).coalesce(1)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlens.functions.columns import descending, utc_date
+from transitlens.functions.columns import descending, epoch_to_timestamp, utc_date
 from transitlens.operators.reports import flatten_reports
 from transitlens.schemas import REPORT_COLUMNS, REPORTS, SNAPSHOT_TABLE
 from transitlens.session import materialize, release
@@ -33,9 +33,16 @@ def report_rows(snapshots: DataFrame) -> DataFrame:
 def reduce_reports(rows: DataFrame) -> DataFrame:
     """One row per key: from the latest landed snapshot, then the largest
     file name; inside a snapshot the first element wins."""
-    cols = [c for c in rows.columns if c not in REPORT_KEY]
-    best = F.max_by(F.struct(*cols), F.struct("landed_at", "file_name", -F.col("entity_pos")))
-    return rows.groupBy(*REPORT_KEY).agg(best.alias("r")).select(*REPORT_KEY, "r.*")
+    # One struct is both sort key and row, without the times that follow from others:
+    # every byte here is sorted and shuffled once per report.
+    times = {"vehicle_datetime": epoch_to_timestamp("vehicle_timestamp"),
+             "feed_datetime": epoch_to_timestamp("feed_timestamp"),
+             "feed_date": utc_date(epoch_to_timestamp("feed_timestamp"))}
+    order = ["landed_at", "file_name", "entity_pos"]
+    cols = [c for c in rows.columns if c not in (*REPORT_KEY, *order, *times)]
+    best = F.max(F.struct("landed_at", "file_name", (-F.col("entity_pos")).alias("entity_pos"), *cols))
+    kept = rows.groupBy(*REPORT_KEY).agg(best.alias("r")).select(*REPORT_KEY, "r.*")
+    return kept.withColumns({"entity_pos": -F.col("entity_pos"), **times}).select(*rows.columns)
 
 
 def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
