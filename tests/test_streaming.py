@@ -129,3 +129,11 @@ def test_stream_reports_on_a_processing_time_trigger(spark, sf001, scratch):
     finally:
         q.stop()
     assert spark.read.parquet(out).count() == jobs.flatten_reports(spark, sf001).count()
+
+
+def test_state_is_kept_on_disk(spark, sf001, scratch, report_stream):
+    tables.vehicle_snapshots(spark, sf001).write.parquet(f"{scratch}/landing")
+    SJ.stream_dedupe_reports(report_stream(f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    with open(f"{scratch}/ckpt/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
