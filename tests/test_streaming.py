@@ -131,6 +131,17 @@ def test_stream_reports_on_a_processing_time_trigger(spark, sf001, scratch):
     assert spark.read.parquet(out).count() == jobs.flatten_reports(spark, sf001).count()
 
 
+def test_sliding_windows_keep_one_state_row_per_quarter_hour(spark, sf001, scratch, report_stream):
+    snaps = tables.vehicle_snapshots(spark, sf001)
+    snaps.coalesce(1).write.parquet(f"{scratch}/landing")
+    q = SJ.stream_cell_speed_sliding(report_stream(f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt")
+    q.awaitTermination()
+    quarters = S.add_bins(flatten_reports(snaps)).where(
+        "vehicle_datetime IS NOT NULL AND cluster_lat IS NOT NULL AND cluster_lon IS NOT NULL").select(
+        F.floor(F.unix_seconds("vehicle_datetime") / 900), "cluster_lat", "cluster_lon").distinct().count()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"]) == quarters
+
+
 def test_state_is_kept_on_disk(spark, sf001, scratch, report_stream):
     tables.vehicle_snapshots(spark, sf001).write.parquet(f"{scratch}/landing")
     SJ.stream_dedupe_reports(report_stream(f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
