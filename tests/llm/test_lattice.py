@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from transitlens.llm.lattice import LONGEST, Pieces
+from transitlens.llm.lattice import Pieces
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def plain(pieces, word):
     prob = lambda i: 0.0 if i < 0 else float(np.exp(pieces.log[i]))
     reach = [prob(look(True, word[:k])) for k in range(len(word) + 1)]
     for k in range(1, len(word) + 1):
-        reach[k] += sum(reach[k - n] * prob(look(False, word[k - n : k])) for n in range(1, min(k, LONGEST) + 1))
+        reach[k] += sum(reach[k - n] * prob(look(False, word[k - n : k])) for n in range(1, k + 1))
     return np.log(reach[-1]) + pieces.stop
 
 
@@ -41,3 +41,7 @@ def test_probabilities_sum_to_one_at_most(pieces):
 def test_very_long_word(pieces):
     data = np.frombuffer(b"ab" * 5000, np.uint8)
     assert np.isfinite(pieces.lattice(data, np.array([len(data)]))).all()
+
+
+def test_long_pieces_count(pieces):
+    assert pieces.find(np.array([pieces.key(True, b"international")]))[0] >= 0

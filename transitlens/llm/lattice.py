@@ -14,8 +14,6 @@ import numpy as np
 from transitlens.llm import hashing
 
 START = "▁"
-#: Longer pieces are left out; their words are made of shorter ones.
-LONGEST = 12
 U64 = np.uint64
 
 
@@ -35,15 +33,17 @@ class Pieces:
                 continue
             else:
                 initial, data = text.startswith(START), text.removeprefix(START).encode()
-            if len(data) <= LONGEST and (initial or data):
+            if initial or data:
                 held[initial, data] = 1 / (2 + max(-model.get_score(i), 0 if not model.is_byte(i) else 1e5))
         held.setdefault((True, b""), 1e-5)
+        self.longest = max(len(data) for _, data in held)
         self.initial = np.array([initial for initial, _ in held])
         values = np.array([self.key(initial, data) for initial, data in held], dtype=U64)
         self.keys, self.order = np.sort(values), np.argsort(values)
         self.slots = np.full(1 << 20, len(values), np.int32)
         #: Pieces whose slot is taken are found by search.
         self.slots[(self.keys >> U64(44))[::-1]] = np.arange(len(values), dtype=np.int32)[::-1]
+        self.most = np.unique(self.keys >> U64(44), return_counts=True)[1].max()  # in one slot
         self.bare = list(held).index((True, b""))
         self.fit(np.array(list(held.values())))
 
@@ -65,7 +65,7 @@ class Pieces:
         at = self.slots[keys >> U64(44)]
         known = np.flatnonzero(at < len(self.keys))
         at = at[known].astype(np.int64)
-        for _ in range(4):  # keys are sorted: those of one slot follow each other
+        for _ in range(self.most - 1):  # keys are sorted: those of one slot follow each other
             at += (self.keys[at] < keys[known]) & (at + 1 < len(self.keys))
         out = np.full(len(keys), -1)
         hit = self.keys[at] == keys[known]
@@ -81,8 +81,9 @@ class Pieces:
         at = np.arange(len(data))
         root = len(data) + len(ends)  # nodes: one per byte and one per word end
         edges = [(np.full(len(ends), root), starts + np.arange(len(ends)), np.full(len(ends), self.bare))]
-        for size in range(1, LONGEST + 1):
-            fits = at[at + size <= ends[word]] if len(at) else at
+        fits = at
+        for size in range(1, min(self.longest, sizes.max(initial=0)) + 1):
+            fits = fits[fits + size <= ends[word[fits]]]
             keys = hashing.range_hashes(values, fits, fits + size)
             piece = self.find(keys)
             hit = np.flatnonzero(piece >= 0)
