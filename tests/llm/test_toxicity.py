@@ -52,3 +52,8 @@ def test_held_out_labels(spark, data_root):
 def test_long_words_are_restored_to_their_end():
     letters = {"^^a": 9, "^^": 9, "^ab": 9, "^a": 9, "abo": 9, "ab": 9, "boa": 9, "bo": 9, "oab": 9, "oa": 9}
     assert Model({}, letters).restore("ab0" * 2000) == "abo" * 2000
+
+
+def test_all_labelled_texts_are_learnt_from(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('plain x', id) as text", "0 as toxic")
+    assert learn(docs.drop("toxic"), docs.drop("text"), F.lit(True)).letters["^^"] == 60_000

@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: The model learns from about so many labelled texts at most.
-LABELLED = 20_000
 #: Marks kept, by how strong their evidence is, and letter sequences, by how often they
 #: occur; a rarer sequence counts as one not seen.
 MARKS, SEQUENCES = 20_000, 200_000
@@ -122,31 +120,29 @@ class Model:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts with each mark, by label; and letters after two others."""
-    toxic, clean, letters = Counter(), Counter(), Counter()
+    toxic, clean, held, letters = Counter(), Counter(), Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
             words = set(WORD.findall((text or "").lower()))
             (toxic if label else clean).update(marks(words))
-            for word in words:
-                padded = f"^^{word}$"
-                for k in range(2, len(padded)):
-                    letters[padded[k - 2 : k + 1]] += 1
-                    letters[padded[k - 2 : k]] += 1
+            held.update(words)
+    for word, texts in held.items():
+        padded = f"^^{word}$"
+        for k in range(2, len(padded)):
+            letters[padded[k - 2 : k + 1]] += texts
+            letters[padded[k - 2 : k]] += texts
     rows = [(m, False, toxic[m], clean[m]) for m in toxic.keys() | clean.keys()] + [(x, True, n, 0) for x, n in letters.items()]
     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.bool_(), pa.int64(), pa.int64()))],
                                      ["mark", "is_letters", "toxic", "clean"])
 
 
-def learn(docs: DataFrame, labels: DataFrame, training: Column, labelled: int = LABELLED) -> Model:
-    """Fit a model to the labelled documents for which ``training`` holds.
+def learn(docs: DataFrame, labels: DataFrame, training: Column) -> Model:
+    """Fit a model to all labelled documents for which ``training`` holds.
 
-    About ``labelled`` of them are used, by a hash of their id, and equal texts
-    count once.  A mark needs evidence that chance would not give to any of all
+    Equal texts count once.  A mark needs evidence that chance would not give to any of all
     words tried."""
     labels = labels.where(training & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, labelled / max(1, labels.count()))
-    labels = labels.where(F.xxhash64("doc_id", F.lit(3)) / 2.0**64 + 0.5 <= share)
-    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic"))
+    texts = docs.select("doc_id", "text").join(labels, "doc_id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic"))
     counts = texts.select("text", "toxic").mapInArrow(_count, "mark string, is_letters boolean, toxic long, clean long").groupBy("mark", "is_letters").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).cache()
     sizes = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     prior = ((sizes.toxic or 0) + 1) / (sizes.n + 2)
