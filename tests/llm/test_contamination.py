@@ -3,7 +3,9 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
+from transitlens.llm import contamination, hashing
 from transitlens.llm.contamination import common_words, find_leaks
 
 
@@ -65,3 +67,17 @@ def test_common_words():
         a, b = rng.integers(0, 4, 7), rng.integers(0, 4, 6)
         best = max(n for n in range(7) if any(list(x) == list(y) for x in combinations(a, n) for y in combinations(b, n)))
         assert common_words(a, b) == best
+
+
+def test_latent_space_follows_all_documents(spark, monkeypatch):
+    """Eight long texts among 40,000 short ones each set a direction."""
+    monkeypatch.setattr(contamination, "DIMENSIONS", 8)
+    heavy = [f"heavy{k}" for k in range(8)]
+    docs = spark.range(40_000, numPartitions=4).selectExpr("concat('plain x', id % 50) as text")
+    docs = docs.union(spark.createDataFrame([(f"{w} " * 20_000,) for w in heavy], "text string"))
+    found = hashing.words(pa.array([" ".join([*heavy, "plain", *(f"x{i}" for i in range(50))])]))
+    known = np.unique(found.hashes())
+    weights, basis = contamination.latent_space(docs, found, known)
+    at = np.searchsorted(known, found.hashes()[:8])
+    assert np.linalg.norm(basis[at], axis=1).min() > 0.99
+    assert np.allclose(weights[at], np.log(40_009 / 2), atol=1e-3)

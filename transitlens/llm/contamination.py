@@ -22,8 +22,6 @@ PASSAGE = 64
 #: Passages multiplied at once.
 TOGETHER = 48
 DIMENSIONS = 256
-#: The latent space is fitted to about so many documents; all are searched.
-SAMPLE = 20_000
 #: Items that one search holds in each task; more are searched in turns.
 ITEMS = 250
 LEAST_COSINE = 0.4
@@ -63,11 +61,10 @@ def _ranges(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(a - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _passages(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Weighted words of a few passages at a time: their numbers in ``known``,
-    and a row per passage with the weight of each."""
-    found = hashing.words(texts, lower=True)
-    number = _number(known, found.hashes())
+def _passages(found: hashing.Words, number: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Weighted words of a few passages at a time: their numbers, and a row per
+    passage with the weight of each.  ``number`` is -1 for words without a weight."""
+    place = np.zeros(len(weights), np.int64)
     at = np.flatnonzero(number >= 0)
     word, half = number[at], PASSAGE // 2
     per = np.maximum(1, -(-np.diff(found.first) // half) - 1)  # none is left over at the end of a text
@@ -76,9 +73,17 @@ def _passages(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> Iterat
     a, b = np.searchsorted(at, start), np.searchsorted(at, np.minimum(start + PASSAGE, found.first[document + 1]))
     for k in range(0, len(a), TOGETHER):
         own, ends = a[k : k + TOGETHER], b[k : k + TOGETHER]
-        held, place = np.unique(word[_ranges(own, ends)], return_inverse=True)
-        cells = np.repeat(np.arange(len(own)), ends - own) * len(held) + place
-        yield held, np.bincount(cells, minlength=len(own) * len(held)).reshape(len(own), len(held)) * weights[held]
+        words = word[_ranges(own, ends)]
+        held = np.flatnonzero(np.bincount(words, minlength=len(weights)))
+        place[held] = np.arange(len(held))
+        cells = np.repeat(np.arange(len(own)), ends - own) * len(held) + place[words]
+        yield held, np.bincount(cells, minlength=len(own) * len(held)).reshape(len(own), len(held)).astype(np.float32) * weights[held]
+
+
+def _add_product(total: np.ndarray, found: hashing.Words, number: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> None:
+    """Add the passages' part in (their matrix transposed) x (their matrix) x basis."""
+    for held, matrix in _passages(found, number, weights):
+        total[held] += matrix.T @ (matrix @ basis[held])
 
 
 def _multiply(known: np.ndarray, weights: np.ndarray, basis: np.ndarray):
@@ -87,14 +92,34 @@ def _multiply(known: np.ndarray, weights: np.ndarray, basis: np.ndarray):
         total = np.zeros_like(basis)
         for batch in batches:
             for piece in hashing.slices(batch):
-                for held, matrix in _passages(piece["text"], known, weights):
-                    total[held] += matrix.T @ (matrix @ basis[held])
+                found = hashing.words(piece["text"], lower=True)
+                _add_product(total, found, _number(known, found.hashes()), weights, basis)
         hit = np.flatnonzero(total.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(list(total[hit]), pa.list_(pa.float64()))], ["word", "row"])
+        yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(list(total[hit]), pa.list_(pa.float32()))], ["word", "row"])
 
     return multiply
 
 
+def latent_space(docs: DataFrame, found: hashing.Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of each known word, by how few documents hold it, and the main
+    directions of the weighted passages of all documents and items (``found``)."""
+    counts = np.zeros(len(known) + 1)
+    for row in docs.select("text").mapInArrow(_count_documents(known), "word long, documents long").groupBy("word").agg(F.sum("documents").alias("n")).collect():  # words of the items
+        counts[row.word + 1] = row.n
+    share = (counts[1:] + 1) / (counts[0] + 1)
+    weights = -np.log(np.minimum(share, 0.99)).astype(np.float32)  # positive: an item may have made its own words common
+    number = _number(known, found.hashes())
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(known), min(DIMENSIONS, len(known)))))[0].astype(np.float32)
+    columns = [F.sum(F.col("row")[k]).alias(str(k)) for k in range(basis.shape[1])]
+    for _ in range(2):
+        total = np.zeros(basis.shape)
+        _add_product(total, found, number, weights, basis)
+        for row in docs.select("text").mapInArrow(_multiply(known, weights, basis), "word long, row array<float>").groupBy("word").agg(*columns).collect():  # words of the items
+            total[row[0]] += row[1:]
+        basis = np.linalg.qr(total + 1e-9 * basis)[0].astype(np.float32)
+    return weights, basis
+
+
 def common_words(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence, a bit per word of the item."""
     places: dict[int, int] = {}
@@ -199,21 +224,7 @@ def _find(docs: DataFrame, rows: list) -> DataFrame:
     found = hashing.words(pa.array([r.text for r in rows], pa.string()), lower=True)
     hashes = found.hashes()
     known = np.unique(np.r_[hashes, U64(0)])
-    counts = np.zeros(len(known) + 1)
-    for row in docs.select("text").mapInArrow(_count_documents(known), "word long, documents long").groupBy("word").agg(F.sum("documents").alias("n")).collect():  # words of the items
-        counts[row.word + 1] = row.n
-    share = (counts[1:] + 1) / (counts[0] + 1)
-    weights = -np.log(np.minimum(share, 0.99))  # positive: an item may have made its own words common
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(len(known), min(DIMENSIONS, len(known)))))[0]
-    part = min(1.0, SAMPLE / max(1, counts[0]))
-    sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000)).select("text")
-    sample = sample.union(docs.sparkSession.createDataFrame([(r.text,) for r in rows], "text string"))
-    for _ in range(2):
-        total = np.zeros_like(basis)
-        columns = [F.sum(F.col("row")[k]).alias(str(k)) for k in range(basis.shape[1])]
-        for row in sample.mapInArrow(_multiply(known, weights, basis), "word long, row array<double>").groupBy("word").agg(*columns).collect():  # words of the items
-            total[row[0]] = row[1:]
-        basis = np.linalg.qr(total + 1e-9 * basis)[0]
+    weights, basis = latent_space(docs, found, known)
     items = [hashes[a:b] for a, b in zip(found.first, found.first[1:])]
     rarest = np.array([own[np.argsort(-weights[_number(known, own)], kind="stable")[:ANSWER]] for own in items if len(own) >= SHORTEST])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
