@@ -3,8 +3,9 @@
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from transitlens.llm.near_copies import group_near_copies
+from transitlens.llm.near_copies import group_near_copies, same_sets
 
 
 def expected(rows):
@@ -72,3 +73,10 @@ def test_ids_of_all_64_bits(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in group_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == expected(rows)
     assert {got[i][1] for i in ids} == {-2**63}
+
+
+def test_one_document_stands_for_equal_sets(spark):
+    """Of copies only the first is compared with others; a repeated id keeps its other texts."""
+    rows = [(3, 2, b"x"), (1, 2, b"x"), (2, 2, b"x"), (2, 5, b"y"), (1, 2, b"x"), (4, 0, b"-"), (5, 0, b"-")]
+    found = same_sets(spark.createDataFrame(rows, "doc_id long, n_shingles long, set binary"))
+    assert sorted((r.doc_id, bytes(r.set), r.first) for r in found.select("doc_id", "set", F.col("first")).collect()) == [(2, b"x", 1), (3, b"x", 1)]

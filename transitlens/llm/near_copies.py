@@ -2,7 +2,7 @@
 
 One-permutation hashing gives each set one smallest value per bin; bins left
 empty borrow from full ones (optimal densification).  Values are banded into
-bucket keys.  Each bucket links its members only to one centre, the member that
+bucket keys.  Of documents with the same set, one stands for all.  Each bucket links its members only to one centre, the member that
 shares most of its buckets, so a group of copies costs one candidate per copy
 and not one per pair.  Centres' full sets go once to each block of documents
 that needs them, where links are confirmed on full sets.  Where a bucket then
@@ -12,6 +12,7 @@ with the whole bucket, so no two that share a bucket are left apart unseen.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,8 +87,17 @@ def _bucket_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = hashing.mix(hashing.range_hashes(least.ravel(), start, start + ROWS) + np.tile(np.arange(BANDS, dtype=U64), len(least)))
             filled = np.cumsum(np.diff(first) > 0) - 1
             packed = [keys[k * BANDS : (k + 1) * BANDS].tobytes() if size else b"" for k, size in zip(filled, np.diff(first))]
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece[NUMBER], piece[blocks.BLOCK], pa.array(np.diff(first)), pa.array(packed, pa.binary())],
-                                             ["doc_id", NUMBER, blocks.BLOCK, "n_shingles", "keys"])
+            sets = [hashlib.blake2b(hashes[a:b], digest_size=16).digest() for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece[NUMBER], piece[blocks.BLOCK], pa.array(np.diff(first)), pa.array(packed, pa.binary()), pa.array(sets, pa.binary())],
+                                             ["doc_id", NUMBER, blocks.BLOCK, "n_shingles", "keys", "set"])
+
+
+def same_sets(keys: DataFrame) -> DataFrame:
+    """(doc_id, set, first): documents whose set a smaller ``doc_id`` has too, with the
+    smallest.  Sets without shingles are never the same."""
+    sets = keys.where("n_shingles > 0").select("doc_id", "set")
+    first = sets.groupBy("set").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return sets.join(first.drop("last"), "set").where("doc_id > first").select("doc_id", "set", "first")
 
 
 def _keys_and(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
@@ -250,7 +260,9 @@ def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     dealt, parts = blocks.in_blocks(docs)
     block = F.pmod(F.col(NUMBER), F.lit(parts))
     texts = dealt.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", _number("doc_id").alias(NUMBER)).withColumn(blocks.BLOCK, block)
-    keys = session.materialize(texts.mapInArrow(_bucket_keys, f"doc_id long, {NUMBER} long, {blocks.BLOCK} long, n_shingles long, keys binary"), "buckets")
+    held = session.materialize(texts.mapInArrow(_bucket_keys, f"doc_id long, {NUMBER} long, {blocks.BLOCK} long, n_shingles long, keys binary, set binary"), "buckets")
+    copies = session.materialize(same_sets(held), "copies")
+    keys = held.join(copies, ["doc_id", "set"], "left_anti").drop("set")
     shared = blocks.shared_keys(keys.groupBy(blocks.BLOCK).applyInArrow(_ask_buckets(parts), blocks.REQUEST))
     ranked = blocks.shared_keys(blocks.with_replies(keys, shared, _ask_centres(parts), blocks.REQUEST))
     wanted = blocks.with_replies(keys, ranked, _centres, f"{NUMBER} long, asking long").withColumn(blocks.BLOCK, block)
@@ -259,10 +271,10 @@ def group_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sets = blocks.with_replies(texts, wanted, _send_sets, f"{blocks.BLOCK} long, doc_id long, shingles binary")
         return blocks.with_replies(texts, sets, _confirm(percent), "a long, b long")
 
-    groups = components(links(wanted))
+    groups = components(links(wanted).union(copies.select("doc_id", "first")))
     wanted = _between_groups(keys, groups, parts).withColumn(blocks.BLOCK, block)
     groups = components(groups.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")).union(links(wanted)))
-    sizes = keys.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = held.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     return (docs.join(sizes, "doc_id", "left").join(groups, "doc_id", "left")
             .select(*docs.columns, F.coalesce("n_shingles", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
