@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens import session
+
 #: Marks kept, by how strong their evidence is, and letter sequences, by how often they
 #: occur; a rarer sequence counts as one not seen.
 MARKS, SEQUENCES = 20_000, 200_000
@@ -137,14 +139,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, training: Column) -> Model:
-    """Fit a model to all labelled documents for which ``training`` holds.
+    """Fit a model to all labelled documents for which ``training``, a condition on their
+    ``doc_id``, holds.
 
-    Equal texts count once.  A mark needs evidence that chance would not give to any of all
+    Equal texts count once, and each is shuffled once: labels meet their hashes.  A mark needs evidence that chance would not give to any of all
     words tried."""
     labels = labels.where(training & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").join(labels, "doc_id").groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"), F.max("toxic").cast("int").alias("toxic"))
+    docs = docs.where(training).select("doc_id", "text", F.xxhash64("text").alias("same"))
+    known = session.materialize(docs.select("doc_id", "same").join(labels, "doc_id").groupBy("same").agg(F.max("toxic").cast("int").alias("toxic")), "labelled")
+    texts = docs.groupBy("same").agg(F.first("text").alias("text")).join(known, "same")
     counts = texts.select("text", "toxic").mapInArrow(_count, "mark string, is_letters boolean, toxic long, clean long").groupBy("mark", "is_letters").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).cache()
-    sizes = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+    sizes = known.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
     prior = ((sizes.toxic or 0) + 1) / (sizes.n + 2)
     likely = (F.col("toxic") + prior / 2) / (F.col("toxic") + F.col("clean") + 0.5)
     evidence = F.col("toxic") * F.log(likely / prior) + F.col("clean") * F.log((1 - likely) / (1 - prior))
@@ -155,6 +160,7 @@ def learn(docs: DataFrame, labels: DataFrame, training: Column) -> Model:
     weak = ranked.where(~strong).orderBy(F.desc("evidence"), "mark").limit(MARKS).collect()
     letters = counts.where("is_letters").orderBy(F.desc("toxic"), "mark").limit(SEQUENCES).collect()
     counts.unpersist()
+    session.release(known)
 
     def odds(share: float) -> float:
         return math.log(share / (1 - share))
