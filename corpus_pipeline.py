@@ -17,9 +17,9 @@ from transitlens.llm import contamination, near_copies, packing, substrings, tox
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model of the labelled ones does not call toxic."""
+    """Documents that a model of all labelled ones does not call toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    model = toxicity.learn(docs, labels, ~toxicity.held_out())
+    model = toxicity.learn(docs, labels, F.lit(True))
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
 
 

@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from transitlens.llm.toxicity import held_out
 from transitlens.session import materialize
 
 
@@ -30,3 +32,14 @@ def test_odd_rows(spark, sf001):
     for own in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             own = materialize(stage(spark, own, sf001))
+
+
+def test_toxic_texts_are_learnt_from_every_label(spark, scratch):
+    """Texts and labels are made up for the test."""
+    import corpus_pipeline
+
+    rows = spark.range(1200).withColumnRenamed("id", "doc_id").withColumn("toxic", (held_out() & (F.col("doc_id") % 2 == 0)).cast("int"))
+    rows.select("doc_id", "toxic").write.parquet(f"{scratch}/labels.parquet")
+    text = F.concat(F.lit("the garden by the river "), F.when(F.col("toxic") == 1, "moron ").otherwise(""), F.col("doc_id"))
+    kept = corpus_pipeline.drop_toxic(spark, rows.select("doc_id", text.alias("text")), scratch)
+    assert kept.count() == rows.where("toxic = 0").count() < 1200
