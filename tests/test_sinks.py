@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from transitlens import jobs, tables
@@ -184,3 +185,18 @@ def test_merge_does_not_depend_on_the_order_of_equal_snapshots(spark, sf001):
         "feed_timestamp IS NOT NULL AND entity_id IS NOT NULL").limit(50).coalesce(1)
     other = rows.withColumn("trip_id", F.lit("~other"))
     assert _bag(M.reduce_reports(rows.union(other).coalesce(1))) == _bag(M.reduce_reports(other.union(rows).coalesce(1)))
+
+
+def test_partitioned_writes_need_no_sort(spark, scratch, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def noting(self, *args, **kwargs):
+        seen.append(int(spark.conf.get(name, "0")))
+        return write(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    rows = spark.range(300).selectExpr("id", "if(id % 100 = 0, null, cast(id % 100 as string)) as start_date")
+    files.write_partitioned(rows, f"{scratch}/a")
+    files.replace_partitions(rows.where("id < 200"), f"{scratch}/a")
+    assert min(seen) > 1 and spark.conf.get(name, None) is None
+    assert spark.read.parquet(f"{scratch}/a").count() == 200
