@@ -200,3 +200,4 @@ def test_partitioned_writes_need_no_sort(spark, scratch, monkeypatch):
     files.replace_partitions(rows.where("id < 200"), f"{scratch}/a")
     assert min(seen) > 1 and spark.conf.get(name, None) is None
     assert spark.read.parquet(f"{scratch}/a").count() == 200
+    assert all(p.name.endswith(".zstd.parquet") for p in Path(f"{scratch}/a").rglob("*.parquet"))
