@@ -14,6 +14,9 @@ from transitlens.plans.transform import Target, run_transform
 from transitlens.schemas import SCORED
 from transitlens.sinks import files
 from transitlens.sinks.jdbc import write_jdbc
+from transitlens.sources.snapshots import parse_snapshot_documents
+
+from tests.helpers import document, documents_frame, vehicle_entity
 
 
 def _bag(df):
@@ -201,3 +204,13 @@ def test_partitioned_writes_need_no_sort(spark, scratch, monkeypatch):
     assert min(seen) > 1 and spark.conf.get(name, None) is None
     assert spark.read.parquet(f"{scratch}/a").count() == 200
     assert all(p.name.endswith(".zstd.parquet") for p in Path(f"{scratch}/a").rglob("*.parquet"))
+
+
+def test_only_reports_with_a_shared_key_are_compared(spark):
+    """Ids are made up: the first snapshot is alone, the second repeats an entity, the others share a time."""
+    feeds = [("a", 10, "xy"), ("b", 20, "xxy"), ("c", 30, "xy"), ("d", 30, "yz"), ("e", None, "x")]
+    docs = [(name, document(ts, [vehicle_entity(i, vid=f"{name}{k}") for k, i in enumerate(ids)])) for name, ts, ids in feeds]
+    snaps = parse_snapshot_documents(documents_frame(spark, docs)).withColumn("landed_at", F.lit("2025-03-03").cast("timestamp"))
+    assert {r.file_name for r in M.mark_unique(snaps).where("unique").collect()} == {"a", "e"}
+    found = {(r.feed_timestamp, r.entity_id): r.vehicle_id for r in M.newest_reports(snaps).collect()}
+    assert found == {(10, "x"): "a0", (10, "y"): "a1", (20, "x"): "b0", (20, "y"): "b2", (30, "x"): "c0", (30, "y"): "d0", (30, "z"): "d1"}

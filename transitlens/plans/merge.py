@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlens.functions.columns import descending, epoch_to_timestamp, utc_date
-from transitlens.operators.reports import flatten_reports
+from transitlens.functions.columns import descending, epoch_to_timestamp, integer_text, utc_date
+from transitlens.operators.reports import field, flatten_reports
 from transitlens.schemas import REPORT_COLUMNS, REPORTS, SNAPSHOT_TABLE
-from transitlens.session import materialize, release
-from transitlens.sinks.files import MAX_RECORDS_PER_FILE, append_new, path_exists, upsert
+from transitlens.session import broadcast_if_small, materialize, release
+from transitlens.sinks.files import BROADCAST_NAMES, append_new, path_exists, upsert, write_by
 
 REPORT_KEY = ["feed_timestamp", "entity_id"]
 MERGED_COLUMNS = REPORT_COLUMNS + ["file_name", "landed_at"]
@@ -45,6 +45,26 @@ def reduce_reports(rows: DataFrame) -> DataFrame:
     return kept.withColumns({"entity_pos": -F.col("entity_pos"), **times}).select(*rows.columns)
 
 
+def mark_unique(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with ``unique``: whether no other has the same feed timestamp and no
+    entity id occurs twice, so that each of its reports is the only one of its key."""
+    stamp = integer_text(field(snapshots, "header.timestamp"))
+    repeated = snapshots.select(stamp.alias("repeated")).groupBy("repeated").count().where("count > 1")
+    s = snapshots.join(broadcast_if_small(repeated.select("repeated"), BROADCAST_NAMES), stamp == F.col("repeated"), "left")
+    ids = F.array_compact("entity.id")
+    once = F.coalesce(F.size(F.array_distinct(ids)) == F.size(ids), F.lit(True))
+    return s.select(*snapshots.columns, (F.col("repeated").isNull() & once).alias("unique"))
+
+
+def newest_reports(snapshots: DataFrame) -> DataFrame:
+    """``reduce_reports`` of all reports with a whole key.  Those that are the only ones
+    of their key are neither sorted nor shuffled."""
+    keyed = F.col("feed_timestamp").isNotNull() & F.col("entity_id").isNotNull()
+    marked = mark_unique(snapshots)
+    alone, others = (report_rows(marked.where(c)).where(keyed) for c in ("unique", "not unique"))
+    return alone.unionByName(reduce_reports(others))
+
+
 def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
                   rejects: str) -> DataFrame:
     """Upsert the snapshots' reports into ``target``; rows with a null key go
@@ -52,19 +72,19 @@ def merge_reports(spark: SparkSession, snapshots: DataFrame, target: str,
     rows = report_rows(snapshots)
     keyed = F.col("feed_timestamp").isNotNull() & F.col("entity_id").isNotNull()
     append_new(rows.where(~keyed), rejects)
-    updates = materialize(reduce_reports(rows.where(keyed)))
-    dates = [r[0] for r in updates.select("feed_date").distinct().collect()]
-    merged = updates
-    if path_exists(spark, target):
+    updates = newest_reports(snapshots)
+    if not path_exists(spark, target):
+        write_by(updates, target, "feed_date", "overwrite", "dynamic")
+    else:
+        updates = materialize(updates)
+        dates = [r[0] for r in updates.select("feed_date").distinct().collect()]
         current = spark.read.schema(updates.schema).parquet(target).where(
             F.col("feed_date").isin(dates))
         # materialized so the write below never reads the partitions it replaces
         merged = materialize(reduce_reports(current.select(*updates.columns)
                                             .unionByName(updates)))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy("feed_date").parquet(target))
-    release(updates)
-    if merged is not updates:
+        write_by(merged, target, "feed_date", "overwrite", "dynamic")
+        release(updates)
         release(merged)
     return read_merged(spark, target)
 
