@@ -12,6 +12,7 @@ from transitlens.plans import merge as M
 from transitlens.plans.backfill import backfill_reports
 from transitlens.plans.transform import Target, run_transform
 from transitlens.schemas import SCORED
+from transitlens.session import materialize, release
 from transitlens.sinks import files
 from transitlens.sinks.jdbc import write_jdbc
 from transitlens.sources.snapshots import parse_snapshot_documents
@@ -214,3 +215,9 @@ def test_only_reports_with_a_shared_key_are_compared(spark):
     assert {r.file_name for r in M.mark_unique(snaps).where("unique").collect()} == {"a", "e"}
     found = {(r.feed_timestamp, r.entity_id): r.vehicle_id for r in M.newest_reports(snaps).collect()}
     assert found == {(10, "x"): "a0", (10, "y"): "a1", (20, "x"): "b0", (20, "y"): "b2", (30, "x"): "c0", (30, "y"): "d0", (30, "z"): "d1"}
+
+
+def test_stored_steps_are_compressed(spark):
+    stored = materialize(spark.range(9))
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
+    release(stored)

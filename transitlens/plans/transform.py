@@ -108,7 +108,7 @@ def run_transform(spark: SparkSession, input_path: str, target: Target, mode: st
 
 def _write_parquet_counted(df: DataFrame, name: str, path: str) -> int:
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.option("compression", "zstd").parquet(path)
     return int(obs.get["rows"])
 
 
