@@ -39,3 +39,15 @@ def documents_frame(spark: SparkSession, docs: list[tuple[str, str]]) -> DataFra
 
 def reports_from_documents(spark: SparkSession, docs: list[tuple[str, str]]) -> DataFrame:
     return flatten_reports(parse_snapshot_documents(documents_frame(spark, docs)))
+
+
+def counted(df: DataFrame) -> tuple[DataFrame, object]:
+    """``df``, and an accumulator of the rows computed each time it is evaluated."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows

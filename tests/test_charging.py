@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import counted
 from tests.oracle import assert_same, duck
 from transitlens import jobs
 from transitlens.operators import charging as C
@@ -93,3 +94,10 @@ def test_ranges_equal_a_sequential_scan(spark, sf01):
         assert r.charges == state["charges"]
         assert r.distance_km == pytest.approx(sum(state["stretches"]), abs=1e-6)
         assert r.longest_stretch_km == pytest.approx(max(state["stretches"]), abs=1e-6)
+
+
+def test_ranges_compute_the_reports_once(spark, sf001):
+    sites = jobs.charging_sites(spark, sf001)
+    reports, rows = counted(jobs.flat_reports(spark, sf001, *C.RANGE_INPUT))
+    C.range_between_charges(reports, sites).collect()
+    assert rows.value == jobs.flat_reports(spark, sf001, *C.RANGE_INPUT).count()

@@ -110,29 +110,32 @@ def range_between_charges(reports: DataFrame, sites: DataFrame,
     A charge is a fix standing at a stop in a cell of ``sites``, a short list.  GPS
     jumps count as no distance.  Charges are counted per vehicle and day, and the
     days added up, so that every move knows its stretch although no task sees a
-    vehicle's whole history; stretches are then summed like any other group."""
+    vehicle's whole history.  The fixes are stored once with their count; moves are
+    summed per day and count before the days' own numbers are joined to them."""
+    def day(ts: str) -> Column:
+        return F.floor(F.col(ts) / 86400).alias("day")
+
     listed = sites.select(*CELL, F.lit(1).alias("listed"))
-    points = track_points(reports)
-    points = points.select("vehicle_id", "vehicle_timestamp", "latitude", "longitude",
-                           "current_status", cell("latitude").alias("cluster_lat"),
-                           cell("longitude").alias("cluster_lon"),
-                           F.floor(F.col("vehicle_timestamp") / 86400).alias("day"))
+    points = track_points(reports).select(
+        "vehicle_id", "vehicle_timestamp", "latitude", "longitude", "current_status",
+        cell("latitude").alias("cluster_lat"), cell("longitude").alias("cluster_lon"), day("vehicle_timestamp"))
     charge = (F.col("listed").isNotNull() & F.coalesce(
         F.col("current_status") == STOPPED, F.lit(False))).cast("long")
-    points = points.join(F.broadcast(listed), CELL, "left").withColumn("charge", charge)
-
+    points = points.join(F.broadcast(listed), CELL, "left").select(
+        "vehicle_id", "vehicle_timestamp", "latitude", "longitude", "day", charge.alias("charge"))
     so_far = Window.partitionBy("vehicle_id", "day").orderBy("vehicle_timestamp")
-    days = points.groupBy("vehicle_id", "day").agg(F.sum("charge").alias("of_day"))
-    before = F.sum("of_day").over(Window.partitionBy("vehicle_id").orderBy("day")) - F.col("of_day")
-    days = days.select("vehicle_id", "day", before.alias("before"))
-    points = points.withColumn("of_day", F.sum("charge").over(so_far)).join(
-        days, ["vehicle_id", "day"]).withColumn("stretch", F.col("before") + F.col("of_day"))
+    points = materialize(points.withColumn("of_day", F.sum("charge").over(so_far)).drop("day"), "fixes")
+
+    days = points.groupBy("vehicle_id", day("vehicle_timestamp")).agg(F.sum("charge").alias("charge"))
+    before = F.sum("charge").over(Window.partitionBy("vehicle_id").orderBy("day")) - F.col("charge")
+    days = days.withColumn("before", before)
 
     jump = F.col("implied_speed_kmh") > max_speed_kmh
-    moves = track_pairs(points, carry=["stretch"]).select(
-        "vehicle_id", F.col("from_stretch").alias("stretch"), F.lit(0).alias("charge"),
-        F.when(jump, 0.0).otherwise(F.col("distance_m")).alias("metres"))
-    stays = points.select("vehicle_id", "stretch", "charge", F.lit(0.0).alias("metres"))
+    moves = track_pairs(points, carry=["of_day"]).groupBy("vehicle_id", day("from_ts"), "from_of_day").agg(
+        F.sum(F.when(jump, 0.0).otherwise(F.col("distance_m"))).alias("metres"))
+    moves = moves.join(days, ["vehicle_id", "day"]).select(
+        "vehicle_id", (F.col("before") + F.col("from_of_day")).alias("stretch"), F.lit(0).alias("charge"), "metres")
+    stays = days.select("vehicle_id", F.col("before").alias("stretch"), "charge", F.lit(0.0).alias("metres"))
     stretches = moves.unionByName(stays).groupBy("vehicle_id", "stretch").agg(
         F.sum("charge").alias("charges"), F.sum("metres").alias("metres"))
     return stretches.groupBy("vehicle_id").agg(
