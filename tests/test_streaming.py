@@ -1,6 +1,8 @@
 """Streaming jobs reach the batch answer across several triggers and
 restarts, and a restart with no new files adds nothing."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,16 @@ def test_state_is_kept_on_disk(spark, sf001, scratch, report_stream):
     with open(f"{scratch}/ckpt/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_latest_reports_are_kept_in_the_output_table_alone(spark, sf001, scratch, report_stream):
+    tables.vehicle_snapshots(spark, sf001).write.parquet(f"{scratch}/landing")
+    SJ.stream_vehicle_state(report_stream(f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert os.path.isdir(f"{scratch}/ckpt/commits") and not os.path.exists(f"{scratch}/ckpt/state")
+
+
+def test_only_the_fields_of_named_columns_are_read(spark, sf001, scratch):
+    tables.vehicle_snapshots(spark, sf001).write.parquet(f"{scratch}/landing")
+    stream = SJ.snapshot_stream(spark, f"{scratch}/landing", columns=["latitude", "vehicle_id"])
+    fields = stream.schema["entity"].dataType.elementType["vehicle"].dataType.fieldNames()
+    assert sorted(fields) == ["position", "vehicle"]
