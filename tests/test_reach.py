@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from tests.helpers import counted
 from transitlens import jobs
 from transitlens.operators import vehicles as V
 from transitlens.operators.reach import site_reach
@@ -47,3 +48,10 @@ def test_without_sites_nothing_is_reached(spark, sf001):
     reports = jobs.flat_reports(spark, sf001, *V.TRACK_INPUT)
     rows = site_reach(reports, jobs.charging_sites(spark, sf001).limit(0))
     assert rows.where("reach_s is not null or site_rank is not null").isEmpty() and not rows.isEmpty()
+
+
+def test_reports_are_computed_once(spark, sf001):
+    sites = jobs.charging_sites(spark, sf001)
+    reports, rows = counted(jobs.flat_reports(spark, sf001, *V.TRACK_INPUT))
+    site_reach(reports, sites).collect()
+    assert rows.value == jobs.flat_reports(spark, sf001, *V.TRACK_INPUT).count()

@@ -12,11 +12,12 @@ from transitlens.session import materialize, release
 
 def fastest_moves(points: DataFrame, max_speed_kmh: float = 200.0) -> DataFrame:
     """(src, dst, dt_s): the shortest time in which a vehicle was seen to get from one
-    map cell to another between two fixes in turn.  GPS jumps are no moves."""
-    moves = track_pairs(points).where(F.col("implied_speed_kmh") <= max_speed_kmh).select(
-        F.struct(cell("from_lat").alias("lat"), cell("from_lon").alias("lon")).alias("src"),
-        F.struct(cell("to_lat").alias("lat"), cell("to_lon").alias("lon")).alias("dst"), "dt_s")
-    return moves.where("src <> dst").groupBy("src", "dst").agg(F.min("dt_s").alias("dt_s"))
+    map cell to another between two fixes in turn.  GPS jumps are no moves.  ``points``
+    name the ``cell`` that each fix lies in."""
+    moves = track_pairs(points, carry=["cell"]).where("from_cell <> to_cell").where(
+        F.col("implied_speed_kmh") <= max_speed_kmh)
+    return moves.groupBy(F.col("from_cell").alias("src"), F.col("to_cell").alias("dst")).agg(
+        F.min("dt_s").alias("dt_s"))
 
 
 def site_reach(reports: DataFrame, sites: DataFrame, max_speed_kmh: float = 200.0) -> DataFrame:
@@ -28,11 +29,14 @@ def site_reach(reports: DataFrame, sites: DataFrame, max_speed_kmh: float = 200.
     Times spread from the sites against the direction of the moves.  A round only
     follows cells whose time fell in the round before, so there are as many rounds as
     the fastest ways have moves, over tables that grow with the map and not the reports.
+    The distinct fixes are found once and stored with their cell.
     """
-    points = track_points(reports)
-    cells = materialize(points.select(F.struct(
-        cell("latitude").alias("lat"), cell("longitude").alias("lon")).alias("cell")).distinct(), "cells")
+    points = materialize(track_points(reports).select(
+        "vehicle_id", "vehicle_timestamp", "latitude", "longitude",
+        F.struct(cell("latitude").alias("lat"), cell("longitude").alias("lon")).alias("cell")), "fixes")
+    cells = materialize(points.select("cell").distinct(), "cells")
     moves = materialize(fastest_moves(points, max_speed_kmh), "moves")
+    release(points)
     best = F.struct(F.lit(0).cast("long").alias("reach_s"), F.col("rank").cast("int").alias("rank"))
     reached = materialize(sites.select(
         F.struct(F.col("cluster_lat").alias("lat"), F.col("cluster_lon").alias("lon")).alias("cell"),
