@@ -1,10 +1,12 @@
 """Groups of near copies against a comparison of all pairs."""
 
+import os
 import re
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from transitlens import session
 from transitlens.llm.near_copies import group_near_copies, same_sets
 
 
@@ -80,3 +82,12 @@ def test_one_document_stands_for_equal_sets(spark):
     rows = [(3, 2, b"x"), (1, 2, b"x"), (2, 2, b"x"), (2, 5, b"y"), (1, 2, b"x"), (4, 0, b"-"), (5, 0, b"-")]
     found = same_sets(spark.createDataFrame(rows, "doc_id long, n_shingles long, set binary"))
     assert sorted((r.doc_id, bytes(r.set), r.first) for r in found.select("doc_id", "set", F.col("first")).collect()) == [(2, b"x", 1), (3, b"x", 1)]
+
+
+def test_bucket_keys_are_stored_once_in_the_end(spark):
+    # made-up texts
+    docs = spark.createDataFrame([(i, f"one two three four five six {i % 3}") for i in range(9)], "doc_id long, text string")
+    folder = session.shared_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    group_near_copies(docs)
+    assert len([name for name in set(os.listdir(folder)) - before if name.startswith("buckets-")]) == 1

@@ -243,6 +243,7 @@ def _between_groups(keys: DataFrame, groups: DataFrame, parts: int) -> DataFrame
     named = session.materialize(named.select(NUMBER, blocks.BLOCK, "n_shingles", "keys", rank.cast("long").alias("rank")), "buckets")
     mixed = blocks.shared_keys(named.groupBy(blocks.BLOCK).applyInArrow(_ask_groups(parts), blocks.REQUEST))
     rows = session.materialize(blocks.with_replies(named, mixed, _outside, f"key long, asking long, {NUMBER} long"), "between")
+    session.release(named)
     return (rows.where("asking is null").select("key", NUMBER)
             .join(rows.where("asking is not null").select("key", "asking"), "key").select(NUMBER, "asking").distinct())
 
